@@ -1,11 +1,12 @@
-"""Forecasting jobs: clean, pair, fit and score."""
+"""Forecasting jobs: score, document, evaluate."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelcast.operators.documents import forecast_documents
+from fuelcast.operators import evaluation
+from fuelcast.operators.documents import forecast_documents as _documents
 from fuelcast.operators.models import score_prices
 from fuelcast.plans.inputs import inputs
 
@@ -36,6 +37,21 @@ def score_live_prices(spark: SparkSession, data_dir: str) -> DataFrame:
         "hash", "line_no", "station_id", "fuel", "price", "prediction")
 
 
-def live_forecast_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean live row as a published forecast document."""
-    return forecast_documents(scored_live(spark, data_dir))
+    return _documents(scored_live(spark, data_dir))
+
+
+def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = inputs(spark, data_dir)
+    live = src.clean_live()
+    return evaluation.forecast_vs_actual(_documents(score_prices(live, src.models())), live)
+
+
+def forecast_error_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.forecast_error_by_fuel(forecast_vs_actual(spark, data_dir))
+
+
+def walk_forward_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = inputs(spark, data_dir)
+    return evaluation.walk_forward_forecasts(src.history(), src.clean_live())

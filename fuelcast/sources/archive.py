@@ -102,13 +102,15 @@ def read_snapshot_files(spark: SparkSession, path: str, streaming: bool = False,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Snapshot files that have landed in storage, one row per whole file.
 
-    ``file_name`` is the base name of the file; ``body`` its whole text.
+    ``file_name`` is the base name of the file, ``file_path`` its full path
+    and ``body`` its whole text.
     """
     reader = spark.readStream if streaming else spark.read
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.option("wholetext", True).text(path)
     return files.select(F.col("_metadata.file_name").alias("file_name"),
+                        F.col("_metadata.file_path").alias("file_path"),
                         F.col("value").alias("body"))
 
 

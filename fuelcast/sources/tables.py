@@ -26,3 +26,13 @@ def stations_path(data_dir: str) -> str:
 
 def envelopes_path(data_dir: str) -> str:
     return table_path(data_dir, ENVELOPES_TABLE)
+
+
+def single_file_glob(path: str) -> str:
+    """A glob that matches exactly one file, for file-stream sources.
+
+    A file stream source watches a folder or a glob, not a bare file; turning
+    the last character into a one-letter class keeps the match to this file.
+    """
+    stem = path.rstrip("/")
+    return f"{stem[:-1]}[{stem[-1]}]"
