@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fuelcast.functions.columns import is_banner, snapshot_date_from_name
 from fuelcast.functions.parsing import field_count, parse_price_line
@@ -124,7 +125,7 @@ def station_presence(archive_rows: DataFrame, stations: DataFrame, calendar: Dat
                     F.coalesce("n_pairs", zero).alias("n_pairs")))
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(T.BooleanType())
 def is_nfc(text: pd.Series) -> pd.Series:
     """Whether each text is in Unicode normal form NFC (null stays null)."""
     return text.map(lambda s: None if s is None else unicodedata.is_normalized("NFC", s))
@@ -158,17 +159,18 @@ def late_snapshots(decoded: DataFrame) -> DataFrame:
 
     The newest date seen before a message equals the greatest date whose
     first arrival precedes it, so the messages are never sorted globally:
-    the first arrival of every snapshot date (one row per date) is gathered
-    into one array by a scalar subquery, and each message looks up the dates
-    that arrived before it.
+    the first arrival of every snapshot date (one row per date, bounded by
+    days) is gathered into a single-row array, broadcast to every task, and
+    each message looks up the dates that arrived before it.
     """
     key = F.struct("timestamp", "partition", "offset")
     firsts = (decoded.filter(F.col("snapshot_date").isNotNull())
               .groupBy("snapshot_date").agg(F.min(key).alias("k")))
-    arrivals = firsts.select(F.collect_list(F.struct("k", "snapshot_date"))).scalar()
-    earlier = F.filter(arrivals, lambda e: e["k"] < key)
+    arrivals = firsts.agg(F.collect_list(F.struct("k", "snapshot_date")).alias("_arrivals"))
+    earlier = F.filter("_arrivals", lambda e: e["k"] < key)
     newest_before = F.array_max(F.transform(earlier, lambda e: e["snapshot_date"]))
-    return (decoded.withColumn("newest_before", newest_before)
+    return (decoded.crossJoin(F.broadcast(arrivals))
+            .withColumn("newest_before", newest_before)
             .filter(F.col("snapshot_date") < F.col("newest_before"))
             .select("partition", "offset", "hash", "timestamp", "snapshot_date", "newest_before"))
 

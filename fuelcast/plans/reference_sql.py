@@ -222,7 +222,7 @@ GROUP BY station_id""")
 
 DUPLICATE_PRICE_REPORTS_SQL = with_views(ARCHIVE_READ, """
 SELECT file_name, station_id, fuel_name, is_self, count(*) AS n_rows,
-       min(line_no) AS first_line_no, arg_min(price, line_no) AS first_price,
+       min(line_no) AS first_line_no, (array_agg(price ORDER BY line_no))[1] AS first_price,
        count(DISTINCT price) AS n_prices
 FROM archive_read WHERE station_id IS NOT NULL
 GROUP BY file_name, station_id, fuel_name, is_self
