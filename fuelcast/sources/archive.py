@@ -108,7 +108,7 @@ def read_snapshot_files(spark: SparkSession, path: str, streaming: bool = False,
     reader = spark.readStream if streaming else spark.read
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.option("wholetext", True).text(path)
+    files = reader.text(path, wholetext=True)
     return files.select(F.col("_metadata.file_name").alias("file_name"),
                         F.col("_metadata.file_path").alias("file_path"),
                         F.col("value").alias("body"))
