@@ -53,7 +53,7 @@ def utc_date(ts: Column | str) -> Column:
 def snapshot_date_from_name(file_name: Column | str) -> Column:
     """The snapshot date written in an archive file name ``prezzi_YYYY-MM-DD_…``."""
     text = F.regexp_extract(col(file_name), r"prezzi_(\d{4}-\d{2}-\d{2})", 1)
-    return F.try_to_date(F.nullif(text, F.lit("")), "yyyy-MM-dd")
+    return F.nullif(text, F.lit("")).try_cast("date")
 
 
 def first_line(body: Column | str) -> Column:
@@ -65,7 +65,7 @@ def banner_date(body: Column | str) -> Column:
     """Date of a banner first line ``Estrazione del YYYY-MM-DD``, else null."""
     line = F.regexp_replace(first_line(body), r"\r\z", "")
     text = F.regexp_extract(line, r"^" + BANNER_PREFIX + r" del (\d{4}-\d{2}-\d{2})\z", 1)
-    return F.try_to_date(F.nullif(text, F.lit("")), "yyyy-MM-dd")
+    return F.nullif(text, F.lit("")).try_cast("date")
 
 
 def is_banner(text: Column | str, prefix: str = BANNER_PREFIX) -> Column:

@@ -8,6 +8,8 @@ per-station windows that number the pairs see at most one row per day.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,19 +70,41 @@ def missing_snapshot_dates(lines: DataFrame) -> DataFrame:
 # First prices
 # --------------------------------------------------------------------------
 
-def archive_order() -> F.Column:
-    """File order of an archive row: the smallest (file_name, line_no) comes first."""
-    return F.struct("file_name", "line_no")
+def _priced(fuel: int | None = None) -> F.Column:
+    cond = F.col("price").isNotNull()
+    return cond if fuel is None else cond & (F.col("fuel") == fuel)
+
+
+def archive_order(line: F.Column) -> F.Column:
+    """Archive rows come first by (file_name, line_no)."""
+    return F.struct(F.col("file_name"), line)
+
 
+def live_order(line: F.Column) -> F.Column:
+    """Live rows of one date come first by (partition, line_no, hash)."""
+    return F.struct(F.col("partition"), line, F.col("hash"))
 
-def live_order() -> F.Column:
-    """Order of a live row among its snapshot date: (partition, line_no, hash)."""
-    return F.struct("partition", "line_no", "hash")
 
+def first_prices(rows: DataFrame, keys: list[str], file_keys: list[str],
+                 order: Callable[[F.Column], F.Column]) -> DataFrame:
+    """First non-null price per ``keys`` by file order and line, in two aggregation phases.
 
-def first_price(order: F.Column) -> F.Column:
-    """The first non-null price by ``order``; null when the group has none."""
-    return F.min_by("price", F.when(F.col("price").isNotNull(), order))
+    Phase one groups by ``keys`` plus the file (``file_keys``) and keeps the
+    price of the smallest ``line_no``. Its ordering is an integer, so Spark
+    runs it as a hash aggregation with map-side partial results, and a
+    heavily repeated series collapses before the shuffle. Phase two runs over
+    one row per key and file and picks the file that comes first by
+    ``order(winning line)``. Result: ``keys``, ``price`` and ``n_rows``
+    (rows with a price).
+    """
+    per_file = (rows.filter(_priced())
+                .groupBy(*keys, *file_keys)
+                .agg(F.min_by("price", "line_no").alias("price"),
+                     F.min("line_no").alias("line_no"),
+                     F.count(F.lit(1)).alias("n_rows")))
+    return (per_file.groupBy(*keys)
+            .agg(F.min_by("price", order(F.col("line_no"))).alias("price"),
+                 F.sum("n_rows").alias("n_rows")))
 
 
 def daily_first_prices(clean: DataFrame) -> DataFrame:
@@ -89,15 +113,13 @@ def daily_first_prices(clean: DataFrame) -> DataFrame:
     ``n_rows`` counts the group's rows with a price, so values above 1 mark
     repeated reports.
     """
-    return (clean.filter(F.col("price").isNotNull())
-            .groupBy("snapshot_date", "station_id", "fuel")
-            .agg(first_price(archive_order()).alias("price"),
-                 F.count(F.lit(1)).alias("n_rows")))
+    return first_prices(clean, ["snapshot_date", "station_id", "fuel"], ["file_name"],
+                        archive_order)
 
 
-def daily_price_stats(first_prices: DataFrame) -> DataFrame:
+def daily_price_stats(first: DataFrame) -> DataFrame:
     """Per day and fuel: number of reporting series and their low, high and mean first price."""
-    return (first_prices.groupBy("snapshot_date", "fuel")
+    return (first.groupBy("snapshot_date", "fuel")
             .agg(F.count(F.lit(1)).alias("n_series"),
                  F.min("price").alias("min_price"),
                  F.max("price").alias("max_price"),
@@ -106,23 +128,34 @@ def daily_price_stats(first_prices: DataFrame) -> DataFrame:
 
 def live_day_prices(clean_live: DataFrame) -> DataFrame:
     """Per live snapshot date and series, the first non-null price by (partition, line_no, hash)."""
-    return (clean_live.filter(F.col("price").isNotNull())
-            .groupBy("snapshot_date", "station_id", "fuel")
-            .agg(first_price(live_order()).alias("price")))
+    return (first_prices(clean_live, ["snapshot_date", "station_id", "fuel"],
+                         ["partition", "hash"], live_order)
+            .drop("n_rows"))
 
 
-def station_days(rows: DataFrame, order: F.Column) -> DataFrame:
+def station_days(rows: DataFrame, file_keys: list[str],
+                 order: Callable[[F.Column], F.Column]) -> DataFrame:
     """One row per station and date it is present on, with each fuel's first price.
 
-    ``rows`` carry ``snapshot_date, station_id, fuel, price``. A station is
-    present on a date when it has any row then, of either fuel and with or
-    without a price; ``p0`` and ``p1`` are null when that fuel has no price.
+    ``rows`` carry ``snapshot_date, station_id, fuel, price, line_no`` and the
+    file keys. A station is present on a date when it has any row then, of
+    either fuel and with or without a price; ``p0`` and ``p1`` are null when
+    that fuel has no price. Two phases as in ``first_prices``: a hash
+    aggregation per station, date and file over the raw rows, then the pick
+    of the first file over the reduced rows.
     """
-    def first_of(fuel: int) -> F.Column:
-        return F.min_by("price", F.when((F.col("fuel") == fuel) & F.col("price").isNotNull(), order))
+    def at_first_line(fuel: int) -> list:
+        line = F.when(_priced(fuel), F.col("line_no"))
+        return [F.min_by("price", line).alias(f"_p{fuel}"), F.min(line).alias(f"_l{fuel}")]
+
+    per_file = (rows.groupBy("station_id", "snapshot_date", *file_keys)
+                .agg(*at_first_line(0), *at_first_line(1)))
 
-    return (rows.groupBy("station_id", "snapshot_date")
-            .agg(first_of(0).alias("p0"), first_of(1).alias("p1")))
+    def pick(fuel: int) -> F.Column:
+        p = F.col(f"_p{fuel}")
+        return F.min_by(p, F.when(p.isNotNull(), order(F.col(f"_l{fuel}")))).alias(f"p{fuel}")
+
+    return per_file.groupBy("station_id", "snapshot_date").agg(pick(0), pick(1))
 
 
 # --------------------------------------------------------------------------
@@ -169,7 +202,7 @@ def build_history(archive_rows: DataFrame, stations: DataFrame, calendar: DataFr
     cleaning first because registry membership is per station.
     """
     cand = candidate_prices(archive_rows)
-    days = station_days(cand, archive_order())
+    days = station_days(cand, ["file_name"], archive_order)
     known = days.join(stations.select("station_id"), "station_id", "left_semi")
     return pair_adjacent_snapshots(known, calendar)
 
@@ -183,8 +216,9 @@ def rebuild_history_with_live(archive_rows: DataFrame, stations: DataFrame,
     dates first means the smallest (partition, line_no, hash), on archive
     dates the smallest (file_name, line_no).
     """
-    order = F.struct(
-        F.col("_src"), F.col("file_name"), F.col("partition"), F.col("line_no"), F.col("hash"))
+    def order(line: F.Column) -> F.Column:
+        return F.struct(F.col("_src"), F.col("file_name"), F.col("partition"), line, F.col("hash"))
+
     archive = (candidate_prices(archive_rows)
                .select("snapshot_date", "station_id", "fuel", "price",
                        F.lit(0).alias("_src"), "file_name",
@@ -193,7 +227,8 @@ def rebuild_history_with_live(archive_rows: DataFrame, stations: DataFrame,
     live = clean_live.select("snapshot_date", "station_id", "fuel", "price",
                              F.lit(1).alias("_src"), F.lit(None).cast("string").alias("file_name"),
                              "partition", "line_no", "hash")
-    days = station_days(archive.unionByName(live), order)
+    days = station_days(archive.unionByName(live), ["_src", "file_name", "partition", "hash"],
+                        order)
     known = days.join(stations.select("station_id"), "station_id", "left_semi")
     dates = (archive_calendar_dates.select("snapshot_date")
              .unionByName(live_dates.select("snapshot_date"))
