@@ -48,6 +48,11 @@ def road_stations(stations: DataFrame, kind: str = ROAD_STATION_TYPE) -> DataFra
     return stations.filter(F.col("station_type") == kind)
 
 
+def distinct_stations(stations: DataFrame) -> DataFrame:
+    """The distinct station ids of the registry (never collected to the driver)."""
+    return stations.select("station_id").distinct()
+
+
 def enrich_stations(prices: DataFrame, stations: DataFrame) -> DataFrame:
     """Inner join to the registry; prices of unknown stations vanish."""
     attrs = stations.select("station_id", *REGISTRY_ATTRIBUTES)

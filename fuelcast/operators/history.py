@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fuelcast.functions.columns import snapshot_date_from_name
+from fuelcast.functions.columns import fill_missing_price, snapshot_date_from_name
 from fuelcast.operators.clean import candidate_prices
 from fuelcast.schemas import HISTORY_COLUMNS, MISSING_PRICE_ARCHIVE, MISSING_PRICE_LIVE
 
@@ -183,11 +183,11 @@ def pair_adjacent_snapshots(days: DataFrame, calendar: DataFrame,
               .filter(F.col("_d2") == F.col("next_date")))
     numbered = paired.withColumn(
         "seq", (F.row_number().over(by_station) - 1).cast("int"))
-    m = F.lit(float(missing))
-    sides = F.array(
-        F.struct(F.lit(0).alias("fuel"), F.coalesce("p0", m).alias("x"), F.coalesce("_q0", m).alias("y")),
-        F.struct(F.lit(1).alias("fuel"), F.coalesce("p1", m).alias("x"), F.coalesce("_q1", m).alias("y")),
-    )
+    sides = F.array(*[
+        F.struct(F.lit(fuel).alias("fuel"),
+                 fill_missing_price(f"p{fuel}", missing).alias("x"),
+                 fill_missing_price(f"_q{fuel}", missing).alias("y"))
+        for fuel in (0, 1)])
     return (numbered.select("station_id", "seq", F.col("_d2").alias("snapshot_date"),
                             F.inline(sides))
             .select(*HISTORY_COLUMNS))
@@ -276,10 +276,9 @@ def roll_forward(hist: DataFrame, day_prices: DataFrame, dates: DataFrame,
               .withColumn("_start", F.when(F.col("_tail_seq").isNotNull(), F.lit(1))
                           .otherwise(F.col("_first"))))
     grid = series.select("*", F.explode(F.sequence("_start", last_step)).alias("idx"))
-    m = F.lit(float(missing))
-    y = F.coalesce(F.try_element_at("_prices", F.col("idx")), m)
-    x = F.when(F.col("idx") == F.col("_start"), F.coalesce("_tail_y", m)).otherwise(
-        F.coalesce(F.try_element_at("_prices", F.col("idx") - 1), m))
+    y = fill_missing_price(F.try_element_at("_prices", F.col("idx")), missing)
+    x = F.when(F.col("idx") == F.col("_start"), fill_missing_price("_tail_y", missing)).otherwise(
+        fill_missing_price(F.try_element_at("_prices", F.col("idx") - 1), missing))
     seq = F.when(F.col("_tail_seq").isNotNull(),
                  F.col("_tail_seq") + F.col("idx") - F.col("_start") + 1).otherwise(
         F.col("idx") - F.col("_start"))
@@ -306,6 +305,11 @@ def roll_history_through_live(hist: DataFrame, clean_live: DataFrame) -> DataFra
     return roll_forward(hist, live_day_prices(clean_live), live_dates(clean_live))
 
 
+def extend_history(hist: DataFrame, rows: DataFrame) -> DataFrame:
+    """The history with new rows appended, duplicates kept."""
+    return hist.select(*HISTORY_COLUMNS).unionByName(rows.select(*HISTORY_COLUMNS))
+
+
 def history_invariants(bootstrap: DataFrame, rolled: DataFrame) -> DataFrame:
     """Per series: row count, gaps in ``seq``, and rolled rows whose ``x`` is not the previous ``y``."""
     rows = (bootstrap.select(*SERIES_KEYS, "seq", "x", "y", F.lit(False).alias("_rolled"))
