@@ -249,6 +249,12 @@ def history_tail(hist: DataFrame) -> DataFrame:
 
 def roll_forward(hist: DataFrame, day_prices: DataFrame, dates: DataFrame,
                  missing: float = MISSING_PRICE_LIVE) -> DataFrame:
+    """Extend every series of ``hist`` through ``dates``; see ``roll_forward_from_tail``."""
+    return roll_forward_from_tail(history_tail(hist), day_prices, dates, missing)
+
+
+def roll_forward_from_tail(tail: DataFrame, day_prices: DataFrame, dates: DataFrame,
+                           missing: float = MISSING_PRICE_LIVE) -> DataFrame:
     """Extend every series through ``dates`` in date order, returning only the new rows.
 
     Closed form of applying one live update per date: at every step each
@@ -260,8 +266,9 @@ def roll_forward(hist: DataFrame, day_prices: DataFrame, dates: DataFrame,
     its own per-date prices, which hold at most one entry per date in
     ``dates``.
 
-    ``day_prices``: ``snapshot_date, station_id, fuel, price`` (non-null, one
-    per series and date); ``dates``: the dates to apply, one row each.
+    ``tail``: the last ``seq`` and ``y`` of every series; ``day_prices``:
+    ``snapshot_date, station_id, fuel, price`` (non-null, one per series and
+    date); ``dates``: the dates to apply, one row each.
     """
     steps = dates.select("snapshot_date").distinct().withColumn(
         "idx", F.row_number().over(Window.orderBy("snapshot_date")))
@@ -270,8 +277,7 @@ def roll_forward(hist: DataFrame, day_prices: DataFrame, dates: DataFrame,
     per_series = (priced.groupBy(*SERIES_KEYS)
                   .agg(F.min("idx").alias("_first"),
                        F.map_from_entries(F.collect_list(F.struct("idx", "price"))).alias("_prices")))
-    tail = history_tail(hist).select(*SERIES_KEYS, F.col("seq").alias("_tail_seq"),
-                                     F.col("y").alias("_tail_y"))
+    tail = tail.select(*SERIES_KEYS, F.col("seq").alias("_tail_seq"), F.col("y").alias("_tail_y"))
     series = (tail.join(per_series, list(SERIES_KEYS), "full")
               .withColumn("_start", F.when(F.col("_tail_seq").isNotNull(), F.lit(1))
                           .otherwise(F.col("_first"))))

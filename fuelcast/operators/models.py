@@ -83,6 +83,54 @@ def model_slope_summary(models: DataFrame, hist: DataFrame, sentinel: float = -1
                  F.avg(F.when(F.col("slope") == 0, F.col("intercept"))).alias("mean_intercept")))
 
 
+MOMENT_NAMES = ("n", "sx", "sy", "sxx", "syy", "sxy", "x0", "x1", "y0", "y1")
+
+
+def moment_sums(named: bool = True) -> list:
+    """Additive summaries of a series' pairs: count, sums, sums of squares and products, ranges."""
+    x, y = F.col("x"), F.col("y")
+    exprs = [F.count(F.lit(1)), F.sum(x), F.sum(y), F.sum(x * x), F.sum(y * y), F.sum(x * y),
+             F.min(x), F.max(x), F.min(y), F.max(y)]
+    return [e.alias(n) for e, n in zip(exprs, MOMENT_NAMES)] if named else exprs
+
+
+def add_moments(a: str, b: str) -> list:
+    """Columns combining two moment summaries prefixed ``a`` and ``b`` (either may be null)."""
+    out = []
+    for n in MOMENT_NAMES:
+        left, right = F.col(a + n), F.col(b + n)
+        if n in ("x0", "y0"):
+            out.append(F.least(left, right).alias(n))
+        elif n in ("x1", "y1"):
+            out.append(F.greatest(left, right).alias(n))
+        else:
+            out.append((F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))).alias(n))
+    return out
+
+
+def line_from_moments(reg: float = REG_PARAM, l1_ratio: float = ELASTIC_NET_PARAM):
+    """Slope and intercept (null without pairs) from the summary columns ``n, sx, ...``."""
+    n = F.col("n").cast("double")
+    mx, my = F.col("sx") / n, F.col("sy") / n
+    var_x = F.greatest(F.col("sxx") / n - mx * mx, F.lit(0.0))
+    var_y = F.greatest(F.col("syy") / n - my * my, F.lit(0.0))
+    cov = F.col("sxy") / n - mx * my
+    constant = (F.col("x0") == F.col("x1")) | (F.col("y0") == F.col("y1"))
+    slope, intercept = elastic_net_line(mx, my, F.sqrt(var_x), F.sqrt(var_y), cov, constant,
+                                        reg, l1_ratio)
+    trained = F.coalesce(F.col("n"), F.lit(0)) > 0
+    return F.when(trained, slope), F.when(trained, intercept)
+
+
+def models_from_moments(moments: DataFrame, reg: float = REG_PARAM,
+                        l1_ratio: float = ELASTIC_NET_PARAM) -> DataFrame:
+    """The model table from per-series moment summaries (series without pairs are dropped)."""
+    slope, intercept = line_from_moments(reg, l1_ratio)
+    return (moments.filter(F.col("n") > 0)
+            .select(*SERIES_KEYS, F.col("n").alias("n_pairs"), slope.alias("slope"),
+                    intercept.alias("intercept")))
+
+
 def walk_forward_models(bootstrap: DataFrame, rolled: DataFrame, reg: float = REG_PARAM,
                         l1_ratio: float = ELASTIC_NET_PARAM) -> DataFrame:
     """Models per series and live date, each trained on history dated before that date.
@@ -95,41 +143,20 @@ def walk_forward_models(bootstrap: DataFrame, rolled: DataFrame, reg: float = RE
     Result: ``station_id, fuel, snapshot_date, slope, intercept`` (null when
     the series has no training rows yet).
     """
-    def sums() -> list:
-        return [F.count(F.lit(1)), F.sum("x"), F.sum("y"), F.sum(F.col("x") * F.col("x")),
-                F.sum(F.col("y") * F.col("y")), F.sum(F.col("x") * F.col("y")),
-                F.min("x"), F.max("x"), F.min("y"), F.max("y")]
-
-    names = ["n", "sx", "sy", "sxx", "syy", "sxy", "x0", "x1", "y0", "y1"]
-    base = bootstrap.groupBy(*SERIES_KEYS).agg(
-        *[e.alias("b_" + n) for e, n in zip(sums(), names)])
+    base = bootstrap.groupBy(*SERIES_KEYS).agg(*moment_sums())
+    base = base.select(*SERIES_KEYS, *[F.col(n).alias("b_" + n) for n in MOMENT_NAMES])
     before = (Window.partitionBy(*SERIES_KEYS).orderBy("snapshot_date")
               .rowsBetween(Window.unboundedPreceding, -1))
     running = rolled.select(
         *SERIES_KEYS, "snapshot_date",
-        *[e.over(before).alias("r_" + n) for e, n in zip(sums(), names)])
-    both = running.join(base, list(SERIES_KEYS), "left")
-
-    def total(n: str) -> F.Column:
-        return F.coalesce(F.col("b_" + n), F.lit(0)) + F.coalesce(F.col("r_" + n), F.lit(0))
-
-    n = total("n").cast("double")
-    mx, my = total("sx") / n, total("sy") / n
-    var_x = F.greatest(total("sxx") / n - mx * mx, F.lit(0.0))
-    var_y = F.greatest(total("syy") / n - my * my, F.lit(0.0))
-    cov = total("sxy") / n - mx * my
-    x_lo = F.least(F.col("b_x0"), F.col("r_x0"))
-    x_hi = F.greatest(F.col("b_x1"), F.col("r_x1"))
-    y_lo = F.least(F.col("b_y0"), F.col("r_y0"))
-    y_hi = F.greatest(F.col("b_y1"), F.col("r_y1"))
-    constant = (x_lo == x_hi) | (y_lo == y_hi)
-    slope, intercept = elastic_net_line(mx, my, F.sqrt(var_x), F.sqrt(var_y), cov, constant,
-                                        reg, l1_ratio)
-    trained = n > 0
-    return both.select(*SERIES_KEYS, "snapshot_date",
-                       F.when(trained, slope).alias("slope"),
-                       F.when(trained, intercept).alias("intercept"))
+        *[e.over(before).alias("r_" + n) for e, n in zip(moment_sums(named=False), MOMENT_NAMES)])
+    both = running.join(base, list(SERIES_KEYS), "left").select(
+        *SERIES_KEYS, "snapshot_date", *add_moments("b_", "r_"))
+    slope, intercept = line_from_moments(reg, l1_ratio)
+    return both.select(*SERIES_KEYS, "snapshot_date", slope.alias("slope"),
+                       intercept.alias("intercept"))
 
 
 __all__ = ["elastic_net_line", "fit_series_models", "score_prices", "model_slope_summary",
-           "walk_forward_models", "MODEL_COLUMNS"]
+           "moment_sums", "add_moments", "models_from_moments", "walk_forward_models",
+           "MODEL_COLUMNS"]

@@ -20,8 +20,9 @@ BOOTSTRAP_BATCH = -1
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
 
-def _write_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
-                     options: dict[str, str] | None = None) -> None:
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
+                          options: dict[str, str] | None = None) -> None:
+    """Replace partition ``batch_id`` of the table at ``path`` with ``df``, leaving the others."""
     (df.withColumn("batch_id", F.lit(batch_id))
      .write.format(fmt).options(**(options or {}))
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -55,7 +56,7 @@ def write_history(hist: DataFrame, path: str, batch_id: int = BOOTSTRAP_BATCH,
         (rows.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").partitionBy("batch_id").parquet(path))
     else:
-        _write_partition(rows, path, batch_id)
+        write_batch_partition(rows, path, batch_id)
 
 
 def append_history(rows: DataFrame, path: str, batch_id: int) -> None:
@@ -101,7 +102,7 @@ def write_forecasts(docs: DataFrame, sink: str, batch_id: int, fmt: str = "parqu
     expected to upsert by it, e.g. ``{"es.mapping.id": "doc_id"}``.
     """
     if fmt in FILE_FORMATS:
-        _write_partition(docs.select(*DOCUMENT_COLUMNS), sink, batch_id, fmt, options)
+        write_batch_partition(docs.select(*DOCUMENT_COLUMNS), sink, batch_id, fmt, options)
     else:
         (docs.select(*DOCUMENT_COLUMNS).withColumn("doc_id", document_id())
          .write.format(fmt).options(**(options or {})).mode("append").save(sink))
@@ -119,7 +120,7 @@ def read_forecasts(spark: SparkSession, sink: str, batch_id: int | None = None,
 
 def write_quarantine(rows: DataFrame, path: str, batch_id: int = BOOTSTRAP_BATCH) -> None:
     """Store rejected rows beside the clean ones, one partition per batch."""
-    _write_partition(rows, path, batch_id)
+    write_batch_partition(rows, path, batch_id)
 
 
 def read_quarantine(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:

@@ -1,17 +1,20 @@
 """The live forecasting job: envelope stream → forecasts → history it trains on.
 
 Each micro-batch runs a fixed number of Spark jobs, whatever the number of
-stations or rows:
+stations or rows, and its cost grows with the number of series, not with
+the length of the history:
 
 1. keep the first message of every snapshot hash in the batch and drop
-   hashes that earlier batches already processed (the processed snapshots
-   are themselves a table partitioned by batch id, so this holds across
-   restarts and replays);
-2. fit every series' model on the history of earlier batches in one
-   aggregation (or reuse the saved models when asked);
+   hashes an earlier batch already processed (the processed snapshots are a
+   table partitioned by batch id, so this holds across restarts and replays);
+2. read the series state of the previous batch: per series, the additive
+   moment sums of all its history pairs and its last (seq, y, date). Every
+   series' model follows from the sums in closed form, so nothing refits on
+   the whole history;
 3. clean, score and publish the batch's documents;
 4. roll every series forward through the batch's snapshot dates in date
-   order and append the new history rows.
+   order from the state's tails, append the new history rows, and write the
+   next state (previous sums plus the new rows' sums).
 
 Every write replaces only the batch's own partition, and every read looks
 only at earlier batches, so a retried batch id reproduces the same output.
@@ -29,15 +32,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fuelcast.operators.clean import clean_envelopes
 from fuelcast.operators.documents import forecast_documents
-from fuelcast.operators.history import roll_history_through_live
-from fuelcast.operators.models import fit_series_models, score_prices
-from fuelcast.sinks.tables import (
-    BOOTSTRAP_BATCH, _write_partition, load_models, read_history, save_models,
-    table_exists, write_forecasts, write_history, append_history, write_quarantine,
+from fuelcast.operators.history import live_dates, live_day_prices, roll_forward_from_tail
+from fuelcast.operators.models import (
+    MOMENT_NAMES, add_moments, fit_series_models, models_from_moments, moment_sums, score_prices,
 )
-from fuelcast.sources.envelopes import (
-    DECODED_COLUMNS, decode_messages, first_arrivals, read_messages,
+from fuelcast.sinks.tables import (
+    BOOTSTRAP_BATCH, write_batch_partition, append_history, load_models, read_history, save_models,
+    table_exists, write_forecasts, write_history, write_quarantine,
 )
+from fuelcast.sources.envelopes import DECODED_COLUMNS, decode_messages, first_arrivals, read_messages
+
+SERIES_KEYS = ("station_id", "fuel")
+STATE_COLUMNS = SERIES_KEYS + MOMENT_NAMES + ("seq", "y", "snapshot_date")
 
 
 @dataclass(frozen=True)
@@ -45,6 +51,7 @@ class LivePaths:
     """Where the live job keeps its tables and its stream checkpoint (shared storage)."""
 
     history: str
+    state: str
     forecasts: str
     snapshots: str
     models: str
@@ -54,13 +61,66 @@ class LivePaths:
     @staticmethod
     def under(root: str) -> "LivePaths":
         root = root.rstrip("/")
-        return LivePaths(history=f"{root}/history", forecasts=f"{root}/forecasts",
-                         snapshots=f"{root}/snapshots", models=f"{root}/models",
-                         checkpoint=f"{root}/checkpoint", quarantine=f"{root}/quarantine")
+        return LivePaths(history=f"{root}/history", state=f"{root}/series_state",
+                         forecasts=f"{root}/forecasts", snapshots=f"{root}/snapshots",
+                         models=f"{root}/models", checkpoint=f"{root}/checkpoint",
+                         quarantine=f"{root}/quarantine")
+
+
+# -- series state -----------------------------------------------------------------
+
+def series_state(hist: DataFrame) -> DataFrame:
+    """Per series: moment sums of its pairs and its last row (``seq, y, snapshot_date``)."""
+    last = F.max_by(F.struct("seq", "y", "snapshot_date"), "seq")
+    return (hist.groupBy(*SERIES_KEYS).agg(*moment_sums(), last.alias("_t"))
+            .select(*SERIES_KEYS, *MOMENT_NAMES, "_t.seq", "_t.y", "_t.snapshot_date"))
+
+
+def advance_state(state: DataFrame, rows: DataFrame) -> DataFrame:
+    """The state after appending new history ``rows``: sums added, tails moved to the new rows."""
+    def prefixed(df: DataFrame, p: str) -> DataFrame:
+        return df.select(*SERIES_KEYS, *[F.col(c).alias(p + c)
+                                         for c in STATE_COLUMNS if c not in SERIES_KEYS])
+
+    both = prefixed(state, "a_").join(prefixed(series_state(rows), "b_"), list(SERIES_KEYS), "full")
+    return both.select(*SERIES_KEYS, *add_moments("a_", "b_"),
+                       *[F.coalesce(F.col("b_" + c), F.col("a_" + c)).alias(c)
+                         for c in ("seq", "y", "snapshot_date")])
+
+
+def write_state(state: DataFrame, path: str, batch_id: int) -> None:
+    write_batch_partition(state.select(*STATE_COLUMNS), path, batch_id)
+
+
+def read_state(spark: SparkSession, path: str, before_batch: int) -> DataFrame:
+    """The state written by the latest batch before ``before_batch`` (a scalar-subquery partition filter)."""
+    df = spark.read.parquet(path).filter(F.col("batch_id") < before_batch)
+    latest = df.select(F.max("batch_id")).scalar()
+    return df.filter(F.col("batch_id") == latest).select(*STATE_COLUMNS)
+
+
+def write_bootstrap(spark: SparkSession, paths: LivePaths, hist: DataFrame) -> None:
+    """Write the bootstrap history and its series state as batch -1, replacing both tables."""
+    write_history(hist, paths.history)
+    boot = read_history(spark, paths.history, batch=BOOTSTRAP_BATCH)
+    (series_state(boot).select(*STATE_COLUMNS).withColumn("batch_id", F.lit(BOOTSTRAP_BATCH))
+     .write.mode("overwrite").partitionBy("batch_id").parquet(paths.state))
+
+
+def ensure_bootstrap(spark: SparkSession, paths: LivePaths, build) -> None:
+    """Write the bootstrap (batch -1) unless both its tables already hold it."""
+    if table_exists(spark, paths.history) and table_exists(spark, paths.state):
+        have = (spark.read.parquet(paths.state)
+                .filter(F.col("batch_id") == BOOTSTRAP_BATCH).limit(1).count())
+        if have:
+            return
+    write_bootstrap(spark, paths, build())
 
 
+# -- models -------------------------------------------------------------------------
+
 def get_models(spark: SparkSession, hist: DataFrame, path: str, reuse: bool = False) -> DataFrame:
-    """The model table for a batch.
+    """The model table for a batch job.
 
     With ``reuse`` and a saved table, the saved table is returned unchanged;
     otherwise every series is refitted on ``hist`` and the saved table is
@@ -72,14 +132,30 @@ def get_models(spark: SparkSession, hist: DataFrame, path: str, reuse: bool = Fa
     return load_models(spark, path)
 
 
+def batch_models(spark: SparkSession, state: DataFrame, path: str, reuse: bool = False) -> DataFrame:
+    """The live batch's models: the saved table when reused, else fitted from the state's sums and saved."""
+    if reuse and table_exists(spark, path):
+        return load_models(spark, path)
+    save_models(models_from_moments(state), path)
+    return load_models(spark, path)
+
+
+# -- one micro-batch ------------------------------------------------------------------
+
 def new_snapshots(spark: SparkSession, decoded: DataFrame, batch_id: int, paths: LivePaths) -> DataFrame:
-    """Snapshots of this batch not processed by an earlier batch, stored as batch ``batch_id``."""
+    """Snapshots of this batch not processed by an earlier batch, stored as batch ``batch_id``.
+
+    The processed-hash table is first narrowed to this batch's hashes (a
+    semi-join whose small side is the batch), so the anti-join never
+    shuffles the whole table.
+    """
     firsts = first_arrivals(decoded.select(*DECODED_COLUMNS))
     if table_exists(spark, paths.snapshots):
         seen = (spark.read.parquet(paths.snapshots)
-                .filter(F.col("batch_id") < batch_id).select("hash"))
+                .filter(F.col("batch_id") < batch_id).select("hash")
+                .join(firsts.select("hash"), "hash", "left_semi"))
         firsts = firsts.join(seen, "hash", "left_anti")
-    _write_partition(firsts, paths.snapshots, batch_id)
+    write_batch_partition(firsts, paths.snapshots, batch_id)
     return (spark.read.parquet(paths.snapshots)
             .filter(F.col("batch_id") == batch_id).drop("batch_id"))
 
@@ -90,7 +166,7 @@ def process_snapshot_batch(spark: SparkSession, messages: DataFrame, batch_id: i
                            sink_options: dict[str, str] | None = None) -> bool:
     """Run one micro-batch of raw feed messages; returns False for an empty batch.
 
-    Requires the bootstrap history at ``paths.history``. Snapshots dated
+    Requires the bootstrap (see ``write_bootstrap``). Snapshots dated on or
     before the newest date already in the history are scored and published
     but not appended, since their place in the series has passed.
     """
@@ -99,31 +175,24 @@ def process_snapshot_batch(spark: SparkSession, messages: DataFrame, batch_id: i
         write_quarantine(decoded_all.filter(F.col("reason").isNotNull())
                          .select("partition", "offset", "timestamp", "reason"),
                          paths.quarantine, batch_id)
-    decoded = decoded_all.filter(F.col("reason").isNull())
-    snaps = new_snapshots(spark, decoded, batch_id, paths)
+    snaps = new_snapshots(spark, decoded_all.filter(F.col("reason").isNull()), batch_id, paths)
     if snaps.isEmpty():
         return False
-    hist = read_history(spark, paths.history, before_batch=batch_id)
-    models = get_models(spark, hist, paths.models, reuse=reuse_models)
+    state = read_state(spark, paths.state, batch_id)
+    models = batch_models(spark, state, paths.models, reuse=reuse_models)
     clean = clean_envelopes(snaps, stations)
     write_forecasts(forecast_documents(score_prices(clean, models)), paths.forecasts,
                     batch_id, sink_format, sink_options)
-    newest = hist.select(F.max("snapshot_date")).scalar()
+    newest = state.select(F.max("snapshot_date")).scalar()
     fresh = clean.filter(F.col("snapshot_date") > F.coalesce(newest, F.lit("0001-01-01").cast("date")))
-    append_history(roll_history_through_live(hist, fresh), paths.history, batch_id)
+    rolled = roll_forward_from_tail(state.select(*SERIES_KEYS, "seq", "y"),
+                                    live_day_prices(fresh), live_dates(fresh))
+    append_history(rolled, paths.history, batch_id)
+    write_state(advance_state(state, read_history(spark, paths.history, batch=batch_id)),
+                paths.state, batch_id)
     return True
 
 
-def ensure_bootstrap(spark: SparkSession, paths: LivePaths, build) -> None:
-    """Write the bootstrap history (batch -1) unless the table already holds it."""
-    if table_exists(spark, paths.history):
-        have = (spark.read.parquet(paths.history)
-                .filter(F.col("batch_id") == BOOTSTRAP_BATCH).limit(1).count())
-        if have:
-            return
-    write_history(build(), paths.history)
-
-
 def run_forecast_stream(spark: SparkSession, stations: DataFrame, paths: LivePaths,
                         source_path: str | None = None, source_format: str = "parquet",
                         source_options: dict[str, str] | None = None,

@@ -13,9 +13,11 @@ from fuelcast.operators.history import history_invariants
 from fuelcast.plans.forecast import forecast_documents
 from fuelcast.plans.inputs import inputs
 from fuelcast.session import run_folder
-from fuelcast.sinks.tables import read_forecasts, read_history, write_history
+from fuelcast.sinks.tables import read_forecasts, read_history
 from fuelcast.streaming.dedup import run_first_arrivals
-from fuelcast.streaming.live_job import LivePaths, process_snapshot_batch, run_forecast_stream
+from fuelcast.streaming.live_job import (
+    LivePaths, process_snapshot_batch, run_forecast_stream, write_bootstrap,
+)
 
 
 def _split_feed(spark, data_dir, parts=6):
@@ -31,7 +33,7 @@ def test_stream_publishes_each_row_once_and_survives_restart(spark, sf0001):
     src = inputs(spark, sf0001)
     feed = _split_feed(spark, sf0001)
     paths = LivePaths.under(run_folder(spark, "live"))
-    write_history(src.history(), paths.history)
+    write_bootstrap(spark, paths, src.history())
 
     def run():
         q = run_forecast_stream(spark, src.stations(), paths, feed, available_now=True,
