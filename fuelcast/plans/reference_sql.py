@@ -365,7 +365,6 @@ def reference_sql() -> dict[str, str]:
         "forecast_documents": FORECAST_DOCUMENTS_SQL,
         "process_snapshot_batch": FORECAST_DOCUMENTS_SQL,
         "publish_forecasts": FORECAST_DOCUMENTS_SQL,
-        "forecast_stream": FORECAST_DOCUMENTS_SQL,
         "filter_dashboard": FILTER_DASHBOARD_SQL,
         "station_options": STATION_OPTIONS_SQL,
         "fuel_options": FUEL_OPTIONS_SQL,

@@ -189,3 +189,31 @@ def test_preamble_and_lines(spark):
     assert rest == [(0, 0, "h", "1;a\r\n\n2;b\n"), (0, 1, "k", None)]
     lines = sorted((r.hash, r.line_no, r.line) for r in snapshot_lines(df.select("hash", "body")).collect())
     assert lines == [("h", 2, "1;a"), ("h", 3, ""), ("h", 4, "2;b"), ("h", 5, "")]
+
+
+def _envelope(hash_, banner_date, at):
+    body = f"Estrazione del {banner_date}\\nheader\\n1;Benzina;1.9;1;t\\n"
+    return (f'{{"@timestamp": "{at}", "hash": "{hash_}", "event": {{"original": "{body}"}}}}').encode()
+
+
+def test_first_arrival_and_late_snapshots_across_partitions(spark):
+    from fuelcast.operators.quality import late_snapshots
+    from fuelcast.sources.envelopes import first_arrivals
+
+    t = dt.datetime
+    rows = [  # made-up feed: two partitions; hash "b" arrives first on partition 1
+        (0, 0, t(2024, 4, 1, 11), _envelope("a", "2024-04-01", "2024-04-01T11:00:00.000Z")),
+        (0, 1, t(2024, 4, 2, 11), _envelope("b", "2024-04-02", "2024-04-02T11:00:00.000Z")),
+        (1, 0, t(2024, 4, 2, 10), _envelope("b", "2024-04-02", "2024-04-02T10:00:00.000Z")),
+        (1, 1, t(2024, 4, 2, 12), _envelope("c", "2024-04-01", "2024-04-02T12:00:00.000Z")),
+        (0, 2, t(2024, 4, 2, 12), _envelope("a", "2024-04-01", "2024-04-02T12:00:00.000Z")),
+    ]
+    msgs = spark.createDataFrame(
+        [(None, v, "prices", p, o, ts, 0) for p, o, ts, v in rows],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+        "timestampType int")
+    decoded = decode_envelope_stream(msgs)
+    firsts = sorted((r.hash, r.partition, r.offset) for r in first_arrivals(decoded).collect())
+    assert firsts == [("a", 0, 0), ("b", 1, 0), ("c", 1, 1)]
+    late = sorted((r.partition, r.offset, r.newest_before) for r in late_snapshots(decoded).collect())
+    assert late == [(0, 2, D(2024, 4, 2)), (1, 1, D(2024, 4, 2))]
