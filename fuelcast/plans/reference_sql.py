@@ -335,6 +335,42 @@ SELECT fuel, count(*) AS n, avg(abs(error)) AS mae, sqrt(avg(error * error)) AS
 FROM pairs WHERE error IS NOT NULL GROUP BY fuel""")
 
 
+REBUILD_HISTORY_WITH_LIVE_SQL = with_views(CLEAN_ARCHIVE + "," + CALENDAR + "," + LIVE_LINES + """,
+rb_rows AS (
+  SELECT snapshot_date, station_id, fuel, price, 0 AS src, file_name,
+         CAST(NULL AS INTEGER) AS part, line_no, CAST(NULL AS VARCHAR) AS hash
+  FROM clean_archive
+  UNION ALL
+  SELECT snapshot_date, station_id, fuel, price, 1, NULL, "partition", line_no, hash FROM clean_live
+),
+rb_calendar AS (
+  SELECT d AS snapshot_date, lead(d) OVER (ORDER BY d) AS next_date FROM (
+    SELECT snapshot_date AS d FROM archive_dates WHERE snapshot_date IS NOT NULL
+    UNION SELECT snapshot_date FROM snapshots WHERE snapshot_date IS NOT NULL) t
+),
+rb_present AS (SELECT DISTINCT station_id, snapshot_date FROM rb_rows),
+rb_first AS (
+  SELECT snapshot_date, station_id, fuel, price FROM (
+    SELECT *, row_number() OVER (PARTITION BY snapshot_date, station_id, fuel
+                                 ORDER BY src, file_name, part, line_no, hash) AS rn
+    FROM rb_rows WHERE price IS NOT NULL) t
+  WHERE rn = 1
+),
+rb_pairs AS (
+  SELECT p.station_id, c.snapshot_date AS d1, c.next_date AS d2,
+         row_number() OVER (PARTITION BY p.station_id ORDER BY c.snapshot_date) - 1 AS seq
+  FROM rb_present p
+  JOIN rb_calendar c ON c.snapshot_date = p.snapshot_date
+  JOIN rb_present q ON q.station_id = p.station_id AND q.snapshot_date = c.next_date
+)""", """
+SELECT n.station_id, f.fuel, CAST(n.seq AS INTEGER) AS seq,
+       coalesce(a.price, -1.0) AS x, coalesce(b.price, -1.0) AS y, n.d2 AS snapshot_date
+FROM rb_pairs n
+CROSS JOIN (VALUES (0), (1)) f(fuel)
+LEFT JOIN rb_first a ON a.station_id = n.station_id AND a.fuel = f.fuel AND a.snapshot_date = n.d1
+LEFT JOIN rb_first b ON b.station_id = n.station_id AND b.fuel = f.fuel AND b.snapshot_date = n.d2""")
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -348,6 +384,7 @@ def reference_sql() -> dict[str, str]:
         "daily_first_prices": DAILY_FIRST_PRICES_SQL,
         "daily_price_stats": DAILY_PRICE_STATS_SQL,
         "build_history": BUILD_HISTORY_SQL,
+        "rebuild_history_with_live": REBUILD_HISTORY_WITH_LIVE_SQL,
         "history_tail": HISTORY_TAIL_SQL,
         "fit_series_models": FIT_SERIES_MODELS_SQL,
         "get_models": FIT_SERIES_MODELS_SQL,

@@ -134,7 +134,7 @@ snapshots AS (
   WHERE rn = 1
 )"""
 
-LIVE_LINES = DECODED + r""",
+PRICE_LINES = r"""
 exploded AS (
   SELECT hash, "partition", received_at, snapshot_date, parts,
          unnest(range(len(parts))) AS pos
@@ -164,6 +164,9 @@ clean_live AS (
   WHERE p.is_self = 1 AND p.fuel_name IN ('Benzina', 'Gasolio') AND s.station_type = 'Stradale'
 )"""
 
+# Decoded snapshots, their price lines and the clean live rows.
+LIVE_LINES = DECODED + "," + PRICE_LINES
+
 # Forecast documents: every clean live row scored with the archive-trained models.
 DOCUMENTS = HISTORY + "," + MODELS + "," + LIVE_LINES + r""",
 docs AS (

@@ -217,3 +217,12 @@ def test_first_arrival_and_late_snapshots_across_partitions(spark):
     assert firsts == [("a", 0, 0), ("b", 1, 0), ("c", 1, 1)]
     late = sorted((r.partition, r.offset, r.newest_before) for r in late_snapshots(decoded).collect())
     assert late == [(0, 2, D(2024, 4, 2)), (1, 1, D(2024, 4, 2))]
+
+
+@pytest.mark.parametrize("ids", [[1, 2, 2], [1, None]])
+def test_registry_rejects_null_or_repeated_ids(spark, ids):
+    from fuelcast.sources.registry import validate_registry
+
+    stations = spark.createDataFrame([(i, "Stradale") for i in ids], "station_id bigint, station_type string")
+    with pytest.raises(Exception, match="station registry"):
+        validate_registry(stations).collect()
