@@ -241,11 +241,19 @@ def rebuild_history_with_live(archive_rows: DataFrame, stations: DataFrame,
 # Tail and rolling forward
 # --------------------------------------------------------------------------
 
+def last_row_columns() -> list:
+    """The greatest ``seq`` of a series and ``x``, ``y``, ``snapshot_date`` of that row.
+
+    One ``max_by`` per field keeps every aggregation buffer fixed-width, so
+    Spark runs it as a hash aggregation with map-side partial results.
+    """
+    return [F.max("seq").alias("seq"), F.max_by("x", "seq").alias("x"),
+            F.max_by("y", "seq").alias("y"), F.max_by("snapshot_date", "seq").alias("snapshot_date")]
+
+
 def history_tail(hist: DataFrame) -> DataFrame:
     """The row with the greatest ``seq`` of every series, by one grouped aggregate."""
-    last = F.max_by(F.struct("seq", "x", "y", "snapshot_date"), "seq")
-    return (hist.groupBy(*SERIES_KEYS).agg(last.alias("_t"))
-            .select(*SERIES_KEYS, "_t.seq", "_t.x", "_t.y", "_t.snapshot_date"))
+    return hist.groupBy(*SERIES_KEYS).agg(*last_row_columns())
 
 
 def roll_forward(hist: DataFrame, day_prices: DataFrame, dates: DataFrame,

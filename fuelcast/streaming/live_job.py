@@ -32,7 +32,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fuelcast.operators.clean import clean_envelopes
 from fuelcast.operators.documents import forecast_documents
-from fuelcast.operators.history import live_dates, live_day_prices, roll_forward_from_tail
+from fuelcast.operators.history import (
+    last_row_columns, live_dates, live_day_prices, roll_forward_from_tail,
+)
 from fuelcast.operators.models import (
     MOMENT_NAMES, add_moments, fit_series_models, models_from_moments, moment_sums, score_prices,
 )
@@ -71,9 +73,8 @@ class LivePaths:
 
 def series_state(hist: DataFrame) -> DataFrame:
     """Per series: moment sums of its pairs and its last row (``seq, y, snapshot_date``)."""
-    last = F.max_by(F.struct("seq", "y", "snapshot_date"), "seq")
-    return (hist.groupBy(*SERIES_KEYS).agg(*moment_sums(), last.alias("_t"))
-            .select(*SERIES_KEYS, *MOMENT_NAMES, "_t.seq", "_t.y", "_t.snapshot_date"))
+    return (hist.groupBy(*SERIES_KEYS).agg(*moment_sums(), *last_row_columns())
+            .select(*STATE_COLUMNS))
 
 
 def advance_state(state: DataFrame, rows: DataFrame) -> DataFrame:
