@@ -9,15 +9,18 @@ from fuelcast.functions.columns import decode_fuel, geo_point
 from fuelcast.schemas import DOCUMENT_COLUMNS
 
 
-def forecast_documents(scored: DataFrame) -> DataFrame:
+def forecast_documents(scored: DataFrame, ts: F.Column | None = None) -> DataFrame:
     """Typed documents: fuel label, a time stamp cut to the second, a ``[lon, lat]`` position.
 
-    ``scored`` holds clean live rows with their ``prediction``. Columns are
-    bound by name and prices stay doubles.
+    ``scored`` holds clean live rows with their ``prediction``. The stamp is
+    the envelope's ``received_at`` unless another ``ts`` (for example the
+    processing time, ``F.current_timestamp()``) is given. Columns are bound by
+    name and prices stay doubles.
     """
+    stamp = F.col("received_at") if ts is None else ts
     return scored.select(
         "hash", "line_no", "snapshot_date",
-        F.date_trunc("second", "received_at").alias("ts"),
+        F.date_trunc("second", stamp).alias("ts"),
         "station_id",
         decode_fuel("fuel").alias("fuel_name"),
         F.col("price").cast("double").alias("price"),

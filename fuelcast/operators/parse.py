@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fuelcast.functions.parsing import parse_price_line
+from fuelcast.functions.parsing import field_count, parse_price_line
+from fuelcast.schemas import PRICE_FIELDS
 
 PREAMBLE_LINES = 2
 
@@ -36,9 +37,19 @@ def snapshot_lines(snapshots: DataFrame, skip: int = PREAMBLE_LINES) -> DataFram
             .drop("_pos", "_piece", "body"))
 
 
-def parse_price_lines(lines: DataFrame) -> DataFrame:
-    """Parse non-empty lines into the five typed fields plus a ``corrupt`` flag."""
-    return (lines.filter(F.col("line") != "")
+def parse_price_lines(lines: DataFrame, on_bad: str = "null") -> DataFrame:
+    """Parse non-empty lines into the five typed fields plus a ``corrupt`` flag.
+
+    ``on_bad="null"`` keeps every line, with null for fields that do not
+    parse; ``on_bad="skip"`` also drops lines with more than five fields, as
+    a CSV reader that skips bad lines does.
+    """
+    if on_bad not in ("null", "skip"):
+        raise ValueError(f"on_bad must be 'null' or 'skip', not {on_bad!r}")
+    kept = lines.filter(F.col("line") != "")
+    if on_bad == "skip":
+        kept = kept.filter(field_count("line") <= PRICE_FIELDS)
+    return (kept
             .withColumn("_p", parse_price_line("line"))
             .select(*[c for c in lines.columns if c != "line"],
                     "_p.station_id", "_p.fuel_name", "_p.price", "_p.is_self",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fuelcast.functions.columns import is_banner, snapshot_date_from_name
 from fuelcast.functions.parsing import field_count, parse_price_line
-from fuelcast.schemas import ARCHIVE_LINE_SCHEMA, PRICE_FIELDS
+from fuelcast.schemas import ARCHIVE_LINE_SCHEMA, BANNER_PREFIX, PRICE_FIELDS
 
 PARSED_FIELDS = ("station_id", "fuel_name", "price", "is_self", "reported_at")
 ARCHIVE_COLUMNS = ("snapshot_date", "file_name", "line_no") + PARSED_FIELDS
@@ -43,17 +43,18 @@ def overlong_line() -> F.Column:
     return F.col("bad_line").isNotNull() & (field_count("bad_line") > PRICE_FIELDS)
 
 
-def banner_line() -> F.Column:
-    return (F.col("line_no") == 0) & is_banner("bad_line")
+def banner_line(prefix: str = BANNER_PREFIX) -> F.Column:
+    return (F.col("line_no") == 0) & is_banner("bad_line", prefix)
 
 
-def strip_banner(lines: DataFrame) -> DataFrame:
+def strip_banner(lines: DataFrame, prefix: str = BANNER_PREFIX) -> DataFrame:
     """Per file: does it open with the banner, and at which line do data rows start.
 
-    With a banner, the banner and one header line are skipped (data from line
-    2); without, only the header (data from line 1).
+    With a banner (line 0 starting with ``prefix``), the banner and one
+    header line are skipped (data from line 2); without, only the header
+    (data from line 1).
     """
-    flag = F.when(F.col("line_no") == 0, is_banner("bad_line"))
+    flag = F.when(F.col("line_no") == 0, is_banner("bad_line", prefix))
     return (lines.groupBy("file_name")
             .agg(F.coalesce(F.max(flag), F.lit(False)).alias("has_banner"))
             .select("file_name", "has_banner",
@@ -61,7 +62,7 @@ def strip_banner(lines: DataFrame) -> DataFrame:
                     .alias("first_data_line")))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, prefix: str = BANNER_PREFIX) -> DataFrame:
     """Add ``line_kind`` to every line: banner, header, empty, overlong or data.
 
     Line 0 is always the banner or the header. Line 1 is the header only when
@@ -69,13 +70,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     the files that have a banner; every other line is classified on its own
     and never shuffled.
     """
-    banner_files = (lines.filter(banner_line()).select("file_name").distinct()
+    banner_files = (lines.filter(banner_line(prefix)).select("file_name").distinct()
                     .withColumn("after_banner", F.lit(True)))
     second = (lines.filter(F.col("line_no") == 1)
               .join(banner_files, "file_name", "left"))
     others = lines.filter(F.col("line_no") != 1).withColumn("after_banner", F.lit(None).cast("boolean"))
     kind = (F.when(F.col("line_no") == 0,
-                   F.when(is_banner("bad_line"), F.lit(LINE_BANNER)).otherwise(F.lit(LINE_HEADER)))
+                   F.when(is_banner("bad_line", prefix), F.lit(LINE_BANNER)).otherwise(F.lit(LINE_HEADER)))
             .when(F.coalesce(F.col("after_banner"), F.lit(False)), F.lit(LINE_HEADER))
             .when(empty_line(), F.lit(LINE_EMPTY))
             .when(overlong_line(), F.lit(LINE_OVERLONG))
@@ -134,3 +135,13 @@ def snapshot_file_lines(files: DataFrame) -> DataFrame:
         *[F.when(~is_empty, F.col(f"p.{c}")).alias(c) for c in PARSED_FIELDS],
         F.when(~is_empty & F.col("p.corrupt"), F.col("line")).alias("bad_line"),
     )
+
+
+def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed price rows straight from archive files in storage (``path`` may be a glob).
+
+    Whole files are read one row each, split into lines, parsed with the
+    five-field schema and stripped of banners, headers, empty and overlong
+    lines, keeping file and line order.
+    """
+    return read_price_archive(snapshot_file_lines(read_snapshot_files(spark, path)))

@@ -226,3 +226,12 @@ def test_registry_rejects_null_or_repeated_ids(spark, ids):
     stations = spark.createDataFrame([(i, "Stradale") for i in ids], "station_id bigint, station_type string")
     with pytest.raises(Exception, match="station registry"):
         validate_registry(stations).collect()
+
+
+def test_parse_skip_drops_overlong_lines(spark):
+    from fuelcast.operators.parse import parse_price_lines
+
+    lines = spark.createDataFrame([("h", 2, "1;A;1.8;1;t"), ("h", 3, "4;A;1.6;1;t;extra"), ("h", 4, "")],
+                                  "hash string, line_no int, line string")
+    assert [r.line_no for r in parse_price_lines(lines).collect()] == [2, 3]
+    assert [r.line_no for r in parse_price_lines(lines, on_bad="skip").collect()] == [2]
