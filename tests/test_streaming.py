@@ -29,6 +29,17 @@ def _split_feed(spark, data_dir, parts=6):
     return folder
 
 
+def _land_in_arrival_order(spark, data_dir):
+    """Land the recorded feed one day per file, written one after another, as a file source sees it."""
+    folder = run_folder(spark, "feed-days")
+    messages = inputs(spark, data_dir).messages().withColumn("_day", F.to_date("timestamp"))
+    days = [r._day for r in messages.select("_day").distinct().orderBy("_day").collect()]
+    for day in days:
+        (messages.filter(F.col("_day") == day).drop("_day").coalesce(1)
+         .write.mode("append").parquet(folder))
+    return folder
+
+
 def test_stream_publishes_each_row_once_and_survives_restart(spark, sf0001):
     src = inputs(spark, sf0001)
     feed = _split_feed(spark, sf0001)
@@ -75,3 +86,22 @@ def test_first_arrival_dedup_ignores_batch_split(spark, sf0001):
     whole = run_first_arrivals(spark, feed, f"{root}/b", f"{root}/cb")
     assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
     assert split.count() == split.select("hash").distinct().count()
+
+
+def test_watermark_dedup_forgets_old_hashes(spark, sf0001):
+    from fuelcast.sources.envelopes import decode_envelope_stream
+    from fuelcast.streaming.dedup import run_dedup_within_watermark
+
+    feed = _land_in_arrival_order(spark, sf0001)
+    root = run_folder(spark, "dedup-watermark")
+    kept = run_dedup_within_watermark(spark, feed, f"{root}/t", f"{root}/c", within="1 day",
+                                      source_options={"maxFilesPerTrigger": "1"})
+    decoded = decode_envelope_stream(spark.read.parquet(feed))
+    spans = (decoded.groupBy("hash")
+             .agg(((F.max("timestamp").cast("long") - F.min("timestamp").cast("long")) / 86400.0)
+                  .alias("days")))
+    counts = kept.groupBy("hash").count()
+    joined = {r.hash: (r.days, r["count"]) for r in spans.join(counts, "hash").collect()}
+    assert set(joined) == {r.hash for r in spans.collect()}
+    assert all(n == 1 for days, n in joined.values() if days < 1)
+    assert any(n >= 2 for days, n in joined.values() if days > 3)
