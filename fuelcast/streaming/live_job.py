@@ -29,6 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.storagelevel import StorageLevel
 
 from fuelcast.operators.clean import clean_envelopes
 from fuelcast.operators.documents import forecast_documents
@@ -200,7 +201,14 @@ def run_forecast_stream(spark: SparkSession, stations: DataFrame, paths: LivePat
                         available_now: bool = False, processing_time: str | None = None,
                         reuse_models: bool = False, sink_format: str = "parquet",
                         sink_options: dict[str, str] | None = None) -> StreamingQuery:
-    """Start the live job over the message stream; the bootstrap must already be written."""
+    """Start the live job over the message stream; the bootstrap must already be written.
+
+    The registry is static for the life of the stream, so it is validated
+    once and persisted (memory, spilling to disk); a lost block is recomputed
+    from the registry table, so losing an executor costs a re-read, not the
+    job.
+    """
+    stations = stations.persist(StorageLevel.MEMORY_AND_DISK)
     stream = read_messages(spark, source_path, source_format, source_options, streaming=True)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
