@@ -126,6 +126,23 @@ def daily_price_stats(first: DataFrame) -> DataFrame:
                  F.avg("price").alias("avg_price")))
 
 
+def price_changes(first: DataFrame) -> DataFrame:
+    """Days on which a series' first price differs from its previous priced day.
+
+    ``first`` is ``daily_first_prices`` (one row per day and series), so the
+    per-series window sees at most one row per day. ``change`` is the new
+    price minus the previous one and ``days_between`` the calendar gap.
+    """
+    by_series = Window.partitionBy("station_id", "fuel").orderBy("snapshot_date")
+    return (first.select("station_id", "fuel", "snapshot_date", "price",
+                         F.lag("snapshot_date").over(by_series).alias("prev_date"),
+                         F.lag("price").over(by_series).alias("prev_price"))
+            .filter(F.col("prev_price").isNotNull() & (F.col("price") != F.col("prev_price")))
+            .select("station_id", "fuel", "snapshot_date", "prev_date", "prev_price", "price",
+                    (F.col("price") - F.col("prev_price")).alias("change"),
+                    F.datediff("snapshot_date", "prev_date").cast("int").alias("days_between")))
+
+
 def live_day_prices(clean_live: DataFrame) -> DataFrame:
     """Per live snapshot date and series, the first non-null price by (partition, line_no, hash)."""
     return (first_prices(clean_live, ["snapshot_date", "station_id", "fuel"],

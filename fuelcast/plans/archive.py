@@ -10,6 +10,7 @@ from fuelcast.operators.history import (
     daily_first_prices as _daily_first,
     daily_price_stats as _daily_stats,
     missing_snapshot_dates as _missing_dates,
+    price_changes as _price_changes,
 )
 from fuelcast.plans.inputs import inputs
 from fuelcast.session import run_folder
@@ -58,6 +59,11 @@ def daily_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return _daily_stats(_daily_first(inputs(spark, data_dir).clean_archive()))
 
 
+def price_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and fuel, the archive days whose first price changed, with the previous price and gap."""
+    return _price_changes(_daily_first(inputs(spark, data_dir).clean_archive()))
+
+
 def malformed_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine malformed archive lines into a table beside the clean rows and read it back."""
     path = run_folder(spark, "malformed_price_lines")

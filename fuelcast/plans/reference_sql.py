@@ -54,6 +54,15 @@ SELECT snapshot_date, fuel, count(*) AS n_series, min(price) AS min_price,
        max(price) AS max_price, avg(price) AS avg_price
 FROM daily_first GROUP BY snapshot_date, fuel""")
 
+PRICE_CHANGE_REPORT_SQL = with_views(CLEAN_ARCHIVE + "," + DAILY_FIRST, """
+SELECT station_id, fuel, snapshot_date, prev_date, prev_price, price, price - prev_price AS change,
+       CAST(date_diff('day', prev_date, snapshot_date) AS INTEGER) AS days_between
+FROM (SELECT station_id, fuel, snapshot_date, price,
+             lag(snapshot_date) OVER (PARTITION BY station_id, fuel ORDER BY snapshot_date) AS prev_date,
+             lag(price) OVER (PARTITION BY station_id, fuel ORDER BY snapshot_date) AS prev_price
+      FROM daily_first) t
+WHERE prev_price IS NOT NULL AND price <> prev_price""")
+
 BUILD_HISTORY_SQL = with_views(HISTORY, "SELECT * FROM history")
 
 HISTORY_TAIL_SQL = with_views(HISTORY, """
@@ -383,6 +392,7 @@ def reference_sql() -> dict[str, str]:
         "missing_snapshot_dates": MISSING_SNAPSHOT_DATES_SQL,
         "daily_first_prices": DAILY_FIRST_PRICES_SQL,
         "daily_price_stats": DAILY_PRICE_STATS_SQL,
+        "price_change_report": PRICE_CHANGE_REPORT_SQL,
         "build_history": BUILD_HISTORY_SQL,
         "rebuild_history_with_live": REBUILD_HISTORY_WITH_LIVE_SQL,
         "history_tail": HISTORY_TAIL_SQL,
