@@ -24,6 +24,7 @@ _MICROS_PER_DAY = 86_400_000_000
 
 
 def col(c: Column | str) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -15,6 +15,7 @@ def split_fields(line: Column | str) -> Column:
 
 
 def field_count(line: Column | str) -> Column:
+    """Number of ``;`` fields of a line."""
     return F.size(split_fields(line))
 
 

@@ -32,14 +32,17 @@ def kept_fuel() -> F.Column:
 
 
 def self_service() -> F.Column:
+    """Rows reported for self-service."""
     return F.col("is_self") == 1
 
 
 def filter_self_service(df: DataFrame) -> DataFrame:
+    """Keep self-service rows."""
     return df.filter(self_service())
 
 
 def filter_fuels(df: DataFrame) -> DataFrame:
+    """Keep petrol and diesel rows."""
     return df.filter(kept_fuel())
 
 

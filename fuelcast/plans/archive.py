@@ -35,27 +35,33 @@ def load_station_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_archive_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Self-service petrol and diesel archive rows at registered stations, with registry attributes."""
     return inputs(spark, data_dir).clean_archive()
 
 
 def clean_live_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live path's cleaning on archive rows: as clean_archive_prices, road stations only."""
     src = inputs(spark, data_dir)
     return _clean_live(src.archive_rows(), src.stations())
 
 
 def snapshot_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive snapshot dates with successor, gap in days and file count."""
     return inputs(spark, data_dir).calendar()
 
 
 def missing_snapshot_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between the first and last archive date that have no file, with their neighbours."""
     return _missing_dates(inputs(spark, data_dir).archive_lines())
 
 
 def daily_first_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First non-null price per day, station and fuel in file order, with the number of priced rows."""
     return _daily_first(inputs(spark, data_dir).clean_archive())
 
 
 def daily_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and fuel: reporting series and their low, high and mean first price."""
     return _daily_stats(_daily_first(inputs(spark, data_dir).clean_archive()))
 
 
@@ -72,24 +78,29 @@ def malformed_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_station_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station ids reporting in the archive but absent from the registry."""
     src = inputs(spark, data_dir)
     return quality.unknown_station_reports(src.archive_rows(), src.stations())
 
 
 def archive_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per archive file: lines, banner, empty, malformed, unknown-station and clean rows."""
     src = inputs(spark, data_dir)
     return quality.archive_file_report(src.archive_lines(), src.stations())
 
 
 def registry_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry rows without a usable position, with an odd type, or with untidy names."""
     return quality.registry_quality(inputs(spark, data_dir).stations())
 
 
 def duplicate_price_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series reported more than once in one archive file, with the winning first price."""
     return quality.duplicate_price_reports(inputs(spark, data_dir).archive_rows())
 
 
 def station_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registered station: archive days present, gaps within its span, and history pairs."""
     src = inputs(spark, data_dir)
     return quality.station_presence(src.archive_rows(), src.stations(), src.calendar(),
                                     src.history())

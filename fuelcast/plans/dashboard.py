@@ -11,6 +11,7 @@ from fuelcast.plans.forecast import forecast_documents
 def filter_dashboard(spark: SparkSession, data_dir: str, now=d.DEFAULT_NOW,
                      lookback: str = d.DEFAULT_LOOKBACK, station_id: int | None = None,
                      fuel_name: str | None = None) -> DataFrame:
+    """Documents in the recent time window, optionally for one station and one fuel."""
     docs = d.filter_dashboard(forecast_documents(spark, data_dir), now, lookback, station_id,
                               fuel_name)
     return docs.select("hash", "line_no", "ts", "station_id", "fuel_name", "price", "prediction",
@@ -19,59 +20,73 @@ def filter_dashboard(spark: SparkSession, data_dir: str, now=d.DEFAULT_NOW,
 
 def station_options(spark: SparkSession, data_dir: str, k: int = 5,
                     prefix: str | None = None) -> DataFrame:
+    """The stations with the most documents, optionally narrowed by an id prefix."""
     return d.station_options(forecast_documents(spark, data_dir), k, prefix)
 
 
 def fuel_options(spark: SparkSession, data_dir: str, station_id: int = 7, k: int = 5) -> DataFrame:
+    """The chosen station's fuels with the most documents."""
     return d.fuel_options(forecast_documents(spark, data_dir), station_id, k)
 
 
 def price_vs_forecast(spark: SparkSession, data_dir: str, fuel_name: str = "Benzina") -> DataFrame:
+    """Per day, the last price and the last forecast of one fuel."""
     return d.price_vs_forecast(forecast_documents(spark, data_dir), fuel_name)
 
 
 def record_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents per hour over the window, null for empty hours."""
     return d.record_histogram(forecast_documents(spark, data_dir))
 
 
 def stations_in_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents inside the map bounds with their tooltip fields, newest first."""
     return d.stations_in_view(forecast_documents(spark, data_dir))
 
 
 def municipality_share(spark: SparkSession, data_dir: str, k: int = 59) -> DataFrame:
+    """Up to k municipalities, ordered by the key's own distinct count, with their share."""
     return d.municipality_share(forecast_documents(spark, data_dir), k, order="cardinality")
 
 
 def municipality_share_by_count(spark: SparkSession, data_dir: str, k: int = 59) -> DataFrame:
+    """The k municipalities with the most documents, with their share."""
     return d.municipality_share(forecast_documents(spark, data_dir), k, order="count")
 
 
 def brand_cloud(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
+    """Top brands weighted by the brand's own distinct count (ties by brand)."""
     return d.brand_cloud(forecast_documents(spark, data_dir), k, distinct_of="brand")
 
 
 def brand_cloud_by_stations(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
+    """Top brands weighted by their distinct publishing stations."""
     return d.brand_cloud(forecast_documents(spark, data_dir), k, distinct_of="station_id")
 
 
 def brand_cloud_approx(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
+    """Top brands weighted by an approximate distinct count of stations."""
     return (d.brand_cloud(forecast_documents(spark, data_dir), k, distinct_of="station_id",
                           approximate=True)
             .select("brand", "weight"))
 
 
 def map_tiles(spark: SparkSession, data_dir: str, zoom: int = 11) -> DataFrame:
+    """The Web Mercator tile of every document."""
     return d.map_tiles(forecast_documents(spark, data_dir), zoom)
 
 
 def tile_point_counts(spark: SparkSession, data_dir: str, zoom: int = 11) -> DataFrame:
+    """Per map tile: documents, stations and mean price."""
     return d.tile_point_counts(forecast_documents(spark, data_dir), zoom)
 
 
 def price_scale(spark: SparkSession, data_dir: str, sigma: float = 3.0) -> DataFrame:
+    """Prices of the dashboard's window scaled to a range clamped to three standard deviations."""
     docs = d.filter_dashboard(forecast_documents(spark, data_dir))
     return d.price_scale(docs, sigma)
 
 
 def latest_per_station(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:
+    """The newest document of every station."""
     return d.latest_per_station(forecast_documents(spark, data_dir), n)

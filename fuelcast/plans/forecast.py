@@ -27,6 +27,7 @@ def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean live rows with the prediction of the archive-trained models."""
     src = inputs(spark, data_dir)
     return score_prices(src.clean_live(), src.models())
 
@@ -43,15 +44,18 @@ def forecast_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each forecast beside the price its series had on the next live date."""
     src = inputs(spark, data_dir)
     live = src.clean_live()
     return evaluation.forecast_vs_actual(_documents(score_prices(live, src.models())), live)
 
 
 def forecast_error_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fuel: forecast error against next-day prices, beside the naive forecast."""
     return evaluation.forecast_error_by_fuel(forecast_vs_actual(spark, data_dir))
 
 
 def walk_forward_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live rows scored with models trained on all history dated before their snapshot."""
     src = inputs(spark, data_dir)
     return evaluation.walk_forward_forecasts(src.history(), src.clean_live())

@@ -22,6 +22,7 @@ def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last history row of every series."""
     return ops.history_tail(inputs(spark, data_dir).history())
 
 
@@ -53,24 +54,29 @@ def rebuild_history_with_live(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series after live rolling: rows, gaps in the counter, and broken roll links."""
     src = inputs(spark, data_dir)
     boot = src.history()
     return ops.history_invariants(boot, ops.roll_history_through_live(boot, src.clean_live()))
 
 
 def history_sentinel_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fuel: history rows and the share with a -1 stand-in price."""
     return ops.history_sentinel_share(inputs(spark, data_dir).history())
 
 
 def fit_series_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One next-day regression per series over the bootstrap history."""
     return _fit(inputs(spark, data_dir).history())
 
 
 def fit_series_models_ignore_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One regression per series over pairs where both prices are real."""
     return _fit(inputs(spark, data_dir).history(), ignore_missing=True)
 
 
 def model_slope_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fuel: models, flat models, and models trained on stand-in prices."""
     hist = inputs(spark, data_dir).history()
     return _slopes(_fit(hist), hist)
 

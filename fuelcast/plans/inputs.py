@@ -65,4 +65,5 @@ class Inputs:
 
 
 def inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    """The derived inputs of one data folder."""
     return Inputs(spark, data_dir)

@@ -189,4 +189,5 @@ live_day AS (
 
 
 def with_views(views: str, select: str) -> str:
+    """A query with the given common table expressions in front."""
     return "WITH " + views.strip() + "\n" + select.strip() + "\n"

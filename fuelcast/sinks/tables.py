@@ -88,6 +88,7 @@ def save_models(models: DataFrame, path: str) -> None:
 
 
 def load_models(spark: SparkSession, path: str) -> DataFrame:
+    """The saved model table."""
     return spark.read.parquet(path).select(*MODEL_COLUMNS)
 
 
@@ -110,6 +111,7 @@ def write_forecasts(docs: DataFrame, sink: str, batch_id: int, fmt: str = "parqu
 
 def read_forecasts(spark: SparkSession, sink: str, batch_id: int | None = None,
                    fmt: str = "parquet") -> DataFrame:
+    """Published documents, optionally of one batch."""
     df = spark.read.format(fmt).load(sink)
     if batch_id is not None:
         df = df.filter(F.col("batch_id") == batch_id)
@@ -124,6 +126,7 @@ def write_quarantine(rows: DataFrame, path: str, batch_id: int = BOOTSTRAP_BATCH
 
 
 def read_quarantine(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
+    """Quarantined rows, optionally of one batch."""
     df = spark.read.parquet(path)
     if batch_id is not None:
         df = df.filter(F.col("batch_id") == batch_id)

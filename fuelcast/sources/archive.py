@@ -44,6 +44,7 @@ def overlong_line() -> F.Column:
 
 
 def banner_line(prefix: str = BANNER_PREFIX) -> F.Column:
+    """Line 0 of a file when it starts with the banner prefix."""
     return (F.col("line_no") == 0) & is_banner("bad_line", prefix)
 
 

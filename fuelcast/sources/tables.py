@@ -13,18 +13,22 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def archive_path(data_dir: str) -> str:
+    """Path of the archive lines table."""
     return table_path(data_dir, ARCHIVE_TABLE)
 
 
 def stations_path(data_dir: str) -> str:
+    """Path of the station registry table."""
     return table_path(data_dir, STATIONS_TABLE)
 
 
 def envelopes_path(data_dir: str) -> str:
+    """Path of the recorded feed messages table."""
     return table_path(data_dir, ENVELOPES_TABLE)
 
 

@@ -91,6 +91,7 @@ def advance_state(state: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def write_state(state: DataFrame, path: str, batch_id: int) -> None:
+    """Store the series state written by batch ``batch_id``."""
     write_batch_partition(state.select(*STATE_COLUMNS), path, batch_id)
 
 
