@@ -296,8 +296,8 @@ def roll_forward_from_tail(tail: DataFrame, day_prices: DataFrame, dates: DataFr
     ``snapshot_date, station_id, fuel, price`` (non-null, one per series and
     date); ``dates``: the dates to apply, one row each.
     """
-    steps = dates.select("snapshot_date").distinct().withColumn(
-        "idx", F.row_number().over(Window.orderBy("snapshot_date")))
+    steps = (dates.select("snapshot_date").filter(F.col("snapshot_date").isNotNull()).distinct()
+             .withColumn("idx", F.row_number().over(Window.orderBy("snapshot_date"))))
     last_step = steps.select(F.max("idx")).scalar()
     priced = day_prices.join(F.broadcast(steps), "snapshot_date")
     per_series = (priced.groupBy(*SERIES_KEYS)

@@ -132,7 +132,7 @@ def test_roll_forward_hand_sized(spark):
     prices = spark.createDataFrame(
         [(d(2024, 1, 5), 1, 0, 1.86), (d(2024, 1, 5), 2, 0, 1.88), (d(2024, 1, 6), 2, 0, 1.90)],
         "snapshot_date date, station_id bigint, fuel int, price double")
-    dates = spark.createDataFrame([(d(2024, 1, 5),), (d(2024, 1, 6),)], "snapshot_date date")
+    dates = spark.createDataFrame([(d(2024, 1, 5),), (d(2024, 1, 6),), (None,)], "snapshot_date date")
     got = sorted(tuple(r) for r in ops.roll_forward(hist, prices, dates).collect())
     assert got == sorted([
         (1, 0, 2, 1.84, 1.86, d(2024, 1, 5)), (1, 0, 3, 1.86, 0.0, d(2024, 1, 6)),
