@@ -160,6 +160,9 @@ LEFT JOIN (SELECT date_trunc('hour', ts) AS bucket_start, count(*) AS n_docs FRO
            GROUP BY 1) c
   ON c.bucket_start = b.bucket_start""")
 
+RECORD_HISTOGRAM_STREAM_SQL = with_views(DOCUMENTS, """
+SELECT date_trunc('hour', ts) AS bucket_start, count(*) AS n_docs FROM docs GROUP BY 1""")
+
 STATIONS_IN_VIEW_SQL = with_views(DOCUMENTS, """
 SELECT hash, line_no, station_id, fuel_name, brand, station_name, price, prediction, ts
 FROM docs
@@ -417,6 +420,7 @@ def reference_sql() -> dict[str, str]:
         "fuel_options": FUEL_OPTIONS_SQL,
         "price_vs_forecast": PRICE_VS_FORECAST_SQL,
         "record_histogram": RECORD_HISTOGRAM_SQL,
+        "record_histogram_stream": RECORD_HISTOGRAM_STREAM_SQL,
         "stations_in_view": STATIONS_IN_VIEW_SQL,
         "municipality_share": MUNICIPALITY_SHARE_SQL,
         "municipality_share_by_count": MUNICIPALITY_SHARE_BY_COUNT_SQL,

@@ -105,3 +105,24 @@ def test_watermark_dedup_forgets_old_hashes(spark, sf0001):
     assert set(joined) == {r.hash for r in spans.collect()}
     assert all(n == 1 for days, n in joined.values() if days < 1)
     assert any(n >= 2 for days, n in joined.values() if days > 3)
+
+
+def test_bucket_counts_follow_the_live_sink(spark, sf0001):
+    """Hourly counts maintained over the live job's sink, one file per trigger, equal a batch count."""
+    from fuelcast.operators.dashboard import record_histogram
+    from fuelcast.streaming.dashboard import run_bucket_counts
+
+    src = inputs(spark, sf0001)
+    feed = _land_in_arrival_order(spark, sf0001)
+    paths = LivePaths.under(run_folder(spark, "live-histogram"))
+    write_bootstrap(spark, paths, src.history())
+    q = run_forecast_stream(spark, src.stations(), paths, feed, available_now=True,
+                            source_options={"maxFilesPerTrigger": "1"})
+    q.awaitTermination()
+    root = run_folder(spark, "histogram")
+    streamed = run_bucket_counts(spark, paths.forecasts, f"{root}/counts", f"{root}/checkpoint",
+                                 max_files_per_trigger=1)
+    docs = read_forecasts(spark, paths.forecasts)
+    batch = record_histogram(docs).filter(F.col("n_docs").isNotNull())
+    assert streamed.count() > 1
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
