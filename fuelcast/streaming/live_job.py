@@ -11,7 +11,8 @@ the length of the history:
    moment sums of all its history pairs and its last (seq, y, date). Every
    series' model follows from the sums in closed form, so nothing refits on
    the whole history;
-3. clean, score and publish the batch's documents;
+3. clean, score and publish the batch's documents, and store the lines that
+   did not become clean rows (with the reason) beside them;
 4. roll every series forward through the batch's snapshot dates in date
    order from the state's tails, append the new history rows, and write the
    next state (previous sums plus the new rows' sums).
@@ -36,6 +37,7 @@ from fuelcast.operators.documents import forecast_documents
 from fuelcast.operators.history import (
     last_row_columns, live_dates, live_day_prices, roll_forward_from_tail,
 )
+from fuelcast.operators.quality import live_line_rejects
 from fuelcast.operators.models import (
     MOMENT_NAMES, add_moments, fit_series_models, models_from_moments, moment_sums, score_prices,
 )
@@ -60,6 +62,7 @@ class LivePaths:
     models: str
     checkpoint: str
     quarantine: str | None = None
+    rejects: str | None = None
 
     @staticmethod
     def under(root: str) -> "LivePaths":
@@ -67,7 +70,7 @@ class LivePaths:
         return LivePaths(history=f"{root}/history", state=f"{root}/series_state",
                          forecasts=f"{root}/forecasts", snapshots=f"{root}/snapshots",
                          models=f"{root}/models", checkpoint=f"{root}/checkpoint",
-                         quarantine=f"{root}/quarantine")
+                         quarantine=f"{root}/quarantine", rejects=f"{root}/line_rejects")
 
 
 # -- series state -----------------------------------------------------------------
@@ -181,6 +184,8 @@ def process_snapshot_batch(spark: SparkSession, messages: DataFrame, batch_id: i
     snaps = new_snapshots(spark, decoded_all.filter(F.col("reason").isNull()), batch_id, paths)
     if snaps.isEmpty():
         return False
+    if paths.rejects:
+        write_batch_partition(live_line_rejects(snaps, stations), paths.rejects, batch_id)
     state = read_state(spark, paths.state, batch_id)
     models = batch_models(spark, state, paths.models, reuse=reuse_models)
     clean = clean_envelopes(snaps, stations)

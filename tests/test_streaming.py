@@ -72,6 +72,11 @@ def test_stream_publishes_each_row_once_and_survives_restart(spark, sf0001):
     assert read_forecasts(spark, paths.forecasts).count() == before_docs
     assert read_history(spark, paths.history).count() == before_hist
 
+    rejects = spark.read.parquet(paths.rejects).select("hash", "line_no")
+    published = read_forecasts(spark, paths.forecasts).select("hash", "line_no")
+    assert rejects.count() == rejects.distinct().count() > 0
+    assert rejects.join(published, ["hash", "line_no"]).count() == 0
+
     boot = read_history(spark, paths.history, batch=-1)
     rolled = read_history(spark, paths.history).exceptAll(boot)
     bad = history_invariants(boot, rolled).filter(
