@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelcast.schemas import STATION_SCHEMA
@@ -13,22 +13,20 @@ REGISTRY_COLUMNS = tuple(f.name for f in STATION_SCHEMA.fields)
 def validate_registry(stations: DataFrame) -> DataFrame:
     """Fail the job if a station id is null or repeated.
 
-    The check is part of the plan rather than a separate action: the station
-    id is recomputed through ``raise_error``, so every query that uses the
-    registry enforces it. The window hash-partitions the registry by
-    ``station_id``, the partitioning a sort-merge join on that key needs
-    anyway.
+    The check is part of the plan rather than a separate action: one scalar
+    subquery counts the rows that are not a distinct non-null id (``count(*)
+    - count(distinct station_id)``, which is positive exactly when an id is
+    null or repeated), and the station id column is recomputed through
+    ``raise_error`` on it, so every query that uses the registry enforces the
+    check. Spark evaluates an identical subquery once per query, and the
+    registry itself stays a plain scan the planner can broadcast.
     """
-    copies = F.count(F.lit(1)).over(Window.partitionBy("station_id"))
-    checked_id = (
-        F.when(F.col("station_id").isNull(),
-               F.raise_error(F.lit("station registry: null station_id")))
-        .when(copies > 1,
-              F.raise_error(F.concat(F.lit("station registry: repeated station_id "),
-                                     F.col("station_id").cast("string"))))
-        .otherwise(F.col("station_id"))
-        .cast("bigint")
-    )
+    invalid = stations.select(
+        (F.count(F.lit(1)) - F.count_distinct("station_id")).alias("_invalid")).scalar()
+    checked_id = (F.when(invalid > 0,
+                         F.raise_error(F.lit("station registry: null or repeated station_id")))
+                  .otherwise(F.col("station_id"))
+                  .cast("bigint"))
     return stations.select(checked_id.alias("station_id"),
                            *[c for c in stations.columns if c != "station_id"])
 
