@@ -179,6 +179,17 @@ def station_days(rows: DataFrame, file_keys: list[str],
 # Pairs
 # --------------------------------------------------------------------------
 
+def series_grid(stations: DataFrame, fuels=(0, 1)) -> DataFrame:
+    """Every station paired with every fuel code: one row per possible series."""
+    return stations.select("station_id", F.explode(F.array(*[F.lit(f) for f in fuels])).alias("fuel"))
+
+
+def number_pairs(pairs: DataFrame) -> DataFrame:
+    """Number a station's pairs from 0 in date order (``seq``); the fuels of one pair share it."""
+    by_station = Window.partitionBy("station_id").orderBy("snapshot_date")
+    return pairs.withColumn("seq", (F.row_number().over(by_station) - 1).cast("int"))
+
+
 def pair_adjacent_snapshots(days: DataFrame, calendar: DataFrame,
                             missing: float = MISSING_PRICE_ARCHIVE) -> DataFrame:
     """Pair a station on each date with itself on the next calendar date.
@@ -198,8 +209,7 @@ def pair_adjacent_snapshots(days: DataFrame, calendar: DataFrame,
                       F.lead("p0").over(by_station).alias("_q0"),
                       F.lead("p1").over(by_station).alias("_q1"))
               .filter(F.col("_d2") == F.col("next_date")))
-    numbered = paired.withColumn(
-        "seq", (F.row_number().over(by_station) - 1).cast("int"))
+    numbered = number_pairs(paired)
     sides = F.array(*[
         F.struct(F.lit(fuel).alias("fuel"),
                  fill_missing_price(f"p{fuel}", missing).alias("x"),

@@ -235,3 +235,10 @@ def test_parse_skip_drops_overlong_lines(spark):
                                   "hash string, line_no int, line string")
     assert [r.line_no for r in parse_price_lines(lines).collect()] == [2, 3]
     assert [r.line_no for r in parse_price_lines(lines, on_bad="skip").collect()] == [2]
+
+
+def test_series_grid(spark):
+    from fuelcast.operators.history import series_grid
+
+    stations = spark.createDataFrame([(1,), (2,)], "station_id bigint")
+    assert sorted(tuple(r) for r in series_grid(stations).collect()) == [(1, 0), (1, 1), (2, 0), (2, 1)]
