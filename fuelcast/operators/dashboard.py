@@ -169,20 +169,18 @@ def tile_point_counts(docs: DataFrame, zoom: int = 11) -> DataFrame:
 def price_scale(docs: DataFrame, sigma: float = 3.0) -> DataFrame:
     """Scale prices to [0, 1] on a range clamped to ``sigma`` standard deviations.
 
-    The range comes from one global aggregate (a single row, broadcast back
-    to every document).
+    The range comes from global aggregates evaluated as scalar subqueries
+    (Spark merges subqueries over the same plan into one aggregation).
     """
-    stats = docs.agg(F.min("price").alias("_mn"), F.max("price").alias("_mx"),
-                     F.avg("price").alias("_mean"), F.stddev_pop("price").alias("_sd"))
-    rng = stats.select(
-        F.greatest("_mn", F.col("_mean") - sigma * F.col("_sd")).alias("lo"),
-        F.least("_mx", F.col("_mean") + sigma * F.col("_sd")).alias("hi"))
+    mean, sd = F.avg("price"), F.stddev_pop("price")
+    lo = docs.select(F.greatest(F.min("price"), mean - sigma * sd)).scalar()
+    hi = docs.select(F.least(F.max("price"), mean + sigma * sd)).scalar()
     raw = (F.col("price") - F.col("lo")) / (F.col("hi") - F.col("lo"))
     scaled = (F.when(F.col("price").isNull(), F.lit(None).cast("double"))
               .when(F.col("hi") == F.col("lo"), F.lit(0.0))
               .otherwise(F.least(F.greatest(raw, F.lit(0.0)), F.lit(1.0))))
-    return (docs.crossJoin(F.broadcast(rng))
-            .select("hash", "line_no", "price", "lo", "hi", scaled.alias("scaled")))
+    return (docs.select("hash", "line_no", "price", lo.alias("lo"), hi.alias("hi"))
+            .withColumn("scaled", scaled))
 
 
 def latest_per_station(docs: DataFrame, n: int = 1) -> DataFrame:

@@ -160,16 +160,16 @@ def late_snapshots(decoded: DataFrame) -> DataFrame:
     The newest date seen before a message equals the greatest date whose
     first arrival precedes it, so the messages are never sorted globally:
     the first arrival of every snapshot date (one row per date, bounded by
-    days) is gathered into a single-row array, broadcast to every task, and
-    each message looks up the dates that arrived before it.
+    days) is gathered into one array by a scalar subquery, and each message
+    looks up the dates that arrived before it.
     """
     key = F.struct("timestamp", "partition", "offset")
     firsts = (decoded.filter(F.col("snapshot_date").isNotNull())
               .groupBy("snapshot_date").agg(F.min(key).alias("k")))
-    arrivals = firsts.agg(F.collect_list(F.struct("k", "snapshot_date")).alias("_arrivals"))
+    arrivals = firsts.select(F.collect_list(F.struct("k", "snapshot_date"))).scalar()
     earlier = F.filter("_arrivals", lambda e: e["k"] < key)
     newest_before = F.array_max(F.transform(earlier, lambda e: e["snapshot_date"]))
-    return (decoded.crossJoin(F.broadcast(arrivals))
+    return (decoded.withColumn("_arrivals", arrivals)
             .withColumn("newest_before", newest_before)
             .filter(F.col("snapshot_date") < F.col("newest_before"))
             .select("partition", "offset", "hash", "timestamp", "snapshot_date", "newest_before"))

@@ -52,18 +52,9 @@ def plan_text(df, mode: str = "formatted") -> str:
 def test_no_python_and_no_pairwise_joins(spark, sf0001, name):
     text = plan_text(PURE_JOBS[name](spark, sf0001))
     for node in ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
-        if node == "BroadcastNestedLoopJoin" and name in ("late_snapshots", "price_scale"):
-            continue
         assert node not in text, f"{name} plans {node}"
 
 
-@pytest.mark.parametrize("name", ["late_snapshots", "price_scale"])
-def test_single_row_attachments_only(spark, sf0001, name):
-    """The only nested-loop joins attach a one-row aggregate (no grouping keys)."""
-    text = plan_text(PURE_JOBS[name](spark, sf0001), "simple")
-    assert text.count("BroadcastNestedLoopJoin") <= 1
-
-
 def test_calendar_reads_only_file_names(spark, sf0001):
     text = plan_text(archive.snapshot_calendar(spark, sf0001))
     assert "ReadSchema: struct<file_name:string>" in text
