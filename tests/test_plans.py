@@ -70,3 +70,23 @@ def test_history_station_filter_reaches_the_scan(spark, sf0001):
 def test_registry_quality_uses_the_one_vectorised_udf(spark, sf0001):
     text = plan_text(archive.registry_quality(spark, sf0001))
     assert "ArrowEvalPython" in text and "BatchEvalPython" not in text
+
+
+def _job_count(spark, job, data_dir, tag):
+    sc = spark.sparkContext
+    sc.setJobGroup(tag, tag)
+    try:
+        job(spark, data_dir).write.format("noop").mode("overwrite").save()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    return len(sc.statusTracker().getJobIdsForGroup(tag))
+
+
+@pytest.mark.parametrize("name", ["next_day_forecast", "process_snapshot_batch"])
+def test_job_count_does_not_grow_with_stations(spark, sf0001, sf001, name):
+    from fuelcast.plans.streams import process_snapshot_batch
+    job = {"next_day_forecast": forecast.next_day_forecast,
+           "process_snapshot_batch": process_snapshot_batch}[name]
+    small = _job_count(spark, job, sf0001, f"{name}-small")
+    large = _job_count(spark, job, sf001, f"{name}-large")
+    assert small == large > 0
