@@ -102,3 +102,45 @@ def test_results_do_not_depend_on_partitioning(spark, days):
     for a, b in zip(models_a, models_b):
         assert a[:3] == b[:3]
         assert abs(a[3] - b[3]) < 1e-9 and abs(a[4] - b[4]) < 1e-9
+
+
+tails = st.dictionaries(st.tuples(st.integers(1, 4), st.integers(0, 1)),
+                        st.tuples(st.integers(0, 5), st.sampled_from([-1.0, 1.7, 1.8])), max_size=6)
+day_prices = st.dictionaries(st.tuples(st.integers(0, 4), st.integers(1, 5), st.integers(0, 1)),
+                             st.sampled_from([1.75, 1.85, 1.95]), max_size=12)
+live_days = st.sets(st.integers(0, 4), min_size=1, max_size=5)
+
+
+def brute_roll(tail, prices, days):
+    state = dict(tail)
+    out = []
+    for d in sorted(days):
+        date = DAY0 + dt.timedelta(d)
+        today = {(s, f): p for (dd, s, f), p in prices.items() if dd == d}
+        nxt = {}
+        for key, (seq, y) in state.items():
+            new_y = today.get(key, 0.0)
+            out.append((key[0], key[1], seq + 1, y, new_y, date))
+            nxt[key] = (seq + 1, new_y)
+        for key, p in today.items():
+            if key not in state:
+                out.append((key[0], key[1], 0, 0.0, p, date))
+                nxt[key] = (0, p)
+        state = nxt
+    return sorted(out)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(tail=tails, prices=day_prices, days=live_days)
+def test_roll_forward_matches_step_by_step(spark, tail, prices, days):
+    from fuelcast.operators.history import roll_forward_from_tail
+
+    prices = {k: v for k, v in prices.items() if k[0] in days}
+    tail_df = spark.createDataFrame([(s, f, seq, y) for (s, f), (seq, y) in tail.items()],
+                                    "station_id bigint, fuel int, seq int, y double")
+    price_df = spark.createDataFrame(
+        [(DAY0 + dt.timedelta(d), s, f, p) for (d, s, f), p in prices.items()],
+        "snapshot_date date, station_id bigint, fuel int, price double")
+    date_df = spark.createDataFrame([(DAY0 + dt.timedelta(d),) for d in days], "snapshot_date date")
+    got = sorted(tuple(r) for r in roll_forward_from_tail(tail_df, price_df, date_df).collect())
+    assert got == brute_roll(tail, prices, days)
