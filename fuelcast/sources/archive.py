@@ -8,7 +8,7 @@ same line shape, on which banner and header removal work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fuelcast.functions.columns import is_banner, snapshot_date_from_name
@@ -128,8 +128,44 @@ def snapshot_file_lines(files: DataFrame) -> DataFrame:
         "file_name",
         F.posexplode(F.split(F.regexp_replace("body", r"\r?\n\z", ""), r"\r?\n")).alias("line_no", "line"),
     )
-    parsed = pieces.select("file_name", F.col("line_no").cast("int").alias("line_no"), "line",
-                           parse_price_line("line").alias("p"))
+    return parse_snapshot_lines(
+        pieces.select("file_name", F.col("line_no").cast("int").alias("line_no"), "line"))
+
+
+def read_snapshot_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of snapshot files in storage with their 0-based line numbers, any file size.
+
+    Files are read line by line, so a large file is split into blocks read by
+    separate tasks. A line's number is the number of lines in the earlier
+    blocks of its file (a running sum over the blocks of each file, one row
+    per block) plus its position within its block. Rows of one block are
+    consecutive within a task, so that position is the distance of the row's
+    ``monotonically_increasing_id`` from the first one of the block. Lines
+    end at ``\n``; a trailing ``\r`` is dropped. The offsets table has one
+    row per file block (input size divided by the split size), so it is
+    broadcast and the lines themselves are never shuffled.
+    """
+    raw = (spark.read.option("lineSep", "\n").text(path)
+           .select(F.col("_metadata.file_name").alias("file_name"),
+                   F.col("_metadata.file_path").alias("file_path"),
+                   F.col("_metadata.file_block_start").alias("_block"),
+                   F.monotonically_increasing_id().alias("_id"),
+                   F.regexp_replace("value", r"\r\z", "").alias("line")))
+    blocks = (raw.groupBy("file_path", "_block")
+              .agg(F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_lines")))
+    by_file = (Window.partitionBy("file_path").orderBy("_block")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_lines").over(by_file), F.lit(0)))
+    return (raw.join(F.broadcast(offsets.select("file_path", "_block", "_first_id", "_offset")),
+                     ["file_path", "_block"])
+            .select("file_name", "file_path",
+                    (F.col("_offset") + F.col("_id") - F.col("_first_id")).cast("int").alias("line_no"),
+                    "line"))
+
+
+def parse_snapshot_lines(lines: DataFrame) -> DataFrame:
+    """Parse numbered snapshot lines into the archive's line shape (raw text kept when it does not fit)."""
+    parsed = lines.select("file_name", "line_no", "line", parse_price_line("line").alias("p"))
     is_empty = F.col("line") == ""
     return parsed.select(
         "file_name", "line_no",
@@ -141,8 +177,8 @@ def snapshot_file_lines(files: DataFrame) -> DataFrame:
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
     """Typed price rows straight from archive files in storage (``path`` may be a glob).
 
-    Whole files are read one row each, split into lines, parsed with the
-    five-field schema and stripped of banners, headers, empty and overlong
-    lines, keeping file and line order.
+    Files are read line by line (large files in parallel blocks), parsed with
+    the five-field schema and stripped of banners, headers, empty and
+    overlong lines, keeping file and line order.
     """
-    return read_price_archive(snapshot_file_lines(read_snapshot_files(spark, path)))
+    return read_price_archive(parse_snapshot_lines(read_snapshot_lines(spark, path)))

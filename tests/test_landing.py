@@ -72,3 +72,34 @@ def test_envelopes_round_trip(spark):
     assert {r.snapshot_date for r in decoded} == {dt.date(2024, 1, 1), dt.date(2024, 4, 1)}
     keys = envelope_records(snaps, key).select("key", "topic").collect()
     assert all(k.topic == "prices" and len(k.key) == 64 for k in keys)
+
+
+def test_line_reader_numbers_lines_across_blocks(spark):
+    """Files split into many small blocks still number their lines from 0 in order."""
+    from fuelcast.sources.archive import read_snapshot_lines
+
+    # made-up snapshot bodies, long enough to span many 256-byte blocks
+    bodies = {
+        f"prezzi_2024-02-0{i}_shard000.csv":
+            f"Estrazione del 2024-02-0{i}\nidImpianto;descCarburante;prezzo;isSelf;dtComu\n"
+            + "".join(f"{1000 + n};Benzina;1.{n % 1000:03d};1;0{i}/02/2024 07:05:09\r\n" for n in range(300))
+        for i in (1, 2)
+    }
+    folder = run_folder(spark, "blocks")
+    (spark.createDataFrame(list(bodies.items()), "file_name string, value string").repartition(1, "file_name")
+     .select("value", "file_name").write.partitionBy("file_name").text(folder))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        got = read_snapshot_lines(spark, f"{folder}/*/*.txt")
+        assert got.select("file_path").distinct().count() == 2
+        assert spark.read.text(f"{folder}/*/*.txt").rdd.getNumPartitions() > 10
+        rows = sorted((r.file_path.split("file_name=")[1].split("/")[0], r.line_no, r.line)
+                      for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    # the text writer ends each file with one more line break after the body
+    want = sorted((name, n, text[:-1] if text.endswith("\r") else text)
+                  for name, body in bodies.items()
+                  for n, text in enumerate(body.split("\n")))
+    assert rows == want
