@@ -144,3 +144,51 @@ def test_roll_forward_matches_step_by_step(spark, tail, prices, days):
     date_df = spark.createDataFrame([(DAY0 + dt.timedelta(d),) for d in days], "snapshot_date date")
     got = sorted(tuple(r) for r in roll_forward_from_tail(tail_df, price_df, date_df).collect())
     assert got == brute_roll(tail, prices, days)
+
+
+field = st.one_of(
+    st.integers(-5, 20000).map(str), st.sampled_from(["1.859", "1,859", "n.d.", "IT10032", "", "Benzina",
+                                                      " Gasolio", "01/04/2024 07:05:09", "1e3", "0"]))
+price_line = st.lists(field, min_size=1, max_size=7).map(";".join)
+
+
+def _int(text):
+    try:
+        return int(text.strip()) if text.strip() and text.strip().lstrip("+-").isdigit() else None
+    except ValueError:
+        return None
+
+
+def _float(text):
+    t = text.strip()
+    if not t or t.lower() in ("nan", "inf", "infinity", "-inf", "+inf", "-infinity", "+infinity"):
+        return None
+    try:
+        return float(t)
+    except ValueError:
+        return None
+
+
+def python_parse(line):
+    parts = line.split(";")
+    def get(i):
+        return parts[i] if i < len(parts) else None
+    sid = _int(get(0)) if get(0) is not None else None
+    price = _float(get(2)) if get(2) is not None else None
+    is_self = _int(get(3)) if get(3) is not None else None
+    if is_self is not None and not -2**31 <= is_self < 2**31:
+        is_self = None
+    corrupt = (len(parts) != 5 or (get(0) is not None and sid is None)
+               or (get(2) is not None and price is None) or (get(3) is not None and is_self is None))
+    return (sid, get(1), price, is_self, get(4), corrupt)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(price_line, min_size=1, max_size=40))
+def test_price_line_parser_matches_rule(spark, lines):
+    from fuelcast.functions.parsing import parse_price_line
+
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string")
+    got = [tuple(r)[1:] for r in df.select("i", parse_price_line("line").alias("p"))
+           .select("i", "p.*").orderBy("i").collect()]
+    assert got == [python_parse(s) for s in lines]
