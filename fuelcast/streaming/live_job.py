@@ -170,12 +170,14 @@ def process_snapshot_batch(spark: SparkSession, messages: DataFrame, batch_id: i
                            stations: DataFrame, paths: LivePaths, reuse_models: bool = False,
                            sink_format: str = "parquet",
                            sink_options: dict[str, str] | None = None) -> bool:
-    """Run one micro-batch of raw feed messages; returns False for an empty batch.
+    """Run one micro-batch of raw feed messages; returns False, having written nothing, for an empty batch.
 
     Requires the bootstrap (see ``write_bootstrap``). Snapshots dated on or
     before the newest date already in the history are scored and published
     but not appended, since their place in the series has passed.
     """
+    if messages.isEmpty():
+        return False
     decoded_all = decode_messages(messages)
     if paths.quarantine:
         write_quarantine(decoded_all.filter(F.col("reason").isNotNull())

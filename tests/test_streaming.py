@@ -131,3 +131,16 @@ def test_bucket_counts_follow_the_live_sink(spark, sf0001):
     batch = record_histogram(docs).filter(F.col("n_docs").isNotNull())
     assert streamed.count() > 1
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_empty_batch_writes_nothing(spark, sf0001):
+    from fuelcast.sinks.tables import table_exists
+
+    src = inputs(spark, sf0001)
+    paths = LivePaths.under(run_folder(spark, "live-empty"))
+    write_bootstrap(spark, paths, src.history())
+    empty = src.messages().limit(0)
+    assert process_snapshot_batch(spark, empty, 0, src.stations(), paths) is False
+    for table in (paths.forecasts, paths.snapshots, paths.quarantine, paths.rejects, paths.models):
+        assert not table_exists(spark, table)
+    assert read_history(spark, paths.history).count() == read_history(spark, paths.history, batch=-1).count()
