@@ -29,7 +29,7 @@ from fuelcast.sources.tables import read_table
 VOCABULARY_FILE = "word_bpe_49k.json"
 NO_MERGE = 1 << 30
 SCANNED_PIECES = 100
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 
 
 def byte_letters() -> list[str]:
@@ -44,7 +44,7 @@ def byte_letters() -> list[str]:
 
 
 class WordBpe(dict):
-    """A vocabulary, and a bounded cache from words to their packed token ids."""
+    """A vocabulary, and a bounded cache from words, with their punctuation, to packed token ids."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
@@ -55,6 +55,8 @@ class WordBpe(dict):
         self.letters = byte_letters()
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words_of = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")).findall
+        self.separators = regex.compile("[\x1c-\x1f]").search
+        self.runs_of = regex.compile(r"\P{White_Space}+").findall
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         size = max([*self.vocab.values(), *self.special.values()]) + 1
@@ -63,17 +65,21 @@ class WordBpe(dict):
             self.pieces[token] = piece
 
     def __missing__(self, word: str) -> bytes:
-        pieces = [self.letters[b] for b in word.encode()]
-        pieces[-1] += self.word_end
-        merge = self.merge_short if len(pieces) <= SCANNED_PIECES else self.merge_long
-        ids = [self.vocab[p] for p in merge(pieces)]
-        packed = struct.pack(f"<{len(ids)}I", *ids)
+        parts = self.words_of(word)
+        packed = self.encode_word(word) if parts == [word] else b"".join(map(self.__getitem__, parts))
         if len(word) <= SCANNED_PIECES:
             if len(self) >= CACHED_WORDS:
                 self.clear()
             self[word] = packed
         return packed
 
+    def encode_word(self, word: str) -> bytes:
+        pieces = [self.letters[b] for b in word.encode()]
+        pieces[-1] += self.word_end
+        merge = self.merge_short if len(pieces) <= SCANNED_PIECES else self.merge_long
+        ids = [self.vocab[p] for p in merge(pieces)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def rank(self, left: str, right: str) -> int:
         return self.ranks.get((left, right), NO_MERGE)
 
@@ -123,7 +129,9 @@ class WordBpe(dict):
     def encode_plain(self, text: str) -> bytes:
         # Lower-casing goes letter by letter, without the rule for a final sigma.
         lower = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return b"".join(map(self.__getitem__, self.words_of(lower)))
+        # str.split also breaks at U+001C to U+001F, which are no white space to the tokenizer.
+        runs = self.runs_of(lower) if self.separators(lower) else lower.split()
+        return b"".join(map(self.__getitem__, runs))
 
     def decode(self, ids: bytes) -> str:
         """The pieces of the tokens, word-end marks included, joined by spaces."""
