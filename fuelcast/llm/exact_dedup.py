@@ -1,8 +1,8 @@
 """Exact deduplication by deterministic block naming.
 
 Every text is cut into blocks of a fixed number of characters. The distinct
-blocks are sorted and numbered, and then adjacent pairs of numbers are sorted
-and numbered in turn until each text is down to one number. Two texts get the
+blocks are sorted within their partitions and numbered, and then adjacent pairs
+of numbers are sorted and numbered in turn until each text is down to one number. Two texts get the
 same number exactly when they are identical: names come from comparing the
 blocks themselves, never from a hash, so there are no collisions.
 
@@ -22,8 +22,13 @@ BLOCK_CHARS = 16384
 
 
 def _named(keys: DataFrame, columns: list[str], name: str) -> DataFrame:
-    """Number the distinct rows of ``keys`` in sorted order, as column ``name``."""
-    distinct = keys.select(*columns).distinct().sort(*columns)
+    """Number the distinct rows of ``keys``, as column ``name``.
+
+    Equal rows meet in one partition by hash; sorted there, they get that
+    partition's next numbers. No global sort is needed, whose sampling would
+    send blocks of text to the driver.
+    """
+    distinct = keys.select(*columns).distinct().sortWithinPartitions(*columns)
     return written(distinct.withColumn(name, F.monotonically_increasing_id()), "block-names")
 
 
