@@ -10,8 +10,9 @@ only those that meet another fingerprint in a cell go on.
 
 The survivors are checked on the bits themselves: two fingerprints differ in
 at most two bits exactly when flipping at most one bit in each gives the same
-value. Those values act as meeting points, and each links its visitors to one
-of them, so a dense group costs a row per member and never a row per pair.
+value. Of these values, those in the cells where a fingerprint met another act
+as meeting points, and each links its visitors to one of them, so a dense group
+costs a few rows per member and never a row per pair.
 """
 
 from __future__ import annotations
@@ -86,10 +87,11 @@ def near_links(prints: DataFrame) -> DataFrame:
     """
     visits = prints.select("bits", "first", F.explode(cells_within_one_step(segment_counts(F.col("bits")))).alias("cell"))
     meeting = visits.groupBy("cell").agg(F.min("bits").alias("low"), F.max("bits").alias("high")).where("low <> high")
-    close = visits.join(meeting.select("cell"), "cell", "left_semi").select("bits", "first").distinct()
+    close = written(visits.join(meeting.select("cell"), "cell", "left_semi"), "close-prints")
     flips = F.array(F.col("bits"), *[
         F.col("bits").bitwiseXOR(F.lit(1 << i if i < 63 else -(1 << 63))) for i in range(64)])
-    flipped = written(close, "close-prints").select("bits", "first", F.explode(flips).alias("value"))
+    here = F.filter(flips, lambda value: segment_counts(value) == F.col("cell"))
+    flipped = close.select("bits", "first", F.explode(here).alias("value"))
     hubs = flipped.groupBy("value").agg(
         F.min(F.struct("first", "bits")).alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     return flipped.join(hubs, "value").where(
