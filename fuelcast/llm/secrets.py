@@ -34,7 +34,8 @@ TRAINING_FINDS = 1500
 TRAINING_OTHERS = 1500
 TRAINING_CHARS = 20_000
 CONTEXT = (-3, -2, -1, 0, 1)
-LEAST_CUES = 3
+#: A word is a cue if it comes shortly before so many secrets, and in this share of its uses.
+LEAST_CUES, CUE_SHARE = 3, 0.2
 OUTSIDE, BEGIN, INSIDE = range(3)
 
 _assignment = re.compile(ASSIGNMENT, re.IGNORECASE | re.ASCII)
@@ -94,7 +95,7 @@ def value_spans(text: str) -> list[tuple[int, int]]:
 
 def fit_tagger(texts: list[str]) -> crf.ChainCrf:
     """Train on texts whose secrets are those that the patterns find."""
-    sequences, around = [], Counter()
+    sequences, around, uses = [], Counter(), Counter()
     for text in texts:
         tokens, spans = file_tokens(text), value_spans(text)
         starts, labels, last = [start for start, _ in spans], [], -1
@@ -103,11 +104,12 @@ def fit_tagger(texts: list[str]) -> crf.ChainCrf:
             inside = k >= 0 and m.start() < spans[k][1]
             labels.append((INSIDE if k == last else BEGIN) if inside else OUTSIDE)
             last = k if inside else -1
+        uses.update(t.lstrip("\t").lower() for t in tokens)
         for i, label in enumerate(labels):
             if label == BEGIN:
                 around.update({t.lstrip("\t").lower() for t in tokens[max(0, i - 3):i]})
         sequences.append((tokens, labels))
-    known = KnownTokens({word for word, n in around.items() if n >= LEAST_CUES})
+    known = KnownTokens({word for word, n in around.items() if n >= max(LEAST_CUES, CUE_SHARE * uses[word])})
     pieces: Counter = Counter()
     for tokens, labels in sequences:
         signs = [t if known(t) else "" for t in tokens]
