@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelcast.session import run_folder
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+CHARS_AT_ONCE = 6_000_000
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -24,3 +27,16 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def whole_text(column: str = "text"):
     """The text column with null read as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
+
+
+def by_length(texts: Sequence[str]) -> Iterator[list[int]]:
+    """Places of ``texts`` in portions of bounded size, texts of like length together."""
+    portion, chars = [], 0
+    for i in sorted(range(len(texts)), key=lambda i: len(texts[i])):
+        if portion and chars + len(texts[i]) > CHARS_AT_ONCE:
+            yield portion
+            portion, chars = [], 0
+        portion.append(i)
+        chars += len(texts[i])
+    if portion:
+        yield portion

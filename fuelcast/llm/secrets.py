@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelcast.llm import crf
-from fuelcast.llm.common import whole_text
+from fuelcast.llm.common import by_length, whole_text
 from fuelcast.sources.tables import read_table
 
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -167,10 +167,10 @@ def with_secrets(docs: DataFrame, tagger: crf.ChainCrf | None) -> DataFrame:
     def scan(texts: pd.Series) -> pd.Series:
         texts = texts.tolist()
         found = [pattern_spans(t) for t in texts]
-        if shared.value:
-            for base, more in zip(found, learned_spans(texts, shared.value)):
-                base += [(s, 3, e) for s, e in more if all(e <= start or end <= s for start, _, end in base)]
-                base.sort()
+        for portion in by_length(texts) if shared.value else ():
+            for i, more in zip(portion, learned_spans([texts[i] for i in portion], shared.value)):
+                found[i] = sorted(found[i] + [
+                    (s, 3, e) for s, e in more if all(e <= start or end <= s for start, _, end in found[i])])
         return pd.Series([[{"start": s, "end": e, "kind": KINDS[k]} for s, k, e in spans] for spans in found])
 
     return docs.withColumn("secrets", scan(whole_text()))

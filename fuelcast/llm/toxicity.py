@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelcast.llm import crf
-from fuelcast.llm.common import whole_text
+from fuelcast.llm.common import by_length, whole_text
 from fuelcast.sources.tables import read_table
 
 #: Labelled documents that training uses at most, per class, and their length.
@@ -173,18 +173,15 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.pandas_udf("score double, spans array<struct<start: int, end: int>>")
     def judge(texts: pd.Series) -> pd.DataFrame:
-        model = shared.value
-        words = [_letters.findall(lower(t)) for t in texts]
-        chances, lengths = model.word_odds(words)
-        ends = np.cumsum(lengths)
-        spans = [[] for _ in words]
-        for at in np.flatnonzero(chances >= 0.5):
-            spans[int(np.searchsorted(ends, at, side="right"))].append(int(at))
-        for i, (text, found) in enumerate(zip(texts, spans)):
-            if found:
-                first, places = int(ends[i] - lengths[i]), [m.span() for m in _letters.finditer(lower(text))]
-                spans[i] = [dict(zip(("start", "end"), places[at - first])) for at in found]
-        return pd.DataFrame({"score": model.scores(chances, lengths), "spans": spans})
+        texts, scores, spans = texts.tolist(), np.zeros(len(texts)), [[] for _ in texts]
+        for portion in by_length(texts):
+            chances, lengths = shared.value.word_odds([_letters.findall(lower(texts[i])) for i in portion])
+            scores[portion] = shared.value.scores(chances, lengths)
+            for i, own in zip(portion, np.split(chances, np.cumsum(lengths)[:-1])):
+                if len(own) and own.max() >= 0.5:
+                    places = [m.span() for m in _letters.finditer(lower(texts[i]))]
+                    spans[i] = [dict(zip(("start", "end"), places[at])) for at in np.flatnonzero(own >= 0.5)]
+        return pd.DataFrame({"score": scores, "spans": spans})
 
     return docs.withColumn("toxicity", judge(whole_text()))
 
