@@ -92,7 +92,7 @@ def test_tagger_finds_secrets_that_no_pattern_covers(spark):
     hidden = made_up_key("0123456789abcdef", 20)
     rows += [(i, prose(i, 40)) for i in range(200, 260)] + [(999, f'{prose(7, 9)} token == "{hidden}" {prose(8, 9)}'), (1000, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = {r.doc_id: r for r in secrets.with_secrets(docs, secrets.train(docs)).collect()}
+    found = {r.doc_id: r for r in secrets.with_secrets(docs, secrets.train(docs.where("doc_id < 900"))).collect()}
     assert [(found[999].text[s.start:s.end], s.kind) for s in found[999].secrets] == [(hidden, "learned")]
     assert found[1000].secrets == [] and all(not found[i].secrets for i in range(200, 260))
     assert secrets.with_secrets(no_documents(spark), secrets.train(no_documents(spark))).count() == 0
