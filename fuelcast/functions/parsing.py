@@ -14,6 +14,10 @@ def split_fields(line: Column | str) -> Column:
     return F.split(col(line), FIELD_SEPARATOR, -1)
 
 
+# Decimal notation; a cast alone would also accept NaN, Infinity, 1.8d or 0x1p3.
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def field_count(line: Column | str) -> Column:
     """Number of ``;`` fields of a line."""
     return F.size(split_fields(line))
@@ -32,7 +36,7 @@ def parse_price_line(line: Column | str) -> Column:
         return F.get(parts, F.lit(i))
 
     station_id = field(0).try_cast("bigint")
-    price = field(2).try_cast("double")
+    price = F.when(field(2).rlike(DECIMAL_NUMBER), field(2).try_cast("double"))
     is_self = field(3).try_cast("int")
     corrupt = (
         (F.size(parts) != PRICE_FIELDS)

@@ -73,8 +73,9 @@ def price_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def malformed_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine malformed archive lines into a table beside the clean rows and read it back."""
     path = run_folder(spark, "malformed_price_lines")
-    write_quarantine(quality.malformed_price_lines(inputs(spark, data_dir).archive_lines()), path)
-    return read_quarantine(spark, path)
+    rows = quality.malformed_price_lines(inputs(spark, data_dir).archive_lines())
+    write_quarantine(rows, path)
+    return read_quarantine(spark, path, schema=rows.schema)
 
 
 def unknown_station_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,19 +8,37 @@ from fuelcast.operators import history as ops
 from fuelcast.operators.models import fit_series_models as _fit, model_slope_summary as _slopes
 from fuelcast.plans.inputs import inputs
 from fuelcast.session import run_folder
+from fuelcast.sources.archive import parse_snapshot_lines, read_price_archive, read_snapshot_lines
 from fuelcast.sinks.tables import append_history, read_history, write_history
 from fuelcast.streaming.live_job import get_models as _get_models
 
 LIVE_BATCH = 0
 
 
-def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bootstrap the history table from the archive (replacing any previous one) and read it back."""
-    path = run_folder(spark, "history")
-    write_history(inputs(spark, data_dir).history(), path)
+def build_history(spark: SparkSession, data_dir: str, path: str | None = None,
+                  files: str | None = None) -> DataFrame:
+    """Bootstrap the history table from the archive and read it back.
+
+    ``path`` is where the table is kept, replacing the one there; without it
+    the run gets a folder of its own. ``files`` (a folder or glob of daily
+    price files) takes the place of the archive table.
+    """
+    path = path or run_folder(spark, "history")
+    src = inputs(spark, data_dir)
+    if files:
+        lines = written_lines(spark, files)
+        hist = ops.build_history(read_price_archive(lines), src.stations(), ops.snapshot_calendar(lines))
+    else:
+        hist = src.history()
+    write_history(hist, path)
     return read_history(spark, path)
 
 
+def written_lines(spark: SparkSession, files: str) -> DataFrame:
+    """The lines of daily price files in the shape of the archive table."""
+    return parse_snapshot_lines(read_snapshot_lines(spark, files))
+
+
 def history_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last history row of every series."""
     return ops.history_tail(inputs(spark, data_dir).history())
@@ -42,13 +60,13 @@ def roll_history_through_live(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_history(spark, path, batch=LIVE_BATCH)
 
 
-def rebuild_history_with_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the history table over archive and live snapshots, replacing the previous one."""
+def rebuild_history_with_live(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Rebuild the history table over archive and live snapshots, replacing the one at ``path``."""
     src = inputs(spark, data_dir)
     rebuilt = ops.rebuild_history_with_live(
         src.archive_rows(), src.stations(), ops.archive_dates(src.archive_lines()),
         src.snapshots().select("snapshot_date").distinct(), src.clean_live())
-    path = run_folder(spark, "history")
+    path = path or run_folder(spark, "history")
     write_history(rebuilt, path)
     return read_history(spark, path)
 
@@ -81,7 +99,8 @@ def model_slope_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _slopes(_fit(hist), hist)
 
 
-def get_models(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
-    """Fit and save the model table (or load the saved one when ``reuse`` and present)."""
-    path = run_folder(spark, "models")
+def get_models(spark: SparkSession, data_dir: str, reuse: bool = False,
+               path: str | None = None) -> DataFrame:
+    """Fit and save the model table at ``path``, or load the one there when ``reuse`` is asked."""
+    path = path or run_folder(spark, "models")
     return _get_models(spark, inputs(spark, data_dir).history(), path, reuse=reuse)

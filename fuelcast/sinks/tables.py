@@ -9,15 +9,18 @@ rewrites the same partition with the same rows, and readers that train on
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from fuelcast.operators.documents import document_id
 from fuelcast.schemas import DOCUMENT_COLUMNS, HISTORY_COLUMNS, MODEL_COLUMNS
 
 BOOTSTRAP_BATCH = -1
-FILE_FORMATS = ("parquet", "orc", "json", "csv")
+FILE_FORMATS = ("parquet", "orc", "json")
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
@@ -29,6 +32,11 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "p
      .partitionBy("batch_id").save(path))
 
 
+def batch_schema(rows: StructType) -> StructType:
+    """The stored schema of rows written by ``write_batch_partition``."""
+    return StructType([*rows.fields, StructField("batch_id", IntegerType())])
+
+
 def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     """True when a readable table is stored at ``path``."""
     try:
@@ -64,6 +72,27 @@ def append_history(rows: DataFrame, path: str, batch_id: int) -> None:
     write_history(rows, path, batch_id, replace=False)
 
 
+def replace_history_dates(rows: DataFrame, path: str) -> None:
+    """Store rolled rows per snapshot date, replacing what the table holds for those dates.
+
+    A date's partition number is the date written as ``yyyyMMdd``, so the
+    bootstrap's partition is never touched.
+    """
+    dated = rows.select(*HISTORY_COLUMNS).withColumn(
+        "batch_id", F.date_format("snapshot_date", "yyyyMMdd").cast("int"))
+    (dated.repartition("batch_id", "station_id").sortWithinPartitions("batch_id", "station_id", "fuel")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+def read_live_history(spark: SparkSession, path: str, first: date, before: date) -> DataFrame:
+    """Rolled rows dated from ``first`` to the day before ``before``, reading only those dates' partitions."""
+    def partition(day: date) -> int:
+        return day.year * 10000 + day.month * 100 + day.day
+
+    return spark.read.parquet(path).filter(
+        (F.col("batch_id") >= partition(first)) & (F.col("batch_id") < partition(before))).select(*HISTORY_COLUMNS)
+
+
 def read_history(spark: SparkSession, path: str, station: int | None = None,
                  fuel: int | None = None, before_batch: int | None = None,
                  batch: int | None = None) -> DataFrame:
@@ -125,9 +154,15 @@ def write_quarantine(rows: DataFrame, path: str, batch_id: int = BOOTSTRAP_BATCH
     write_batch_partition(rows, path, batch_id)
 
 
-def read_quarantine(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
-    """Quarantined rows, optionally of one batch."""
-    df = spark.read.parquet(path)
+def read_quarantine(spark: SparkSession, path: str, batch_id: int | None = None,
+                    schema: StructType | None = None) -> DataFrame:
+    """Quarantined rows, optionally of one batch.
+
+    Without any rejected row the table has no files to tell its columns from;
+    ``schema`` (the rows' own) then gives an empty result instead of an error.
+    """
+    reader = spark.read if schema is None else spark.read.schema(batch_schema(schema))
+    df = reader.parquet(path)
     if batch_id is not None:
         df = df.filter(F.col("batch_id") == batch_id)
     return df.drop("batch_id")

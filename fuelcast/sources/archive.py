@@ -142,8 +142,8 @@ def read_snapshot_lines(spark: SparkSession, path: str) -> DataFrame:
     consecutive within a task, so that position is the distance of the row's
     ``monotonically_increasing_id`` from the first one of the block. Lines
     end at ``\n``; a trailing ``\r`` is dropped. The offsets table has one
-    row per file block (input size divided by the split size), so it is
-    broadcast and the lines themselves are never shuffled.
+    row per file block (input size divided by the split size); Spark
+    broadcasts it while its measured size allows.
     """
     raw = (spark.read.option("lineSep", "\n").text(path)
            .select(F.col("_metadata.file_name").alias("file_name"),
@@ -156,8 +156,7 @@ def read_snapshot_lines(spark: SparkSession, path: str) -> DataFrame:
     by_file = (Window.partitionBy("file_path").orderBy("_block")
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_lines").over(by_file), F.lit(0)))
-    return (raw.join(F.broadcast(offsets.select("file_path", "_block", "_first_id", "_offset")),
-                     ["file_path", "_block"])
+    return (raw.join(offsets.select("file_path", "_block", "_first_id", "_offset"), ["file_path", "_block"])
             .select("file_name", "file_path",
                     (F.col("_offset") + F.col("_id") - F.col("_first_id")).cast("int").alias("line_no"),
                     "line"))

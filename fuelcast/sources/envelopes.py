@@ -40,28 +40,34 @@ def read_messages(spark: SparkSession, path: str | None = None, fmt: str = "parq
     return df.withColumn("timestamp", F.col("timestamp").cast("timestamp"))
 
 
+END_MARK = "end of message"
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Decode every message, keeping broken ones with the reason they are unusable.
 
     A message is usable when its value is valid UTF-8 JSON holding a string
-    ``hash`` and a string ``event.original``. The JSON is parsed once into a
-    variant and the fields are read from it. ``received_at`` is ``@timestamp``
+    ``hash`` and a string ``event.original``. The parser ignores what follows a
+    complete value, so the text is parsed as the first element of an array
+    whose second is a known mark: anything after the object displaces it. ``received_at`` is ``@timestamp``
     as an instant; ``snapshot_date`` comes from the body's banner line, else
     from the UTC date of ``received_at``.
     """
     text = F.when(F.is_valid_utf8("value"), F.col("value").cast("string"))
-    parsed = messages.select("*", F.try_parse_json(text).alias("_v"))
-    hash_ok = F.schema_of_variant(F.variant_get("_v", "$.hash", "variant")) == "STRING"
-    body_ok = F.schema_of_variant(F.variant_get("_v", "$.event.original", "variant")) == "STRING"
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{END_MARK}"]')))
+    ends = F.try_variant_get(whole, "$[1]", "string") == END_MARK
+    parsed = messages.select("*", F.when(ends, whole).alias("_v"))
+    hash_ok = F.schema_of_variant(F.variant_get("_v", "$[0].hash", "variant")) == "STRING"
+    body_ok = F.schema_of_variant(F.variant_get("_v", "$[0].event.original", "variant")) == "STRING"
     reason = (F.when(F.col("value").isNull(), F.lit(REASON_NULL_VALUE))
               .when(F.col("_v").isNull(), F.lit(REASON_BAD_JSON))
               .when(~F.coalesce(hash_ok & body_ok, F.lit(False)), F.lit(REASON_MISSING_FIELD)))
     decoded = parsed.select(
         "partition", "offset", "timestamp",
         reason.alias("reason"),
-        F.try_variant_get("_v", "$.hash", "string").alias("hash"),
-        F.try_to_timestamp(F.try_variant_get("_v", "$['@timestamp']", "string")).alias("received_at"),
-        F.try_variant_get("_v", "$.event.original", "string").alias("body"),
+        F.try_variant_get("_v", "$[0].hash", "string").alias("hash"),
+        F.try_to_timestamp(F.try_variant_get("_v", "$[0]['@timestamp']", "string")).alias("received_at"),
+        F.try_variant_get("_v", "$[0].event.original", "string").alias("body"),
     )
     return decoded.withColumn(
         "snapshot_date", F.coalesce(banner_date("body"), utc_date("received_at")))

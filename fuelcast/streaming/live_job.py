@@ -7,18 +7,22 @@ the length of the history:
 1. keep the first message of every snapshot hash in the batch and drop
    hashes an earlier batch already processed (the processed snapshots are a
    table partitioned by batch id, so this holds across restarts and replays);
-2. read the series state of the previous batch: per series, the additive
-   moment sums of all its history pairs and its last (seq, y, date). Every
-   series' model follows from the sums in closed form, so nothing refits on
-   the whole history;
+2. take the series state before the batch's earliest snapshot date: per series,
+   the additive moment sums of all its earlier history pairs and its last (seq,
+   y, date). Every series' model follows from the sums in closed form, so
+   nothing refits on the whole history;
 3. clean, score and publish the batch's documents, and store the lines that
    did not become clean rows (with the reason) beside them;
-4. roll every series forward through the batch's snapshot dates in date
-   order from the state's tails, append the new history rows, and write the
-   next state (previous sums plus the new rows' sums).
-
-Every write replaces only the batch's own partition, and every read looks
-only at earlier batches, so a retried batch id reproduces the same output.
+4. roll every series forward from that state through all dates from the
+   earliest one on, with every snapshot accepted for them so far, and replace
+   these dates in the history. A date thus stays open: when a day's extracts
+   arrive in several batches, or a day arrives late, the history is the same as
+   if all had come at once;
+5. keep the state before the newest date for the next batch. Only a snapshot
+   older than that date makes a batch sum up the history itself.
+
+Outputs of a batch replace its own partition or whole dates, and it reads only
+state of earlier batches, so a retried batch id reproduces the same output.
 The stream's progress lives in its checkpoint; restarting with the same
 checkpoint resumes after the last committed batch.
 """
@@ -26,10 +30,12 @@ checkpoint resumes after the last committed batch.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 from pyspark.storagelevel import StorageLevel
 
 from fuelcast.operators.clean import clean_envelopes
@@ -42,8 +48,8 @@ from fuelcast.operators.models import (
     MOMENT_NAMES, add_moments, fit_series_models, models_from_moments, moment_sums, score_prices,
 )
 from fuelcast.sinks.tables import (
-    BOOTSTRAP_BATCH, write_batch_partition, append_history, load_models, read_history, save_models,
-    table_exists, write_forecasts, write_history, write_quarantine,
+    BOOTSTRAP_BATCH, batch_schema, load_models, read_history, read_live_history, replace_history_dates, save_models,
+    table_exists, write_batch_partition, write_forecasts, write_history, write_quarantine,
 )
 from fuelcast.sources.envelopes import DECODED_COLUMNS, decode_messages, first_arrivals, read_messages
 
@@ -93,24 +99,30 @@ def advance_state(state: DataFrame, rows: DataFrame) -> DataFrame:
                          for c in ("seq", "y", "snapshot_date")])
 
 
-def write_state(state: DataFrame, path: str, batch_id: int) -> None:
-    """Store the series state written by batch ``batch_id``."""
-    write_batch_partition(state.select(*STATE_COLUMNS), path, batch_id)
+def write_state(state: DataFrame, path: str, batch_id: int, open_date: date | None) -> None:
+    """Store the series state before ``open_date`` (None: of the whole bootstrap) for batch ``batch_id``."""
+    rows = state.select(*STATE_COLUMNS, F.lit(open_date).cast("date").alias("open_date"))
+    write_batch_partition(rows, path, batch_id)
 
 
-def read_state(spark: SparkSession, path: str, before_batch: int) -> DataFrame:
-    """The state written by the latest batch before ``before_batch`` (a scalar-subquery partition filter)."""
-    df = spark.read.parquet(path).filter(F.col("batch_id") < before_batch)
-    latest = df.select(F.max("batch_id")).scalar()
-    return df.filter(F.col("batch_id") == latest).select(*STATE_COLUMNS)
+def state_before(spark: SparkSession, paths: LivePaths, batch_id: int, day: date) -> DataFrame:
+    """The series state from the bootstrap and all live history dated before ``day``."""
+    kept = spark.read.parquet(paths.state).filter(F.col("batch_id") < batch_id)
+    latest = kept.select(F.max(F.struct("batch_id", "open_date")).alias("s")).first()["s"]
+    open_date = latest["open_date"] or date.min
+    if day < open_date:
+        boot = series_state(read_history(spark, paths.history, batch=BOOTSTRAP_BATCH))
+        return advance_state(boot, read_live_history(spark, paths.history, date.min, day))
+    state = kept.filter(F.col("batch_id") == latest["batch_id"]).select(*STATE_COLUMNS)
+    return state if day == open_date else advance_state(state, read_live_history(spark, paths.history, open_date, day))
 
 
 def write_bootstrap(spark: SparkSession, paths: LivePaths, hist: DataFrame) -> None:
     """Write the bootstrap history and its series state as batch -1, replacing both tables."""
     write_history(hist, paths.history)
     boot = read_history(spark, paths.history, batch=BOOTSTRAP_BATCH)
-    (series_state(boot).select(*STATE_COLUMNS).withColumn("batch_id", F.lit(BOOTSTRAP_BATCH))
-     .write.mode("overwrite").partitionBy("batch_id").parquet(paths.state))
+    (series_state(boot).select(*STATE_COLUMNS, F.lit(None).cast("date").alias("open_date"))
+     .withColumn("batch_id", F.lit(BOOTSTRAP_BATCH)).write.mode("overwrite").partitionBy("batch_id").parquet(paths.state))
 
 
 def ensure_bootstrap(spark: SparkSession, paths: LivePaths, build) -> None:
@@ -162,8 +174,12 @@ def new_snapshots(spark: SparkSession, decoded: DataFrame, batch_id: int, paths:
                 .join(firsts.select("hash"), "hash", "left_semi"))
         firsts = firsts.join(seen, "hash", "left_anti")
     write_batch_partition(firsts, paths.snapshots, batch_id)
-    return (spark.read.parquet(paths.snapshots)
-            .filter(F.col("batch_id") == batch_id).drop("batch_id"))
+    return accepted_snapshots(spark, paths, firsts.schema).filter(F.col("batch_id") == batch_id).drop("batch_id")
+
+
+def accepted_snapshots(spark: SparkSession, paths: LivePaths, schema: StructType) -> DataFrame:
+    """All snapshots processed so far, with the batch that accepted each; empty if there are none yet."""
+    return spark.read.schema(batch_schema(schema)).parquet(paths.snapshots)
 
 
 def process_snapshot_batch(spark: SparkSession, messages: DataFrame, batch_id: int,
@@ -172,9 +188,8 @@ def process_snapshot_batch(spark: SparkSession, messages: DataFrame, batch_id: i
                            sink_options: dict[str, str] | None = None) -> bool:
     """Run one micro-batch of raw feed messages; returns False, having written nothing, for an empty batch.
 
-    Requires the bootstrap (see ``write_bootstrap``). Snapshots dated on or
-    before the newest date already in the history are scored and published
-    but not appended, since their place in the series has passed.
+    Requires the bootstrap (see ``write_bootstrap``). Rows are scored with
+    models trained on history dated before the batch's earliest snapshot.
     """
     if messages.isEmpty():
         return False
@@ -188,18 +203,21 @@ def process_snapshot_batch(spark: SparkSession, messages: DataFrame, batch_id: i
         return False
     if paths.rejects:
         write_batch_partition(live_line_rejects(snaps, stations), paths.rejects, batch_id)
-    state = read_state(spark, paths.state, batch_id)
-    models = batch_models(spark, state, paths.models, reuse=reuse_models)
     clean = clean_envelopes(snaps, stations)
+    first_day = snaps.agg(F.min("snapshot_date")).first()[0] or date.max
+    state = state_before(spark, paths, batch_id, first_day)
+    models = batch_models(spark, state, paths.models, reuse=reuse_models)
     write_forecasts(forecast_documents(score_prices(clean, models)), paths.forecasts,
                     batch_id, sink_format, sink_options)
-    newest = state.select(F.max("snapshot_date")).scalar()
-    fresh = clean.filter(F.col("snapshot_date") > F.coalesce(newest, F.lit("0001-01-01").cast("date")))
-    rolled = roll_forward_from_tail(state.select(*SERIES_KEYS, "seq", "y"),
-                                    live_day_prices(fresh), live_dates(fresh))
-    append_history(rolled, paths.history, batch_id)
-    write_state(advance_state(state, read_history(spark, paths.history, batch=batch_id)),
-                paths.state, batch_id)
+    accepted = accepted_snapshots(spark, paths, snaps.schema).filter(
+        (F.col("batch_id") <= batch_id) & (F.col("snapshot_date") >= F.lit(first_day))).drop("batch_id")
+    rows = clean_envelopes(accepted, stations)
+    newest = rows.agg(F.max("snapshot_date")).first()[0]
+    if newest is not None:
+        replace_history_dates(roll_forward_from_tail(
+            state.select(*SERIES_KEYS, "seq", "y"), live_day_prices(rows), live_dates(rows)), paths.history)
+        closed = advance_state(state, read_live_history(spark, paths.history, first_day, newest))
+        write_state(closed, paths.state, batch_id, newest)
     return True
 
 

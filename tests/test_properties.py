@@ -148,7 +148,8 @@ def test_roll_forward_matches_step_by_step(spark, tail, prices, days):
 
 field = st.one_of(
     st.integers(-5, 20000).map(str), st.sampled_from(["1.859", "1,859", "n.d.", "IT10032", "", "Benzina",
-                                                      " Gasolio", "01/04/2024 07:05:09", "1e3", "0"]))
+                                                      " Gasolio", "01/04/2024 07:05:09", "1e3", "0",
+                                                      "NaN", "Infinity", "1.8d", "0x1p3"]))
 price_line = st.lists(field, min_size=1, max_size=7).map(";".join)
 
 

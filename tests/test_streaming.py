@@ -144,3 +144,57 @@ def test_empty_batch_writes_nothing(spark, sf0001):
     for table in (paths.forecasts, paths.snapshots, paths.quarantine, paths.rejects, paths.models):
         assert not table_exists(spark, table)
     assert read_history(spark, paths.history).count() == read_history(spark, paths.history, batch=-1).count()
+
+
+def test_history_does_not_depend_on_how_the_feed_is_split(spark, sf0001):
+    """One batch per day's arrivals, a day's extracts apart, and a late day, against the batch job."""
+    from fuelcast.plans.history import roll_history_through_live
+
+    src = inputs(spark, sf0001)
+    want = roll_history_through_live(spark, sf0001)
+    for split in ("one file per trigger", "extracts apart"):
+        paths = LivePaths.under(run_folder(spark, "live-split"))
+        write_bootstrap(spark, paths, src.history())
+        if split == "extracts apart":
+            messages = src.messages().where("timestamp < '2024-04-04'")
+            for batch, half in enumerate(("offset % 2 = 0", "offset % 2 = 1", "true")):
+                process_snapshot_batch(spark, (src.messages() if half == "true" else messages).where(half), batch,
+                                       src.stations(), paths)
+        else:
+            run_forecast_stream(spark, src.stations(), paths, _split_feed(spark, sf0001), available_now=True,
+                                source_options={"maxFilesPerTrigger": "1"}).awaitTermination()
+        got = read_history(spark, paths.history).exceptAll(read_history(spark, paths.history, batch=-1))
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_feed_of_broken_messages_does_not_stop_the_job(spark, sf0001):
+    src = inputs(spark, sf0001)
+    paths = LivePaths.under(run_folder(spark, "live-broken"))
+    write_bootstrap(spark, paths, src.history())
+    broken = src.messages().withColumn("value", F.lit("{").cast("binary"))
+    assert process_snapshot_batch(spark, broken, 0, src.stations(), paths) is False
+    assert process_snapshot_batch(spark, src.messages(), 1, src.stations(), paths) is True
+    assert read_forecasts(spark, paths.forecasts).count() > 0
+
+
+def test_saved_tables_are_replaced_and_reused(spark, sf0001):
+    from fuelcast.plans.history import build_history, get_models
+
+    root = run_folder(spark, "kept")
+    first = build_history(spark, sf0001, f"{root}/history").count()
+    assert build_history(spark, sf0001, f"{root}/history").count() == first
+    models = get_models(spark, sf0001, path=f"{root}/models")
+    files = set(models.inputFiles())
+    assert set(get_models(spark, sf0001, reuse=True, path=f"{root}/models").inputFiles()) == files
+
+
+def test_text_after_the_message_makes_it_unusable(spark):
+    from fuelcast.sources.envelopes import decode_messages
+
+    good = '{"hash": "a", "@timestamp": "2024-04-01T00:00:00.000Z", "event": {"original": "x"}}'
+    # Deliberately broken variants of one made-up message.
+    texts = [good, good + " ", good + " more", good + "}", good + "]", good + "," + good, "", "[", "7"]
+    rows = spark.createDataFrame([(0, i, None, t.encode()) for i, t in enumerate(texts)],
+                                 "partition int, offset long, timestamp timestamp, value binary")
+    reasons = [r.reason for r in decode_messages(rows).orderBy("offset").collect()]
+    assert reasons == [None, None] + ["bad_json"] * 6 + ["missing_field"]
