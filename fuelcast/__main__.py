@@ -11,10 +11,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from fuelcast.plans import archive, dashboard, forecast, history, live, streams
+from fuelcast.plans import archive, dashboard, forecast, history, live, market, streams
 from fuelcast.session import build_session
 
-JOB_MODULES = (forecast, history, archive, live, dashboard, streams)
+JOB_MODULES = (forecast, history, archive, live, dashboard, market, streams)
 
 
 def find_job(name: str):
