@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fuelcast.session import run_folder
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-CHARS_AT_ONCE = 6_000_000
+CHARS_AT_ONCE = 2_000_000
 
 
 def written(df: DataFrame, name: str) -> DataFrame:

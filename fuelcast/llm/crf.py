@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 LEARNING_RATE = 0.25
 L2 = 1e-4
 

@@ -24,7 +24,7 @@ from fuelcast.llm.common import by_length, whole_text
 from fuelcast.sources.tables import read_table
 
 #: Labelled documents that training uses at most, per class, and their length.
-TRAINING_DOCS = 2000
+TRAINING_DOCS = 1500
 TRAINING_CHARS = 20_000
 THRESHOLD = 0.3
 HELD_OUT_OF_FOUR = 2
