@@ -26,7 +26,7 @@ def build_history(spark: SparkSession, data_dir: str, path: str | None = None,
     path = path or run_folder(spark, "history")
     src = inputs(spark, data_dir)
     if files:
-        lines = written_lines(spark, files)
+        lines = _file_lines(spark, files)
         hist = ops.build_history(read_price_archive(lines), src.stations(), ops.snapshot_calendar(lines))
     else:
         hist = src.history()
@@ -34,7 +34,7 @@ def build_history(spark: SparkSession, data_dir: str, path: str | None = None,
     return read_history(spark, path)
 
 
-def written_lines(spark: SparkSession, files: str) -> DataFrame:
+def _file_lines(spark: SparkSession, files: str) -> DataFrame:
     """The lines of daily price files in the shape of the archive table."""
     return parse_snapshot_lines(read_snapshot_lines(spark, files))
 
