@@ -115,7 +115,8 @@ def settle(units: DataFrame) -> DataFrame:
             return rows.assign(chance=land(sizes, chances) if rows["groups"].iat[0] == 1 else chances)
 
         grouped = units.join(groups, "place").withColumn("group", F.pmod(F.xxhash64("doc_id", "size"), "groups"))
-        flown = written(grouped.groupBy("place", "group").applyInPandas(fly, grouped.schema).drop(
+        # Dealt by group as well: the join above may have left each source in one partition.
+        flown = written(grouped.repartition("place", "group").groupBy("place", "group").applyInPandas(fly, grouped.schema).drop(
             "group", "groups"), "balanced-chances")
         if last:
             return flown if done is None else done.unionByName(flown)
