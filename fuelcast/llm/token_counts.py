@@ -1,14 +1,17 @@
 """Token counts under a unigram vocabulary, without building the tokens.
 
 Aho-Corasick lists the vocabulary pieces that end at each position of a word.
-Dynamic programming then carries only the best score and its number of pieces.
-Of equal scores the one whose last piece is longest wins, as in the public
-tokenizer. A letter that no piece covers costs ten more than the worst piece.
+Dynamic programming then carries only the best score and its number of pieces,
+for as many positions back as the longest piece reaches. Of equal scores the
+one whose last piece is longest wins, as in the public tokenizers. A character
+that no piece covers costs ten more than the worst piece and is written as one
+piece per byte.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -23,6 +26,8 @@ from fuelcast.sources.tables import read_table
 VOCABULARY_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
 UNKNOWN_PENALTY = 10.0
+#: Longer words are counted each time, so that the remembered ones take bounded memory.
+REMEMBERED_CHARS = 100
 
 
 def read_pieces(tokenizer_dir: str | None = None) -> dict[str, float]:
@@ -39,34 +44,49 @@ class PieceCounter:
     def __init__(self, pieces: dict[str, float]):
         self.matches = ahocorasick.Automaton()
         for piece, score in pieces.items():
-            self.matches.add_word(piece, (len(piece), score))
+            self.matches.add_word(piece, (len(piece), score, 1))
         self.matches.make_automaton()
+        self.kept = max(map(len, pieces)) + 1
         self.unknown = min(pieces.values()) - UNKNOWN_PENALTY
-        self.word = lru_cache(maxsize=200_000)(self.count_word)
+        self.remembered = lru_cache(maxsize=200_000)(self.count_word)
 
     def count_word(self, word: str) -> int:
-        ending: list[list[tuple[int, float]]] = [[] for _ in word]
-        for end, match in self.matches.iter(word):
-            ending[end].append(match)
-        best = [(0.0, 0)]
-        for end, found in enumerate(ending):
-            if all(size > 1 for size, _ in found):
-                found.append((1, self.unknown))
-            score, _, count = max((best[end + 1 - size][0] + s, size, best[end + 1 - size][1] + 1) for size, s in found)
-            best.append((score, count))
-        return best[-1][1]
+        best = [(0.0, 0)] * self.kept
+        matches = self.matches.iter(word)
+        end, match = next(matches, (-1, None))
+        for at, letter in enumerate(word):
+            found = []
+            while end == at:
+                found.append(match)
+                end, match = next(matches, (-1, None))
+            if all(size > 1 for size, _, _ in found):
+                found.append((1, self.unknown, len(letter.encode())))
+            options = []
+            for size, score, count in found:
+                before = best[(at + 1 - size) % self.kept]
+                options.append((before[0] + score, size, before[1] + count))
+            score, _, count = max(options)
+            best[(at + 1) % self.kept] = score, count
+        return best[len(word) % self.kept][1]
 
     def count(self, text: str) -> int:
-        return sum(self.word(WORD_START + word) for word in text.split())
+        return sum((self.remembered if len(word) <= REMEMBERED_CHARS else self.count_word)(WORD_START + word)
+                   for word in text.split())
 
 
 def with_token_counts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``docs`` with ``n_tokens``; null and empty texts have none. Each word begins a new piece."""
+    """``docs`` with ``n_tokens``: the pieces of all words, each word beginning a new piece.
+
+    Null, empty and blank texts have none. Other columns stay; one named
+    ``n_tokens`` is replaced.
+    """
     pieces = docs.sparkSession.sparkContext.broadcast(read_pieces(tokenizer_dir))
 
     @F.pandas_udf("long")
-    def count(texts: pd.Series) -> pd.Series:
-        return texts.map(PieceCounter(pieces.value).count).astype("int64")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        counter = PieceCounter(pieces.value)
+        for texts in batches:
+            yield texts.map(counter.count).astype("int64")
 
     return docs.withColumn("n_tokens", count(whole_text()))
 

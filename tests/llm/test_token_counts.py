@@ -1,10 +1,13 @@
-"""Piece counts against all segmentations of short words."""
+"""Piece counts against all segmentations of short words and against a public unigram tokenizer."""
 
 from __future__ import annotations
 
 import itertools
 
-from fuelcast.llm.token_counts import PieceCounter
+from tokenizers import Tokenizer
+from tokenizers.models import Unigram
+
+from fuelcast.llm.token_counts import WORD_START, PieceCounter, read_pieces, with_token_counts
 
 
 def test_counts_match_all_segmentations():
@@ -18,3 +21,30 @@ def test_counts_match_all_segmentations():
             if all(p in pieces or p == "x" for p in parts):
                 ways.append((sum(pieces.get(p, -19.0) for p in parts), [len(p) for p in reversed(parts)]))
         assert counter.count_word(word) == len(max(ways)[1])
+
+
+def public_count(pieces: dict[str, float]):
+    in_bytes = [(f"<0x{b:02X}>", 0.0) for b in range(256)]
+    public = Tokenizer(Unigram([("<unk>", 0.0), *in_bytes, *pieces.items()], 0, True))
+    return lambda text: sum(len(public.encode(WORD_START + word).ids) for word in text.split())
+
+
+def test_counts_match_the_public_tokenizer_on_odd_and_long_texts():
+    pieces = read_pieces()
+    count, counter = public_count(pieces), PieceCounter(pieces)
+    for text in ("", " \n", "a", "Straße naïve 東京都 🙂🙂 ́x", "ba" * 5000, "x" * 101, "▁▁ ▁", "0" * 40 + "🙂" * 40):
+        assert counter.count(text) == count(text), text[:20]
+
+
+def test_counts_match_the_public_tokenizer_on_documents(spark, sf0001):
+    count = public_count(read_pieces())
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text", "lang")
+    for row in with_token_counts(docs).collect():
+        assert row["n_tokens"] == count(row["text"] or "")
+
+
+def test_null_and_repeated_rows_and_an_empty_table(spark):
+    docs = spark.createDataFrame([(1, None, 9), (1, "", 9), (None, "one", 9), (None, "one", 9)], "doc_id long, text string, n_tokens int")
+    counts = sorted(r["n_tokens"] for r in with_token_counts(docs).collect())
+    assert counts[:2] == [0, 0] and counts[2] == counts[3] > 0
+    assert with_token_counts(docs.limit(0)).count() == 0
