@@ -25,7 +25,7 @@ from fuelcast.sources.tables import read_table
 SCALE = 256
 BEST = 5
 QUERY_EVERY = 50
-BLOCK_QUERIES = 2048
+BLOCK_QUERIES = 8192
 BLOCK_VECTORS = 16384
 SEGMENTS = (4, 16)
 QUERIES_AT_ONCE = 128
