@@ -1,10 +1,11 @@
 """The dashboard's bar panel kept up to date from the published forecast documents.
 
-Documents per time bucket are an event-time windowed count over the forecast
-sink read as a stream. The watermark bounds the state to the buckets that can
-still change; each micro-batch stores only the buckets it updated, in its own
-partition (so a retried batch rewrites the same rows), and a bucket's count
-only grows, so the largest stored count per bucket is the current one.
+The forecast sink is read as a stream to learn which time buckets changed. A
+replayed batch replaces its files in the sink and so arrives again, and late
+documents may belong to any earlier bucket. Each micro-batch therefore recounts
+the buckets it touches from the sink itself instead of adding to earlier
+counts, and stores them in its own partition; a bucket's newest count is the
+current one.
 """
 
 from __future__ import annotations
@@ -34,33 +35,39 @@ FORECAST_SINK_SCHEMA = T.StructType([
 ])
 
 
-def bucket_counts(docs: DataFrame, interval: str = "1 hour", delay: str = "1 day") -> DataFrame:
-    """Documents per event-time bucket, with state kept for ``delay`` behind the newest ``ts``."""
-    return (docs.withWatermark("ts", delay)
-            .groupBy(F.window("ts", interval).alias("_w"))
-            .agg(F.count(F.lit(1)).alias("n_docs"))
-            .select(F.col("_w.start").alias("bucket_start"), "n_docs"))
+def bucket_counts(docs: DataFrame, interval: str = "1 hour") -> DataFrame:
+    """Documents per event-time bucket."""
+    return (docs.groupBy(F.window("ts", interval).start.alias("bucket_start"))
+            .agg(F.count(F.lit(1)).alias("n_docs")))
+
+
+def recount(batch: DataFrame, sink: DataFrame, interval: str = "1 hour") -> DataFrame:
+    """Current counts in ``sink`` of the buckets from the first to the last that ``batch`` touches."""
+    bucket = F.window("ts", interval)
+    first, last = batch.select(bucket.alias("w")).agg(
+        F.min(F.unix_micros("w.start")), F.max(F.unix_micros("w.end"))).first()
+    return bucket_counts(sink.filter((F.col("ts") >= F.timestamp_micros(F.lit(first)))
+                                     & (F.col("ts") < F.timestamp_micros(F.lit(last)))), interval)
 
 
 def read_bucket_counts(spark: SparkSession, output: str) -> DataFrame:
     """The current count of every bucket stored by the stream."""
     return (spark.read.parquet(output).groupBy("bucket_start")
-            .agg(F.max("n_docs").alias("n_docs")))
+            .agg(F.max_by("n_docs", "batch_id").alias("n_docs")))
 
 
 def run_bucket_counts(spark: SparkSession, forecasts: str, output: str, checkpoint: str,
-                      interval: str = "1 hour", delay: str = "1 day",
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Count the forecast sink's documents per bucket as a stream over every available file."""
+                      interval: str = "1 hour", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the counts up to date with every available file of the forecast sink, and return them."""
     reader = spark.readStream.schema(FORECAST_SINK_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    counts = bucket_counts(reader.parquet(forecasts), interval, delay)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, output, batch_id)
+        sink = spark.read.schema(FORECAST_SINK_SCHEMA).parquet(forecasts)
+        write_batch_partition(recount(batch, sink, interval), output, batch_id)
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(store)
+    query = (reader.parquet(forecasts).writeStream.foreachBatch(store)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return read_bucket_counts(spark, output)

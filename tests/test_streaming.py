@@ -133,6 +133,27 @@ def test_bucket_counts_follow_the_live_sink(spark, sf0001):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_bucket_counts_after_a_replay_and_a_late_document(spark, sf0001):
+    from fuelcast.sinks.tables import write_forecasts
+    from fuelcast.streaming.dashboard import run_bucket_counts
+
+    root = run_folder(spark, "histogram-replay")
+    docs = forecast_documents(spark, sf0001).cache()
+    late = docs.limit(1).withColumn("ts", F.lit("2024-01-02 03:04:05").cast("timestamp"))
+
+    def counts():
+        rows = run_bucket_counts(spark, f"{root}/sink", f"{root}/counts", f"{root}/checkpoint").collect()
+        return len(rows), sum(r["n_docs"] for r in rows)
+
+    write_forecasts(docs, f"{root}/sink", 0)
+    buckets, total = counts()
+    assert total == docs.count()
+    write_forecasts(docs, f"{root}/sink", 0)
+    assert counts() == (buckets, total)
+    write_forecasts(late, f"{root}/sink", 1)
+    assert counts() == (buckets + 1, total + 1)
+
+
 def test_empty_batch_writes_nothing(spark, sf0001):
     from fuelcast.sinks.tables import table_exists
 
