@@ -16,6 +16,8 @@ from fuelcast.functions.columns import tile_x, tile_y, utc_timestamp
 DEFAULT_NOW = "2024-04-21 12:00:00"
 DEFAULT_LOOKBACK = "2 hours"
 DEFAULT_WINDOW = ("2024-04-01 00:00:00", "2024-04-22 00:00:00")
+DEFAULT_LON_RANGE = (14.9, 15.2)
+DEFAULT_LAT_RANGE = (37.4, 37.7)
 
 
 def _interval(text: str) -> F.Column:
@@ -64,28 +66,17 @@ def price_vs_forecast(docs: DataFrame, fuel_name: str = "Benzina", start=DEFAULT
 
     "Last" is the greatest (ts, station_id, line_no, hash) among the bucket's
     documents with a non-null value. Buckets are aligned to the epoch, so
-    day buckets are UTC days. The newest time stamp per bucket comes from a
-    hash aggregation; only rows carrying it (one row per bucket, broadcast:
-    bounded by the window divided by the interval) go on to the tie-break
-    by station, line and hash, so the documents are never sorted.
+    day buckets are UTC days. One aggregation takes both values.
     """
-    rows = (docs.filter((F.col("fuel_name") == fuel_name)
-                        & (F.col("ts") >= utc_timestamp(start)) & (F.col("ts") < utc_timestamp(end)))
-            .withColumn("bucket_start", F.window("ts", interval).start))
-    newest = rows.groupBy("bucket_start").agg(
-        F.max(F.when(F.col("price").isNotNull(), F.col("ts"))).alias("_tp"),
-        F.max(F.when(F.col("prediction").isNotNull(), F.col("ts"))).alias("_tf"))
-    at_newest = (rows.join(F.broadcast(newest), "bucket_start")
-                 .filter((F.col("ts") == F.col("_tp")) | (F.col("ts") == F.col("_tf"))))
-    tie = F.struct("station_id", "line_no", "hash")
+    order = F.struct("ts", "station_id", "line_no", "hash")
 
-    def last(c: str, stamp: str) -> F.Column:
-        return F.max_by(c, F.when(F.col(c).isNotNull() & (F.col("ts") == F.col(stamp)), tie))
+    def last(value: str) -> F.Column:
+        return F.max_by(value, F.when(F.col(value).isNotNull(), order))
 
-    picked = at_newest.groupBy("bucket_start").agg(last("price", "_tp").alias("last_price"),
-                                                   last("prediction", "_tf").alias("last_prediction"))
-    return (newest.select("bucket_start").join(picked, "bucket_start", "left")
-            .select("bucket_start", "last_price", "last_prediction"))
+    return (docs.filter((F.col("fuel_name") == fuel_name)
+                        & (F.col("ts") >= utc_timestamp(start)) & (F.col("ts") < utc_timestamp(end)))
+            .groupBy(F.window("ts", interval).start.alias("bucket_start"))
+            .agg(last("price").alias("last_price"), last("prediction").alias("last_prediction")))
 
 
 def record_histogram(docs: DataFrame, start=DEFAULT_WINDOW[0], end=DEFAULT_WINDOW[1],
@@ -108,7 +99,7 @@ def record_histogram(docs: DataFrame, start=DEFAULT_WINDOW[0], end=DEFAULT_WINDO
     return axis.join(counts, "bucket_start", "left").select("bucket_start", "n_docs")
 
 
-def stations_in_view(docs: DataFrame, lon_range=(14.9, 15.2), lat_range=(37.4, 37.7)) -> DataFrame:
+def stations_in_view(docs: DataFrame, lon_range=DEFAULT_LON_RANGE, lat_range=DEFAULT_LAT_RANGE) -> DataFrame:
     """Documents inside the map bounds with the seven tooltip fields, newest first."""
     lon, lat = F.col("location")[0], F.col("location")[1]
     inside = (lon.isNotNull() & lat.isNotNull() & lon.between(*lon_range) & lat.between(*lat_range))

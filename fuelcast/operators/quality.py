@@ -161,15 +161,10 @@ def late_snapshots(decoded: DataFrame) -> DataFrame:
     first arrival precedes it, so the messages are never sorted globally:
     the first arrival of every snapshot date (one row per date, bounded by
     days) is gathered into one array by a scalar subquery, and each message
-    looks up the dates that arrived before it. The first arrival is found by
-    a hash aggregation of the earliest time stamp per date and a tie-break
-    over only the messages carrying it.
+    looks up the dates that arrived before it.
     """
     key = F.struct("timestamp", "partition", "offset")
-    dated = decoded.filter(F.col("snapshot_date").isNotNull())
-    earliest = F.broadcast(dated.groupBy("snapshot_date").agg(F.min("timestamp").alias("_t0")))
-    firsts = (dated.join(earliest, "snapshot_date")
-              .filter(F.col("timestamp") == F.col("_t0"))
+    firsts = (decoded.filter(F.col("snapshot_date").isNotNull() & F.col("timestamp").isNotNull())
               .groupBy("snapshot_date").agg(F.min(key).alias("k")))
     arrivals = firsts.select(F.collect_list(F.struct("k", "snapshot_date"))).scalar()
     earlier = F.filter("_arrivals", lambda e: e["k"] < key)

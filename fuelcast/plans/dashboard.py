@@ -29,19 +29,22 @@ def fuel_options(spark: SparkSession, data_dir: str, station_id: int = 7, k: int
     return d.fuel_options(forecast_documents(spark, data_dir), station_id, k)
 
 
-def price_vs_forecast(spark: SparkSession, data_dir: str, fuel_name: str = "Benzina") -> DataFrame:
-    """Per day, the last price and the last forecast of one fuel."""
-    return d.price_vs_forecast(forecast_documents(spark, data_dir), fuel_name)
+def price_vs_forecast(spark: SparkSession, data_dir: str, fuel_name: str = "Benzina", start=d.DEFAULT_WINDOW[0],
+                      end=d.DEFAULT_WINDOW[1], interval: str = "1 day") -> DataFrame:
+    """Per day, or other interval, the last price and the last forecast of one fuel."""
+    return d.price_vs_forecast(forecast_documents(spark, data_dir), fuel_name, start, end, interval)
 
 
-def record_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents per hour over the window, null for empty hours."""
-    return d.record_histogram(forecast_documents(spark, data_dir))
+def record_histogram(spark: SparkSession, data_dir: str, start=d.DEFAULT_WINDOW[0], end=d.DEFAULT_WINDOW[1],
+                     interval: str = "1 hour") -> DataFrame:
+    """Documents per hour, or other interval, over the window, null for empty ones."""
+    return d.record_histogram(forecast_documents(spark, data_dir), start, end, interval)
 
 
-def stations_in_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def stations_in_view(spark: SparkSession, data_dir: str, lon_range=d.DEFAULT_LON_RANGE,
+                     lat_range=d.DEFAULT_LAT_RANGE) -> DataFrame:
     """Documents inside the map bounds with their tooltip fields, newest first."""
-    return d.stations_in_view(forecast_documents(spark, data_dir))
+    return d.stations_in_view(forecast_documents(spark, data_dir), lon_range, lat_range)
 
 
 def municipality_share(spark: SparkSession, data_dir: str, k: int = 59) -> DataFrame:

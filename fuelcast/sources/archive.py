@@ -67,22 +67,19 @@ def classify_lines(lines: DataFrame, prefix: str = BANNER_PREFIX) -> DataFrame:
     """Add ``line_kind`` to every line: banner, header, empty, overlong or data.
 
     Line 0 is always the banner or the header. Line 1 is the header only when
-    line 0 is a banner, so only line-1 rows (one per file) are matched against
-    the files that have a banner; every other line is classified on its own
-    and never shuffled.
+    line 0 is a banner, so the first two lines of each file are looked at
+    together; every other line is classified on its own and never shuffled.
     """
-    banner_files = (lines.filter(banner_line(prefix)).select("file_name").distinct()
-                    .withColumn("after_banner", F.lit(True)))
-    second = (lines.filter(F.col("line_no") == 1)
-              .join(banner_files, "file_name", "left"))
-    others = lines.filter(F.col("line_no") != 1).withColumn("after_banner", F.lit(None).cast("boolean"))
+    opening = lines.filter(F.col("line_no") <= 1).withColumn(
+        "after_banner", F.max(banner_line(prefix)).over(Window.partitionBy("file_name")))
+    others = lines.filter(F.col("line_no") > 1).withColumn("after_banner", F.lit(None).cast("boolean"))
     kind = (F.when(F.col("line_no") == 0,
                    F.when(is_banner("bad_line", prefix), F.lit(LINE_BANNER)).otherwise(F.lit(LINE_HEADER)))
             .when(F.coalesce(F.col("after_banner"), F.lit(False)), F.lit(LINE_HEADER))
             .when(empty_line(), F.lit(LINE_EMPTY))
             .when(overlong_line(), F.lit(LINE_OVERLONG))
             .otherwise(F.lit(LINE_DATA)))
-    return (others.unionByName(second)
+    return (others.unionByName(opening)
             .withColumn("line_kind", kind)
             .drop("after_banner"))
 

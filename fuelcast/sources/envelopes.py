@@ -49,14 +49,17 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     A message is usable when its value is valid UTF-8 JSON holding a string
     ``hash`` and a string ``event.original``. The parser ignores what follows a
     complete value, so the text is parsed as the first element of an array
-    whose second is a known mark: anything after the object displaces it. ``received_at`` is ``@timestamp``
-    as an instant; ``snapshot_date`` comes from the body's banner line, else
-    from the UTC date of ``received_at``.
+    whose second is a known mark: anything after the object displaces it. The
+    parsed value passes through ``inline``, below which Spark moves no filter,
+    so every body is parsed once. ``received_at`` is ``@timestamp`` as an
+    instant; ``snapshot_date`` comes from the body's banner line, else from the
+    UTC date of ``received_at``.
     """
     text = F.when(F.is_valid_utf8("value"), F.col("value").cast("string"))
     whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{END_MARK}"]')))
-    ends = F.try_variant_get(whole, "$[1]", "string") == END_MARK
-    parsed = messages.select("*", F.when(ends, whole).alias("_v"))
+    once = messages.select("*", F.inline(F.array(F.struct(whole.alias("_whole")))))
+    ends = F.try_variant_get("_whole", "$[1]", "string") == END_MARK
+    parsed = once.select("*", F.when(ends, F.col("_whole")).alias("_v"))
     hash_ok = F.schema_of_variant(F.variant_get("_v", "$[0].hash", "variant")) == "STRING"
     body_ok = F.schema_of_variant(F.variant_get("_v", "$[0].event.original", "variant")) == "STRING"
     reason = (F.when(F.col("value").isNull(), F.lit(REASON_NULL_VALUE))

@@ -55,6 +55,16 @@ def test_no_python_and_no_pairwise_joins(spark, sf0001, name):
         assert node not in text, f"{name} plans {node}"
 
 
+@pytest.mark.parametrize("job", [live.clean_envelopes, live.late_snapshots])
+def test_each_read_of_the_feed_parses_messages_once(spark, sf0001, job):
+    text = plan_text(job(spark, sf0001), "extended").split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert text.count("parseJson") == text.count("Relation [key#") > 0
+
+
+def test_archive_is_scanned_twice(spark, sf0001):
+    assert plan_text(archive.read_price_archive(spark, sf0001), "simple").count("FileScan parquet") == 2
+
+
 def test_calendar_reads_only_file_names(spark, sf0001):
     text = plan_text(archive.snapshot_calendar(spark, sf0001))
     assert "ReadSchema: struct<file_name:string>" in text
