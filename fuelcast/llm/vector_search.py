@@ -7,9 +7,11 @@ an upper bound of their inner product:
 
     q . c  <=  sum over segments of  n * (mean_q * mean_c + dev_q * dev_c)
 
-Few long segments are compared first, then more and shorter ones, and only the
-candidates that can still reach a query's k-th best score so far are scored
-exactly. Queries and candidates meet in blocks of bounded size.
+Few long segments are compared first, then more and shorter ones, for some
+queries at a time. Only vectors that can still reach the k-th best score so far
+of one of these queries are scored exactly. Queries and vectors meet in blocks
+of bounded size, and no step needs more memory than one number per query and
+vector.
 """
 
 from __future__ import annotations
@@ -61,25 +63,27 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for start in range(0, len(queries), QUERIES_AT_ONCE):
         part = slice(start, start + QUERIES_AT_ONCE)
+        own = query_ids[part, None] == ids
         bounds = levels[0][0][part] @ levels[0][1].T
         slack = 1e-6 * (1 + np.abs(bounds).max())
-        bounds[query_ids[part, None] == ids] = -np.inf
+        bounds[own] = -np.inf
         first = min(len(ids), 16 * best)
         likely = np.argpartition(-bounds, first - 1, axis=1)[:, :first]
         sure = np.einsum("qd,qcd->qc", queries[part], vectors[likely])
-        sure[~np.isfinite(np.take_along_axis(bounds, likely, axis=1))] = -np.inf
+        sure[np.take_along_axis(own, likely, axis=1)] = -np.inf
         floor = np.sort(sure, axis=1)[:, -best] if first >= best else np.full(len(sure), -np.inf)
-        rows, columns = np.nonzero((bounds >= floor[:, None] - slack) & np.isfinite(bounds))
-        for coarse_to_fine in levels[1:]:
-            finer = np.einsum("nd,nd->n", coarse_to_fine[0][part][rows], coarse_to_fine[1][columns])
-            stay = finer >= floor[rows] - slack
-            rows, columns = rows[stay], columns[stay]
-        scores = np.einsum("nd,nd->n", queries[part][rows], vectors[columns])
+        floor = floor[:, None] - slack
+        left = np.flatnonzero((bounds >= floor).any(axis=0))
+        for of_queries, of_vectors in levels[1:]:
+            left = left[(of_queries[part] @ of_vectors[left].T >= floor).any(axis=0)]
+        scores = np.where(own[:, left], -np.inf, queries[part] @ vectors[left].T)
+        least = np.partition(scores, -best, axis=1)[:, -best:].min(axis=1) if len(left) > best else np.full(len(scores), -np.inf)
+        rows, columns = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+        scores = scores[rows, columns]
         ranked = np.lexsort((columns, -scores, rows))
         rows, columns, scores = rows[ranked], columns[ranked], scores[ranked]
-        place = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        top = place < best
-        found.append((query_ids[part][rows[top]], ids[columns[top]], scores[top]))
+        top = np.arange(len(rows)) - np.searchsorted(rows, rows) < best
+        found.append((query_ids[part][rows[top]], ids[left[columns[top]]], scores[top]))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
