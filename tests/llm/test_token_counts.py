@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import re
 
 from tokenizers import Tokenizer
 from tokenizers.models import Unigram
@@ -26,7 +27,20 @@ def test_counts_match_all_segmentations():
 def public_count(pieces: dict[str, float]):
     in_bytes = [(f"<0x{b:02X}>", 0.0) for b in range(256)]
     public = Tokenizer(Unigram([("<unk>", 0.0), *in_bytes, *pieces.items()], 0, True))
-    return lambda text: sum(len(public.encode(WORD_START + word).ids) for word in text.split())
+    return lambda text: len(public.encode(WORD_START + text.replace(" ", WORD_START)).ids) if text else 0
+
+
+def test_no_piece_crosses_a_word_start_line_break_or_tab():
+    assert not [p for p in read_pieces() if re.search(f"[\n\t]|[^{WORD_START}]{WORD_START}", p)]
+
+
+def test_white_space_counts():
+    pieces = read_pieces()
+    count, counter = public_count(pieces), PieceCounter(pieces)
+    code = "def f(x):\n    if x:\n\t\treturn  x\r\n\r\n" + " " * 40 + "# end \n"
+    for text in (code, " ", "\n", " \n\t ", "a\n b", "a \nb", "a\u00a0b\u3000\x0b\x1cc", " " * 1000 + "x"):
+        assert counter.count(text) == count(text), text[:20]
+    assert counter.count("a\n\n\tb") == counter.count("a") + 3 + counter.count_word("b")
 
 
 def test_counts_match_the_public_tokenizer_on_odd_and_long_texts():
