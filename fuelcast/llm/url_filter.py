@@ -3,15 +3,22 @@
 A short curated list of host and path rules comes first; the longest fitting
 rule decides. The pages that it blocks are labels for all others: FP-growth
 mines combinations of address parts of which nearly all pages are blocked, and
-those with enough support and confidence become rules of their own. An inverted index
-matches them: each rule is listed under its rarest part, so an address only
-meets the rules that it may satisfy.
+those with enough support and confidence become rules of their own. Only pages
+on hosts that a curated rule names are counted. What the rules allow or leave
+open there speaks against a combination, which keeps out parts that are merely
+common, such as a top-level domain. Hosts without any rule say nothing about
+their pages, however many they have. A combination that nearly always meets the
+same curated rule only repeats that rule and is left out. An inverted index
+matches the mined rules: each is listed under its rarest part, so an address
+only meets the rules that it may satisfy.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +38,7 @@ RULES = (
 LEAST_SUPPORT = 0.01
 LEAST_CONFIDENCE = 0.9
 BLOCKED = "blocked"
+BLOCKED_BY = "blocked by "
 
 
 def host_of(url: Column) -> Column:
@@ -44,6 +52,11 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def belongs_to(host: Column, name: str) -> Column:
+    """Whether ``host`` is ``name`` or a subdomain of it."""
+    return (host == name) | host.endswith("." + name)
+
+
 def curated(host: Column, path: Column, rules: Sequence[tuple[str, str, str]] = RULES) -> Column:
     """The ``rule`` and ``verdict`` of the longest rule that fits, or null.
 
@@ -51,7 +64,7 @@ def curated(host: Column, path: Column, rules: Sequence[tuple[str, str, str]] =
     """
     longest_first = sorted(rules, key=lambda r: (len(r[0] + r[1]), len(r[0])), reverse=True)
     return F.coalesce(*(
-        F.when(((host == name) | host.endswith("." + name)) & path.startswith(start),
+        F.when(belongs_to(host, name) & path.startswith(start),
                F.struct(F.lit(name + start).alias("rule"), F.lit(verdict).alias("verdict")))
         for name, start, verdict in longest_first))
 
@@ -67,15 +80,20 @@ def address_parts(host: Column, path: Column) -> Column:
 
 def mine_rules(labelled: DataFrame, least_support: float = LEAST_SUPPORT,
                least_confidence: float = LEAST_CONFIDENCE) -> DataFrame:
-    """Combinations of ``parts`` that go with ``blocked`` addresses, by FP-growth.
+    """Combinations of ``parts`` that go with blocked addresses, by FP-growth.
 
+    ``blocked_by`` is the curated rule that blocks an address, or null.
     Returns ``anchor`` (the rule's rarest part) and ``antecedent``. The
     support bound also limits the number of rules, whatever the input's size.
     """
-    baskets = written(labelled.select(F.when(F.col("blocked"), F.array_append("parts", BLOCKED)).otherwise(
+    marks = F.array(F.lit(BLOCKED), F.concat(F.lit(BLOCKED_BY), "blocked_by"))
+    baskets = written(labelled.select(F.when(F.col("blocked_by").isNotNull(), F.concat("parts", marks)).otherwise(
         F.col("parts")).alias("items")), "address-parts")
     model = FPGrowth(minSupport=least_support, minConfidence=least_confidence).fit(baskets)
-    rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED))).select("antecedent")
+    found = model.associationRules.where(~F.exists("antecedent", lambda part: part.startswith(BLOCKED)))
+    repeats = found.where(F.col("consequent")[0].startswith(BLOCKED_BY)).select(F.array_sort("antecedent").alias("antecedent"))
+    rules = found.where(F.col("consequent")[0] == BLOCKED).select(F.array_sort("antecedent").alias("antecedent")).join(
+        repeats, "antecedent", "left_anti")
     uses = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("part"), "freq")
     listed = rules.select("antecedent", F.explode("antecedent").alias("part")).join(uses, "part")
     return listed.groupBy("antecedent").agg(F.min_by("part", F.struct("freq", "part")).alias("anchor"))
@@ -92,7 +110,9 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
     parsed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     parsed = parsed.withColumns({
         "decided": curated(F.col("host"), F.col("path"), rules), "parts": address_parts(F.col("host"), F.col("path"))})
-    labelled = parsed.select("parts", F.coalesce(F.col("decided.verdict") == "block", F.lit(False)).alias("blocked"))
+    named = reduce(or_, (belongs_to(F.col("host"), name) for name in sorted({name for name, _, _ in rules})))
+    labelled = parsed.where(named).select(
+        "parts", F.when(F.col("decided.verdict") == "block", F.col("decided.rule")).alias("blocked_by"))
     mined = written(mine_rules(labelled), "mined-rules")
     open_ = parsed.where("decided is null").select("parts").distinct()
     hits = open_.select("parts", F.explode("parts").alias("anchor")).join(mined, "anchor").where(

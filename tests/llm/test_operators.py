@@ -77,6 +77,15 @@ def test_mined_rules_block_what_is_nearly_always_blocked(spark):
     assert {r.verdict for r in found if "news" in r.path} == {"allow"}
 
 
+def test_mined_rules_reach_a_large_host_without_a_rule(spark):
+    rows = [(i, f"http://s{i % 8}.example.org/{'casino' if i % 3 else 'news'}/{i}") for i in range(240)]
+    rows += [(i, f"http://large.example.net/{'casino' if i % 3 else 'news'}/{i}") for i in range(240, 1200)]
+    rules = [(f"s{k}.example.org", "/casino", "block") for k in range(8)]
+    found = url_filter.judge_pages(spark.createDataFrame(rows, "page_id long, url string"), rules).where("rule is null").collect()
+    assert {("casino" in r.path, r.verdict) for r in found if r.host == "large.example.net"} == {(True, "block"), (False, "allow")}
+    assert {r.verdict for r in found if r.host != "large.example.net"} == {"allow"}
+
+
 @pytest.fixture(scope="module")
 def library():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], word_bpe.VOCABULARY_FILE))
