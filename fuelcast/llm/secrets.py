@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelcast.llm import crf
-from fuelcast.llm.common import by_length, whole_text
+from fuelcast.llm.common import by_length, whole_text, written
 from fuelcast.sources.tables import read_table
 
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -125,12 +125,16 @@ def fit_tagger(texts: list[str]) -> crf.ChainCrf:
 def train(docs: DataFrame) -> crf.ChainCrf | None:
     """Fit the tagger on a bounded number of texts, or return None if no pattern finds anything.
 
-    Uses the first texts in reading order, whole, up to ``TRAINING_CHARS`` long.
+    Takes whole texts up to ``TRAINING_CHARS`` long in the order of a hash of
+    id and text, so that the sample does not depend on how the table is laid out.
     """
-    texts = docs.where(F.length("text") <= TRAINING_CHARS).select("text")
+    texts = docs.where(F.length("text") <= TRAINING_CHARS).select(F.xxhash64("doc_id", "text").alias("key"), "text")
     hit = F.col("text").rlike(f"(?i:{ASSIGNMENT})|{ACCESS_KEY}|[0-9a-f]{{{LEAST_HEX}}}")
-    finds = [r[0] for r in texts.where(hit).take(TRAINING_FINDS)]
-    return fit_tagger(finds + [r[0] for r in texts.where(~hit).take(TRAINING_OTHERS)]) if finds else None
+    keys = written(texts.select("key", hit.alias("hit")).distinct(), "training-keys")
+    chosen = keys.where("hit").sort("key").limit(TRAINING_FINDS).union(keys.where("not hit").sort("key").limit(TRAINING_OTHERS))
+    sample = texts.join(F.broadcast(chosen), "key").groupBy("key", "hit").agg(F.min("text").alias("text")).collect()
+    sample.sort(key=lambda r: (not r.hit, r.key))
+    return fit_tagger([r.text for r in sample]) if sample and sample[0].hit else None
 
 
 def learned_spans(texts: list[str], tagger: crf.ChainCrf) -> list[list[tuple[int, int]]]:

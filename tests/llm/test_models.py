@@ -96,3 +96,14 @@ def test_tagger_finds_secrets_that_no_pattern_covers(spark):
     assert [(found[999].text[s.start:s.end], s.kind) for s in found[999].secrets] == [(hidden, "learned")]
     assert found[1000].secrets == [] and all(not found[i].secrets for i in range(200, 260))
     assert secrets.with_secrets(no_documents(spark), secrets.train(no_documents(spark))).count() == 0
+
+
+def test_secret_training_does_not_depend_on_the_order_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(secrets, "fit_tagger", list)
+    monkeypatch.setattr(secrets, "TRAINING_FINDS", 12)
+    monkeypatch.setattr(secrets, "TRAINING_OTHERS", 12)
+    # The passwords are made up for this test.
+    rows = [(i, f"{'first' if i < 100 else 'second'} source {i} {'password = madeup' + str(i) if i % 2 else ''}") for i in range(200)]
+    sample, turned = (secrets.train(spark.createDataFrame(r, "doc_id long, text string")) for r in (rows, rows[::-1]))
+    assert sample == turned and len(sample) == 24
+    assert {(t.split()[0], "password" in t) for t in sample} == {(s, p) for s in ("first", "second") for p in (True, False)}
