@@ -16,7 +16,7 @@ from fuelcast.llm.exact_dedup import drop_exact_copies
 from fuelcast.llm.mixing import take_mix
 from fuelcast.llm.simhash import drop_near_duplicates
 from fuelcast.llm.toxicity import drop_toxic
-from fuelcast.llm.word_bpe import with_token_ids
+from fuelcast.llm.word_bpe import with_decoded_text, with_token_ids
 from fuelcast.sources.tables import read_table
 
 
@@ -41,9 +41,14 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every document: ``token_ids`` has four little-endian bytes per token."""
-    return with_token_ids(docs.select("doc_id", "source", "text")).select(
-        "doc_id", "source", (F.length("token_ids") / 4).cast("bigint").alias("n_tokens"), "token_ids")
+    """Encode every document and decode it again.
+
+    ``token_ids`` has four little-endian bytes per token, ``decoded_sha256``
+    is the digest of the decoded text.
+    """
+    return with_decoded_text(with_token_ids(docs.select("doc_id", "source", "text"))).select(
+        "doc_id", "source", (F.length("token_ids") / 4).cast("bigint").alias("n_tokens"), "token_ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

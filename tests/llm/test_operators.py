@@ -143,3 +143,5 @@ def test_pipeline_keeps_the_columns_of_documents(spark):
         docs = kept
     tokens = corpus_pipeline.tokens(spark, docs, folder)
     assert tokens.count() == docs.count()
+    decoded = word_bpe.with_decoded_text(tokens).where(F.sha2("decoded", 256) == F.col("decoded_sha256"))
+    assert decoded.count() == docs.count()
