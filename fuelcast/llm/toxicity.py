@@ -11,8 +11,8 @@ offending spans.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from math import log
+from collections import Counter, defaultdict
+from math import ceil, log
 
 import numpy as np
 import pandas as pd
@@ -30,6 +30,8 @@ THRESHOLD = 0.3
 HELD_OUT_OF_FOUR = 2
 LEAST_EVIDENCE = 24.0
 CHUNK_WORDS = 64
+#: Training texts that share so much of their distinct words are copies.
+COPY_SHARE = 0.8
 
 _letters = re.compile(r"[^\W\d_]+")
 
@@ -103,16 +105,33 @@ def evidence(chances: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(lengths)), np.log(top / (1 - top)), np.log1p(expected)], axis=1)
 
 
+def without_copies(texts: list[set[str]], alike: float = COPY_SHARE) -> list[int]:
+    """Places of the texts that share less than ``alike`` of their words with every text kept before.
+
+    Two texts that share more have one of their rarest words in common, so
+    only texts that meet there are compared.
+    """
+    uses = Counter(word for words in texts for word in words)
+    kept, holding = [], defaultdict(list)
+    for i, words in enumerate(texts):
+        rarest = sorted(words, key=lambda w: (uses[w], w))[:len(words) - ceil(alike * len(words)) + 1]
+        near = {k for word in rarest for k in holding[word] if alike * len(words) <= len(texts[k]) <= len(words) / alike}
+        if all(len(words & texts[k]) * (1 + alike) < alike * (len(words) + len(texts[k])) for k in near):
+            kept.append(i)
+            for word in rarest:
+                holding[word].append(i)
+    return kept
+
+
 def fit_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     """Train on whole texts with document labels.
 
-    Copies of one document would pass its rare words off as evidence, so of
-    texts with the same longest word only one is used.
+    Copies of one document would pass its rare words off as evidence, so only
+    the first of them is used.
     """
-    apart = {max(words, key=lambda w: (len(w), w)): (words, label)
-             for words, label in ((_letters.findall(lower(t)), int(y)) for t, y in zip(texts, toxic)) if words}
-    docs = [words for words, _ in apart.values()]
-    toxic = np.array([label for _, label in apart.values()], dtype=np.int64)
+    words_of = [_letters.findall(lower(t)) for t in texts]
+    kept = [i for i in without_copies([set(words) for words in words_of]) if words_of[i]]
+    docs, toxic = [words_of[i] for i in kept], np.asarray(toxic, dtype=np.int64)[kept]
     if not toxic.any():
         return ToxicityModel(crf.ChainCrf(word_features, (0,), 2), np.array([-10.0, 0.0, 0.0]))
     telling = telling_features(docs, toxic)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from fuelcast.llm import crf, secrets, toxicity
-from tests.llm.frames import no_documents, odd_documents, prose
+from tests.llm.frames import WORDS, no_documents, odd_documents, prose
 
 
 def small_field() -> crf.ChainCrf:
@@ -40,12 +40,16 @@ def test_marginals_and_best_labels_match_enumeration():
         assert tuple(labels) == paths[scores.argmax()]
 
 
+VOCABULARY = [a + b for a in WORDS for b in ("", *WORDS)]
+FOOTER = "Unsubscribe from harbourmasternotifications"
+
+
 def labelled_prose(start: int, count: int) -> tuple[list[str], np.ndarray]:
     """Made-up texts; every fourth holds invented words that stand for insults."""
     texts, labels = [], []
     for i in range(start, start + count):
         words, toxic = prose(i, 60).split(), i % 4 == 0
-        words.append("".join(random.Random(i).choices("aeiklmnorstu", k=14)))
+        words += FOOTER.split()
         if toxic:
             for _ in range(3):
                 words.insert(random.Random(i).randrange(60), random.Random(i).choice(["Grobnak!", "grobnolt", "vilzer"]))
@@ -65,6 +69,18 @@ def test_toxicity_generalises_to_held_out_texts(spark):
     assert [texts[200][s.start:s.end] for s in rows[200].toxicity.spans] == ["Grobnaker", "grobnaling"]
 
 
+def test_copies_are_found_by_their_words():
+    pick = random.Random(1)
+    texts = [set(pick.sample(VOCABULARY, pick.randrange(1, 50))) | {"footer"} for _ in range(80)]
+    texts += [t | {f"new{i}"} for i, t in enumerate(texts[:40])] + [set(), set()]
+    kept = []
+    for i, own in enumerate(texts):
+        if all(len(own & texts[k]) < 0.8 * len(own | texts[k]) for k in kept):
+            kept.append(i)
+    assert [i for i in toxicity.without_copies(texts, 0.8) if texts[i]] == [i for i in kept if texts[i]]
+    assert set(range(70)) - set(kept) == set()
+
+
 def test_toxicity_of_odd_and_empty_tables(spark):
     docs = odd_documents(spark)
     labels = spark.createDataFrame([(1, 1, 0), (None, 1, 1), (2, None, None)], "doc_id long, quality int, toxic int")
