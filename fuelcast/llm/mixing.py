@@ -7,8 +7,9 @@ chances: within a source it moves them through the null space of the balance
 constraints, which keeps the expected number of words and of documents exact
 while one document after another reaches zero or one. Groups of documents are
 settled side by side, at most two of each group stay open and meet in the
-next round, and the last one or two per source are rounded, with single
-documents swapped while that brings the words taken closer to the target.
+next round, and the last one or two per source are rounded. What then separates
+a source from its target is closed by changing single documents, chosen from a
+bounded number of every length.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from fuelcast.sources.tables import read_table
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
 GROUP_DOCS = 5000
+#: Documents of each length class that may still change in the end, taken and left out ones.
+SPARE_DOCS = 50
 SETTLED = 1e-9
 
 
@@ -84,45 +87,64 @@ def balance(sizes: list[int], chances: list[float], seed: int) -> list[float]:
     return chances
 
 
-def land(sizes: list[int], chances: list[float]) -> list[float]:
-    """Round the last open chances, then swap single documents while that brings the size nearer to its expectation."""
-    taken = [float(c > 0.5) for c in chances]
-    gap = sum(s * (c - t) for s, c, t in zip(sizes, chances, taken))
-    while taken:
-        nearest, i = min((abs(gap + (s if t else -s)), i) for i, (s, t) in enumerate(zip(sizes, taken)))
-        if nearest > abs(gap) - SETTLED:
+def close_gap(gap: float, changes: Sequence[int]) -> list[int]:
+    """Places of the ``changes`` that, one after the other, bring ``gap`` as near to zero as they can."""
+    open_, chosen = dict(enumerate(changes)), []
+    while open_:
+        i = min(open_, key=lambda i: (abs(gap - open_[i]), i))
+        if abs(gap - open_[i]) > abs(gap) - SETTLED:
             break
-        gap += sizes[i] if taken[i] else -sizes[i]
-        taken[i] = 1 - taken[i]
-    return taken
+        gap -= open_.pop(i)
+        chosen.append(i)
+    return chosen
 
 
 def settle(units: DataFrame) -> DataFrame:
     """Replace every ``chance`` of ``units`` by zero or one, source by source.
 
-    A source whose open documents fit one group ends in that round; from any
-    other, at most two of every ``GROUP_DOCS`` go on to the next.
+    ``groups`` is how many groups the documents of a source are dealt to. At
+    most two of each group go on to the next round, and the one or two that a
+    source has left in the end are rounded.
     """
-    done = None
+    def fly(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["doc_id", "size", "unit"], kind="stable", na_position="first").reset_index(drop=True)
+        return rows.assign(chance=balance(rows["size"].tolist(), rows["chance"].tolist(), len(rows)))
+
+    done, most = None, units.agg(F.max("groups")).first()[0] or 1
     while True:
-        groups = units.groupBy("place").agg(F.ceil(F.count(F.lit(1)) / GROUP_DOCS).alias("groups"))
-        last = (groups.agg(F.max("groups")).first()[0] or 1) == 1
-
-        def fly(rows: pd.DataFrame) -> pd.DataFrame:
-            rows = rows.sort_values(["doc_id", "size"], kind="stable", na_position="first").reset_index(drop=True)
-            sizes = rows["size"].tolist()
-            chances = balance(sizes, rows["chance"].tolist(), len(sizes))
-            return rows.assign(chance=land(sizes, chances) if rows["groups"].iat[0] == 1 else chances)
-
-        grouped = units.join(groups, "place").withColumn("group", F.pmod(F.xxhash64("doc_id", "size"), "groups"))
-        # Dealt by group as well: the join above may have left each source in one partition.
-        flown = written(grouped.repartition("place", "group").groupBy("place", "group").applyInPandas(fly, grouped.schema).drop(
-            "group", "groups"), "balanced-chances")
-        if last:
-            return flown if done is None else done.unionByName(flown)
+        dealt = units.withColumn("group", F.pmod(F.xxhash64("doc_id", "size"), "groups"))
+        flown = written(dealt.repartition("place", "group").groupBy("place", "group").applyInPandas(fly, dealt.schema).drop(
+            "group"), "balanced-chances")
         settled = F.col("chance").isin(0.0, 1.0)
+        if most == 1:
+            flown = flown.withColumn("chance", F.round("chance"))
+            return flown if done is None else done.unionByName(flown)
         done = flown.where(settled) if done is None else done.unionByName(flown.where(settled))
-        units = flown.where(~settled)
+        units = flown.where(~settled).withColumn("groups", F.ceil(F.col("groups") * 2 / GROUP_DOCS))
+        most = -(-most * 2 // GROUP_DOCS)
+
+
+def meet_targets(units: DataFrame) -> DataFrame:
+    """Change the settled ``chance`` of single documents, so that each source comes as near to its target as it can.
+
+    Every source offers up to ``SPARE_DOCS`` taken and as many left-out
+    documents of each length class, a class holding lengths up to twice its
+    least. So there is one for a gap of any size, however many documents a
+    source has.
+    """
+    taken = F.col("size") * (F.col("whole") + F.col("chance"))
+    gaps = units.where("movable").groupBy("place").agg((F.first("target") - F.sum(taken)).alias("gap"))
+    in_class = Window.partitionBy("place", "chance", F.floor(F.log2("size"))).orderBy(F.xxhash64("doc_id", "size"), "unit")
+    spare = units.where("movable and size > 0").withColumn("n", F.row_number().over(in_class)).where(
+        F.col("n") <= SPARE_DOCS).select("place", "unit", F.when(F.col("chance") == 0, F.col("size")).otherwise(-F.col("size")).alias("change"))
+
+    def choose(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["change", "unit"], kind="stable")
+        return rows[["unit"]].iloc[close_gap(rows["gap"].iat[0], rows["change"].tolist())]
+
+    changed = written(spare.join(gaps, "place").groupBy("place").applyInPandas(choose, "unit long"), "changed-documents")
+    return units.join(changed.withColumn("changed", F.lit(True)), "unit", "left").withColumn(
+        "chance", F.when(F.col("changed"), 1 - F.col("chance")).otherwise(F.col("chance"))).drop("changed")
 
 
 def word_count(text: Column) -> Column:
@@ -140,22 +162,32 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_CO
     words follow their source's rate without changing its total. Columns
     other than ``doc_id``, ``text`` and ``source`` are not read.
     """
-    sizes = written(docs.select("doc_id", "source", word_count(whole_text()).alias("size")), "sizes")
-    sources = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
-    sources = written(sources.withColumn("place", F.monotonically_increasing_id()), "source-targets")
+    sizes = written(docs.select(
+        "doc_id", "source", word_count(whole_text()).alias("size"), F.monotonically_increasing_id().alias("unit")), "sizes")
+    totals = written(sizes.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.ceil(F.count(F.lit(1)) / GROUP_DOCS).alias("groups")), "source-sizes")
+    sources = source_targets(totals, weights, most).withColumn("place", F.monotonically_increasing_id())
+    sources = written(sources.alias("s").join(totals.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source"))).select(
+        "s.*", "t.groups"), "source-targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     rated = sizes.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source"))).select(
-        "doc_id", "size", "place", "source_size", "target", F.floor(rate + SETTLED).alias("whole"),
+        "doc_id", "size", "unit", "place", "groups", "source_size", "target", F.floor(rate + SETTLED).alias("whole"),
         F.greatest(rate - F.floor(rate + SETTLED), F.lit(0.0)).alias("chance"))
-    return settle(rated).withColumn("copies", (F.col("whole") + F.col("chance")).cast("int")).select(
+    rated = rated.withColumn("movable", F.col("chance") > SETTLED)
+    return meet_targets(settle(rated)).withColumn("copies", (F.col("whole") + F.col("chance")).cast("int")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
 
 def take_mix(docs: DataFrame) -> DataFrame:
-    """``docs`` as the mix takes them: left out, once, or repeated as often as chosen."""
+    """``docs`` as the mix takes them: left out, once, or repeated as often as chosen.
+
+    Rows that share a ``doc_id`` are all taken as often as the one taken most,
+    and so are rows without one. Null texts and sources count as in ``mix``.
+    """
     copies = mix(docs).groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    repeated = docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_mixed_id")))
-    return repeated.select(F.explode(F.sequence(F.lit(1), "_copies")), *(docs[c] for c in docs.columns)).drop("col")
+    rows = docs.select(F.struct("*").alias("_row"))
+    repeated = rows.join(copies, F.col("_row.doc_id").eqNullSafe(F.col("_mixed_id")))
+    return repeated.select("_row", F.explode(F.sequence(F.lit(1), "_copies"))).select("_row.*")
 
 
 def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:

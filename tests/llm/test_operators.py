@@ -43,6 +43,38 @@ def test_mix_reaches_limited_targets(spark):
         assert abs(row.taken - row.target) <= 1 and row.most <= 3 and row.target <= 3 * row.source_size
 
 
+def plain_targets(sizes: dict, weights=(5, 2, 1), most=3) -> dict:
+    """Targets by resharing what limited sources leave, one round after the other."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
+    fixed: dict = {}
+    while True:
+        left, total = sum(sizes.values()) - sum(fixed.values()), sum(weight[s] for s in order if s not in fixed)
+        shares = {s: left * weight[s] / total for s in order if s not in fixed}
+        above = {s: most * sizes[s] for s, share in shares.items() if share > most * sizes[s] * (1 + 1e-12)}
+        if not above:
+            return fixed | shares
+        fixed |= above
+
+
+def test_targets_equal_resharing_in_a_loop(spark):
+    pick = random.Random(3)
+    for n in (1, 2, 5, 12, 40):
+        sizes = {f"s{i}": int(10 ** pick.uniform(0, 5)) for i in range(n)} | {None: 7}
+        table = spark.createDataFrame([*sizes.items()], "source string, source_size long")
+        found = {r.source: r.target for r in mixing.source_targets(table).collect()}
+        assert found == pytest.approx(plain_targets(sizes))
+
+
+def test_long_texts_do_not_keep_a_source_from_its_target(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "GROUP_DOCS", 500)
+    pick = random.Random(2)
+    rows = [(i, "w " * (20_000 if i % 1000 < 3 else pick.randrange(1, 300)), "abc"[(i > 480) + (i > 1000)]) for i in range(2400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    totals = mixing.mix(docs).groupBy("source_size", "target").agg(F.sum("taken").alias("taken"), F.max("copies").alias("most")).collect()
+    assert len(totals) == 3 and all(abs(r.taken - r.target) <= 1 and r.most <= 3 for r in totals)
+
+
 def test_balancing_keeps_both_sums():
     sizes, chances = [5, 9, 2, 2, 7, 30, 1, 4] * 20, [0.3] * 160
     moved = mixing.balance(sizes, chances, 1)
@@ -53,7 +85,8 @@ def test_balancing_keeps_both_sums():
 def test_mix_of_odd_and_empty_tables(spark):
     docs = odd_documents(spark)
     assert mixing.mix(docs).count() == docs.count()
-    assert mixing.take_mix(docs).columns == docs.columns
+    renamed = docs.withColumnsRenamed({"size": "col", "identity": "_copies"})
+    assert mixing.take_mix(renamed).columns == renamed.columns
     assert mixing.mix(no_documents(spark)).count() == 0
 
 
