@@ -51,6 +51,14 @@ def utc_date(ts: Column | str) -> Column:
     )
 
 
+def read_utc_time(text: Column | str) -> Column:
+    """An ISO date and time as an instant; without a zone it is UTC, whatever the session's. Null if it is neither."""
+    c = F.trim(col(text))
+    zoned = c.rlike(r"(?i):.*(z|[a-z]|[+-]\d{1,2}(:?\d{2}){0,2})$")
+    return F.try_to_timestamp(F.when(zoned, c).when(c.contains(":"), F.concat(c, F.lit("Z"))).otherwise(
+        F.concat(c, F.lit("T00:00:00Z"))))
+
+
 def snapshot_date_from_name(file_name: Column | str) -> Column:
     """The snapshot date written in an archive file name ``prezzi_YYYY-MM-DD_…``."""
     text = F.regexp_extract(col(file_name), r"prezzi_(\d{4}-\d{2}-\d{2})", 1)
@@ -96,9 +104,10 @@ def fill_missing_price(price: Column | str, sentinel: float = MISSING_PRICE_ARCH
 
 
 def format_ts(ts: Column | str | None = None) -> Column:
-    """A time stamp as text to the second, defaulting to the current time."""
+    """An instant as UTC text to the second, defaulting to the current time."""
     c = F.current_timestamp() if ts is None else col(ts)
-    return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+    seconds = F.floor(F.unix_micros(c) / F.lit(1_000_000)).cast("decimal(18,6)")
+    return (F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)).cast("string")
 
 
 def geo_point(lon: Column | str, lat: Column | str) -> Column:

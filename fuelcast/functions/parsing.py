@@ -36,7 +36,9 @@ def parse_price_line(line: Column | str) -> Column:
         return F.get(parts, F.lit(i))
 
     station_id = field(0).try_cast("bigint")
-    price = F.when(field(2).rlike(DECIMAL_NUMBER), field(2).try_cast("double"))
+    number = field(2).try_cast("double")
+    # A number too large for a double is no valid one.
+    price = F.when(field(2).rlike(DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
     is_self = field(3).try_cast("int")
     corrupt = (
         (F.size(parts) != PRICE_FIELDS)

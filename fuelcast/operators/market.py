@@ -42,8 +42,8 @@ def station_price_rank(archive_first: DataFrame, live_first: DataFrame, stations
 
 
 def report_time(text: Column) -> Column:
-    """When a station reported its price, in either of the feed's forms; null if it is neither."""
-    return F.coalesce(*(F.try_to_timestamp(text, F.lit(form)) for form in REPORT_FORMS))
+    """When a station reported its price, as UTC in either of the feed's forms; null if it is neither."""
+    return F.coalesce(*(F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(form + "X")) for form in REPORT_FORMS))
 
 
 def forecast_staleness(snapshots: DataFrame, stations: DataFrame) -> DataFrame:

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fuelcast.functions.columns import is_banner, snapshot_date_from_name
+from fuelcast.functions.columns import encode_fuel, is_banner, snapshot_date_from_name
 from fuelcast.functions.parsing import field_count, parse_price_line
-from fuelcast.operators.clean import candidate_prices, kept_fuel
+from fuelcast.operators.clean import CLEAN_LIVE_COLUMNS, candidate_prices, kept_fuel
 from fuelcast.operators.parse import snapshot_lines
-from fuelcast.schemas import PRICE_FIELDS, ROAD_STATION_TYPE, STATION_TYPES
+from fuelcast.schemas import PRICE_FIELDS, REGISTRY_ATTRIBUTES, ROAD_STATION_TYPE, STATION_TYPES
 from fuelcast.sources.archive import (
     LINE_BANNER, LINE_DATA, LINE_HEADER, classify_lines, empty_line,
 )
@@ -182,18 +182,31 @@ REJECT_UNKNOWN_STATION = "unknown_station"
 REJECT_NOT_ROAD = "not_road"
 
 
-def live_line_rejects(snapshots: DataFrame, stations: DataFrame) -> DataFrame:
-    """Every streamed price line that does not become a clean row, with the first rule it fails."""
-    lines = snapshot_lines(snapshots.select("hash", "body"))
-    parsed = lines.select("hash", "line_no", "line", parse_price_line("line").alias("p")).select(
-        "hash", "line_no", "line", "p.station_id", "p.fuel_name", "p.is_self", "p.corrupt")
-    types = stations.select("station_id", F.col("station_type").alias("_type"))
+def judged_lines(snapshots: DataFrame, stations: DataFrame) -> DataFrame:
+    """Every streamed price line, parsed and enriched, with the first rule it fails as ``reason``.
+
+    The lines without a reason are the clean rows. Lines without a station id
+    match nothing in the registry; a second key spreads them, so that they
+    don't all meet in one task.
+    """
+    lines = snapshot_lines(snapshots.select("hash", "partition", "received_at", "snapshot_date", "body"))
+    parsed = lines.withColumn("p", parse_price_line("line")).select(
+        *lines.columns, "p.fuel_name", "p.price", "p.is_self", "p.corrupt", "p.station_id",
+        F.when(F.col("p.station_id").isNull(), F.concat("hash", "line_no")).otherwise("").alias("_spread"))
+    known = stations.select(F.col("station_id").alias("_station"), F.lit("").alias("_none"),
+                            F.col("station_type").alias("_type"), *REGISTRY_ATTRIBUTES)
+    matched = parsed.join(known, (F.coalesce("station_id", F.lit(0)) == F.col("_station"))
+                          & (F.col("_spread") == F.col("_none")), "left")
     reason = (F.when(F.col("line") == "", F.lit(REJECT_EMPTY))
               .when(~F.coalesce(F.col("is_self") == 1, F.lit(False)), F.lit(REJECT_NOT_SELF))
               .when(~F.coalesce(kept_fuel(), F.lit(False)), F.lit(REJECT_OTHER_FUEL))
-              .when(F.col("_type").isNull(), F.lit(REJECT_UNKNOWN_STATION))
+              .when(F.col("_station").isNull() | F.col("_type").isNull(), F.lit(REJECT_UNKNOWN_STATION))
               .when(F.col("_type") != ROAD_STATION_TYPE, F.lit(REJECT_NOT_ROAD)))
-    return (parsed.join(types, "station_id", "left")
-            .select("hash", "line_no", reason.alias("reason"),
-                    F.when(F.col("line") == "", F.lit(False)).otherwise(F.col("corrupt")).alias("corrupt"))
-            .filter(F.col("reason").isNotNull()))
+    return matched.withColumns({
+        "reason": reason, "corrupt": F.when(F.col("line") == "", F.lit(False)).otherwise(F.col("corrupt")),
+        "fuel": encode_fuel("fuel_name")}).select(*CLEAN_LIVE_COLUMNS, "corrupt", "reason")
+
+
+def live_line_rejects(snapshots: DataFrame, stations: DataFrame) -> DataFrame:
+    """Every streamed price line that does not become a clean row, with the first rule it fails."""
+    return judged_lines(snapshots, stations).select("hash", "line_no", "reason", "corrupt").filter(F.col("reason").isNotNull())

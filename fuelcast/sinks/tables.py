@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from fuelcast.operators.documents import document_id
-from fuelcast.schemas import DOCUMENT_COLUMNS, HISTORY_COLUMNS, MODEL_COLUMNS
+from fuelcast.schemas import DOCUMENT_COLUMNS, FORECAST_SINK_SCHEMA, HISTORY_COLUMNS, MODEL_COLUMNS
 
 BOOTSTRAP_BATCH = -1
 FILE_FORMATS = ("parquet", "orc", "json")
@@ -140,8 +140,11 @@ def write_forecasts(docs: DataFrame, sink: str, batch_id: int, fmt: str = "parqu
 
 def read_forecasts(spark: SparkSession, sink: str, batch_id: int | None = None,
                    fmt: str = "parquet") -> DataFrame:
-    """Published documents, optionally of one batch."""
-    df = spark.read.format(fmt).load(sink)
+    """Published documents, optionally of one batch.
+
+    Formats without types of their own, such as JSON, get those of the documents.
+    """
+    df = spark.read.schema(FORECAST_SINK_SCHEMA).format(fmt).load(sink)
     if batch_id is not None:
         df = df.filter(F.col("batch_id") == batch_id)
     return df.select(*DOCUMENT_COLUMNS)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fuelcast.functions.columns import banner_date, utc_date
+from fuelcast.functions.columns import banner_date, read_utc_time, utc_date
 from fuelcast.schemas import MESSAGE_SCHEMA
 
 DECODED_COLUMNS = ("partition", "offset", "timestamp", "hash", "received_at",
@@ -41,6 +41,12 @@ def read_messages(spark: SparkSession, path: str | None = None, fmt: str = "parq
 
 
 END_MARK = "end of message"
+ENVELOPE = "array<struct<hash: variant, `@timestamp`: variant, event: struct<original: variant>>>"
+
+
+def _text_of(value: F.Column) -> F.Column:
+    """The text of a variant that holds a string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -51,27 +57,37 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     complete value, so the text is parsed as the first element of an array
     whose second is a known mark: anything after the object displaces it. The
     parsed value passes through ``inline``, below which Spark moves no filter,
-    so every body is parsed once. ``received_at`` is ``@timestamp`` as an
-    instant; ``snapshot_date`` comes from the body's banner line, else from the
-    UTC date of ``received_at``.
+    so every body is parsed once. Only where that parser gives up, as it does
+    when an object repeats a key, a second one reads the needed fields; the
+    last of equal keys counts. ``received_at`` is ``@timestamp`` as an instant,
+    UTC if it names no zone; ``snapshot_date`` comes from the body's banner
+    line, else from the UTC date of ``received_at``.
     """
     text = F.when(F.is_valid_utf8("value"), F.col("value").cast("string"))
-    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{END_MARK}"]')))
+
+    def marked(mark: str) -> F.Column:
+        return F.concat(F.lit("["), text, F.lit(f", {mark}]"))
+
+    whole = F.try_parse_json(marked(f'"{END_MARK}"'))
     once = messages.select("*", F.inline(F.array(F.struct(whole.alias("_whole")))))
-    ends = F.try_variant_get("_whole", "$[1]", "string") == END_MARK
-    parsed = once.select("*", F.when(ends, F.col("_whole")).alias("_v"))
-    hash_ok = F.schema_of_variant(F.variant_get("_v", "$[0].hash", "variant")) == "STRING"
-    body_ok = F.schema_of_variant(F.variant_get("_v", "$[0].event.original", "variant")) == "STRING"
+    again = F.when(F.col("_whole").isNull(), F.from_json(marked(f'{{"hash": "{END_MARK}"}}'), ENVELOPE))
+    once = once.select("*", F.inline(F.array(F.struct(again.alias("_again")))))
+    first, end = F.get("_again", F.lit(0)), F.get("_again", F.lit(1))
+    ends = F.coalesce(F.try_variant_get("_whole", "$[1]", "string") == END_MARK,
+                      (F.size("_again") == 2) & (_text_of(end["hash"]) == END_MARK), F.lit(False))
+
+    def field(path: str, other: F.Column) -> F.Column:
+        return F.when(ends, F.coalesce(_text_of(F.variant_get("_whole", f"$[0]{path}", "variant")), _text_of(other)))
+
+    fields = once.select(
+        "partition", "offset", "timestamp", "value", ends.alias("_ends"), field(".hash", first["hash"]).alias("hash"),
+        field("['@timestamp']", first["@timestamp"]).alias("sent"),
+        field(".event.original", first["event"]["original"]).alias("body"))
     reason = (F.when(F.col("value").isNull(), F.lit(REASON_NULL_VALUE))
-              .when(F.col("_v").isNull(), F.lit(REASON_BAD_JSON))
-              .when(~F.coalesce(hash_ok & body_ok, F.lit(False)), F.lit(REASON_MISSING_FIELD)))
-    decoded = parsed.select(
-        "partition", "offset", "timestamp",
-        reason.alias("reason"),
-        F.try_variant_get("_v", "$[0].hash", "string").alias("hash"),
-        F.try_to_timestamp(F.try_variant_get("_v", "$[0]['@timestamp']", "string")).alias("received_at"),
-        F.try_variant_get("_v", "$[0].event.original", "string").alias("body"),
-    )
+              .when(~F.col("_ends"), F.lit(REASON_BAD_JSON))
+              .when(F.col("hash").isNull() | F.col("body").isNull(), F.lit(REASON_MISSING_FIELD)))
+    decoded = fields.select("partition", "offset", "timestamp", reason.alias("reason"), "hash",
+                            read_utc_time("sent").alias("received_at"), "body")
     return decoded.withColumn(
         "snapshot_date", F.coalesce(banner_date("body"), utc_date("received_at")))
 

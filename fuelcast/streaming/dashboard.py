@@ -12,29 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from fuelcast.schemas import FORECAST_SINK_SCHEMA
 from fuelcast.sinks.tables import write_batch_partition
 
-FORECAST_SINK_SCHEMA = T.StructType([
-    T.StructField("hash", T.StringType()),
-    T.StructField("line_no", T.IntegerType()),
-    T.StructField("snapshot_date", T.DateType()),
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("station_id", T.LongType()),
-    T.StructField("fuel_name", T.StringType()),
-    T.StructField("price", T.DoubleType()),
-    T.StructField("prediction", T.DoubleType()),
-    T.StructField("operator", T.StringType()),
-    T.StructField("brand", T.StringType()),
-    T.StructField("station_name", T.StringType()),
-    T.StructField("address", T.StringType()),
-    T.StructField("municipality", T.StringType()),
-    T.StructField("location", T.ArrayType(T.DoubleType())),
-    T.StructField("batch_id", T.IntegerType()),
-])
-
-
 def bucket_counts(docs: DataFrame, interval: str = "1 hour") -> DataFrame:
     """Documents per event-time bucket."""
     return (docs.groupBy(F.window("ts", interval).start.alias("bucket_start"))

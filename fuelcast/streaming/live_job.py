@@ -7,24 +7,27 @@ the length of the history:
 1. keep the first message of every snapshot hash in the batch and drop
    hashes an earlier batch already processed (the processed snapshots are a
    table partitioned by batch id, so this holds across restarts and replays);
-2. take the series state before the batch's earliest snapshot date: per series,
+2. parse the lines of these snapshots once and store them, with the reason for
+   those that are no clean rows; everything below reads this table;
+3. take the series state before the batch's earliest snapshot date: per series,
    the additive moment sums of all its earlier history pairs and its last (seq,
    y, date). Every series' model follows from the sums in closed form, so
    nothing refits on the whole history;
-3. clean, score and publish the batch's documents, and store the lines that
-   did not become clean rows (with the reason) beside them;
-4. roll every series forward from that state through all dates from the
+4. score and publish the batch's documents;
+5. roll every series forward from that state through all dates from the
    earliest one on, with every snapshot accepted for them so far, and replace
    these dates in the history. A date thus stays open: when a day's extracts
    arrive in several batches, or a day arrives late, the history is the same as
    if all had come at once;
-5. keep the state before the newest date for the next batch. Only a snapshot
-   older than that date makes a batch sum up the history itself.
+6. keep the state before the newest date for the next batch. Only a snapshot
+   older than that date makes a batch sum up the history itself;
+7. mark the batch as finished. A batch that was stopped before its mark runs
+   again and replaces what it left behind; one that has its mark is never run
+   again, so replaying it changes nothing, however many batches came after.
 
-Outputs of a batch replace its own partition or whole dates, and it reads only
-state of earlier batches, so a retried batch id reproduces the same output.
 The stream's progress lives in its checkpoint; restarting with the same
-checkpoint resumes after the last committed batch.
+checkpoint resumes after the last committed batch. ``refit_service`` then gives
+every series its model over the whole history and its next price.
 """
 
 from __future__ import annotations
@@ -35,15 +38,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 from pyspark.storagelevel import StorageLevel
 
-from fuelcast.operators.clean import clean_envelopes
 from fuelcast.operators.documents import forecast_documents
 from fuelcast.operators.history import (
     last_row_columns, live_dates, live_day_prices, roll_forward_from_tail,
 )
-from fuelcast.operators.quality import live_line_rejects
+from fuelcast.operators.quality import judged_lines
 from fuelcast.operators.models import (
     MOMENT_NAMES, add_moments, fit_series_models, models_from_moments, moment_sums, score_prices,
 )
@@ -54,6 +55,9 @@ from fuelcast.sinks.tables import (
 from fuelcast.sources.envelopes import DECODED_COLUMNS, decode_messages, first_arrivals, read_messages
 
 SERIES_KEYS = ("station_id", "fuel")
+SERIES_FORECAST_SCHEMA = ("station_id long, fuel int, n_pairs long, slope double, intercept double, last_price double, "
+                          "next_price double, batch_id int")
+SERIES_FORECAST_COLUMNS = ("station_id", "fuel", "n_pairs", "slope", "intercept", "last_price", "next_price")
 STATE_COLUMNS = SERIES_KEYS + MOMENT_NAMES + ("seq", "y", "snapshot_date")
 
 
@@ -67,8 +71,10 @@ class LivePaths:
     snapshots: str
     models: str
     checkpoint: str
+    lines: str
+    finished: str
+    series: str
     quarantine: str | None = None
-    rejects: str | None = None
 
     @staticmethod
     def under(root: str) -> "LivePaths":
@@ -76,7 +82,8 @@ class LivePaths:
         return LivePaths(history=f"{root}/history", state=f"{root}/series_state",
                          forecasts=f"{root}/forecasts", snapshots=f"{root}/snapshots",
                          models=f"{root}/models", checkpoint=f"{root}/checkpoint",
-                         quarantine=f"{root}/quarantine", rejects=f"{root}/line_rejects")
+                         lines=f"{root}/lines", finished=f"{root}/finished_batches",
+                         series=f"{root}/series_forecasts", quarantine=f"{root}/quarantine")
 
 
 # -- series state -----------------------------------------------------------------
@@ -174,24 +181,44 @@ def new_snapshots(spark: SparkSession, decoded: DataFrame, batch_id: int, paths:
                 .join(firsts.select("hash"), "hash", "left_semi"))
         firsts = firsts.join(seen, "hash", "left_anti")
     write_batch_partition(firsts, paths.snapshots, batch_id)
-    return accepted_snapshots(spark, paths, firsts.schema).filter(F.col("batch_id") == batch_id).drop("batch_id")
+    stored = spark.read.schema(batch_schema(firsts.schema)).parquet(paths.snapshots)
+    return stored.filter(F.col("batch_id") == batch_id).drop("batch_id")
 
 
-def accepted_snapshots(spark: SparkSession, paths: LivePaths, schema: StructType) -> DataFrame:
-    """All snapshots processed so far, with the batch that accepted each; empty if there are none yet."""
-    return spark.read.schema(batch_schema(schema)).parquet(paths.snapshots)
+def store_lines(spark: SparkSession, snapshots: DataFrame, stations: DataFrame, batch_id: int, paths: LivePaths) -> DataFrame:
+    """Parse and judge the lines of a batch's snapshots, store them, and return the lines of all batches so far."""
+    lines = judged_lines(snapshots, stations)
+    write_batch_partition(lines, paths.lines, batch_id)
+    return spark.read.schema(batch_schema(lines.schema)).parquet(paths.lines)
+
+
+def read_line_rejects(spark: SparkSession, paths: LivePaths) -> DataFrame:
+    """The lines of all batches that did not become clean rows, with the reason."""
+    return spark.read.parquet(paths.lines).filter(F.col("reason").isNotNull()).select("hash", "line_no", "reason", "corrupt")
+
+
+def is_finished(spark: SparkSession, batch_id: int, paths: LivePaths) -> bool:
+    """Whether a batch has its mark."""
+    return table_exists(spark, f"{paths.finished}/batch_id={batch_id}")
+
+
+def mark_finished(spark: SparkSession, batch_id: int, paths: LivePaths) -> None:
+    """Mark a batch as finished; always its last step."""
+    write_batch_partition(spark.range(1).select(F.current_timestamp().alias("finished_at")), paths.finished, batch_id)
 
 
 def process_snapshot_batch(spark: SparkSession, messages: DataFrame, batch_id: int,
                            stations: DataFrame, paths: LivePaths, reuse_models: bool = False,
                            sink_format: str = "parquet",
                            sink_options: dict[str, str] | None = None) -> bool:
-    """Run one micro-batch of raw feed messages; returns False, having written nothing, for an empty batch.
+    """Run one micro-batch of raw feed messages.
 
-    Requires the bootstrap (see ``write_bootstrap``). Rows are scored with
-    models trained on history dated before the batch's earliest snapshot.
+    Returns False, having written no document or history, for a batch without
+    new snapshots and for one that is already finished. Requires the bootstrap
+    (see ``write_bootstrap``). Rows are scored with models trained on history
+    dated before the batch's earliest snapshot.
     """
-    if messages.isEmpty():
+    if is_finished(spark, batch_id, paths) or messages.isEmpty():
         return False
     decoded_all = decode_messages(messages)
     if paths.quarantine:
@@ -201,26 +228,47 @@ def process_snapshot_batch(spark: SparkSession, messages: DataFrame, batch_id: i
     snaps = new_snapshots(spark, decoded_all.filter(F.col("reason").isNull()), batch_id, paths)
     if snaps.isEmpty():
         return False
-    if paths.rejects:
-        write_batch_partition(live_line_rejects(snaps, stations), paths.rejects, batch_id)
-    clean = clean_envelopes(snaps, stations)
+    lines = store_lines(spark, snaps, stations, batch_id, paths)
+    clean = lines.filter(F.col("reason").isNull())
     first_day = snaps.agg(F.min("snapshot_date")).first()[0] or date.max
     state = state_before(spark, paths, batch_id, first_day)
     models = batch_models(spark, state, paths.models, reuse=reuse_models)
-    write_forecasts(forecast_documents(score_prices(clean, models)), paths.forecasts,
+    write_forecasts(forecast_documents(score_prices(clean.filter(F.col("batch_id") == batch_id), models)), paths.forecasts,
                     batch_id, sink_format, sink_options)
-    accepted = accepted_snapshots(spark, paths, snaps.schema).filter(
-        (F.col("batch_id") <= batch_id) & (F.col("snapshot_date") >= F.lit(first_day))).drop("batch_id")
-    rows = clean_envelopes(accepted, stations)
+    rows = clean.filter(F.col("snapshot_date") >= F.lit(first_day))
     newest = rows.agg(F.max("snapshot_date")).first()[0]
     if newest is not None:
         replace_history_dates(roll_forward_from_tail(
             state.select(*SERIES_KEYS, "seq", "y"), live_day_prices(rows), live_dates(rows)), paths.history)
         closed = advance_state(state, read_live_history(spark, paths.history, first_day, newest))
         write_state(closed, paths.state, batch_id, newest)
+    mark_finished(spark, batch_id, paths)
     return True
 
 
+# -- the service between batches --------------------------------------------------------
+
+def refit_service(spark: SparkSession, paths: LivePaths) -> DataFrame:
+    """Every series' model over the whole history, with its last and next price; replaces the saved table.
+
+    The table names the last finished batch it covers. While no other batch has
+    finished since, the saved table is returned unchanged. The next price is
+    null when the last one is a stand-in. The sums of the closed dates come from
+    the series state, so only the history of the open date is read.
+    """
+    done = BOOTSTRAP_BATCH
+    if table_exists(spark, paths.finished):
+        done = spark.read.parquet(paths.finished).agg(F.max("batch_id")).first()[0]
+    if not table_exists(spark, f"{paths.series}/batch_id={done}"):
+        state = state_before(spark, paths, done + 1, date.max)
+        models = models_from_moments(state).join(state.select(*SERIES_KEYS, F.when(F.col("y") > 0, F.col("y")).alias("last_price")),
+                                                 list(SERIES_KEYS))
+        forecasts = models.withColumn("next_price", F.col("intercept") + F.col("slope") * F.col("last_price"))
+        (forecasts.select(*SERIES_FORECAST_COLUMNS).withColumn("batch_id", F.lit(done)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(paths.series))
+    return spark.read.schema(SERIES_FORECAST_SCHEMA).parquet(paths.series).select(*SERIES_FORECAST_COLUMNS)
+
+
 def run_forecast_stream(spark: SparkSession, stations: DataFrame, paths: LivePaths,
                         source_path: str | None = None, source_format: str = "parquet",
                         source_options: dict[str, str] | None = None,

@@ -27,6 +27,23 @@ def test_report_times_in_both_forms(spark):
     assert [r.t for r in rows.collect()] == [dt.datetime(2024, 4, 1, 7, 5, 9)] * 2 + [None] * 3
 
 
+def test_staleness_is_the_same_in_any_time_zone(spark):
+    body = ("Estrazione del 2024-04-02\nheader\n1;Benzina;1.8;1;01/04/2024 12:00:00\n1;Gasolio;1.7;1;2024-04-02 00:00:00\n"
+            "1;Benzina;1e999;1;never\n2;Benzina;1.8;1;01/04/2024 12:00:00")
+    attributes = ("operator", "brand", "station_name", "address", "municipality")
+    stations = spark.createDataFrame([(1, "Stradale"), (2, "Altro")], "station_id long, station_type string").select(
+        "*", *[F.lit("x").alias(c) for c in attributes], F.lit(1.0).alias("lat"), F.lit(1.0).alias("lon"))
+    snapshots = spark.createDataFrame([("h", body)], "hash string, body string").withColumn(
+        "received_at", F.timestamp_seconds(F.lit(1712016000)))  # 2024-04-02 00:00 UTC
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for own in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", own)
+            assert [tuple(r) for r in market.forecast_staleness(snapshots, stations).collect()] == [(1, 3, 1, 6.0, 12.0)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_implausible_prices_against_the_days_median(spark):
     prices = [1.8, 1.9, 1.7, 18.0, 0.0, 0.5, None]
     rows = spark.createDataFrame([("f", i, DAY, i, 0, p) for i, p in enumerate(prices)], "file_name string, line_no int, " + FIRST)

@@ -7,16 +7,22 @@ history must keep gap-free counters with each rolled x equal to the previous y.
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
-from fuelcast.operators.history import history_invariants
+from fuelcast.operators.history import extend_history, history_invariants, history_tail, roll_history_through_live
+from fuelcast.operators.models import fit_series_models
 from fuelcast.plans.forecast import forecast_documents
 from fuelcast.plans.inputs import inputs
+from fuelcast.plans.streams import publish_forecasts
 from fuelcast.session import run_folder
 from fuelcast.sinks.tables import read_forecasts, read_history
 from fuelcast.streaming.dedup import run_first_arrivals
+from fuelcast.streaming import live_job
 from fuelcast.streaming.live_job import (
-    LivePaths, process_snapshot_batch, run_forecast_stream, write_bootstrap,
+    LivePaths, ensure_bootstrap, process_snapshot_batch, read_line_rejects, refit_service, run_forecast_stream, write_bootstrap,
 )
 
 
@@ -72,7 +78,7 @@ def test_stream_publishes_each_row_once_and_survives_restart(spark, sf0001):
     assert read_forecasts(spark, paths.forecasts).count() == before_docs
     assert read_history(spark, paths.history).count() == before_hist
 
-    rejects = spark.read.parquet(paths.rejects).select("hash", "line_no")
+    rejects = read_line_rejects(spark, paths).select("hash", "line_no")
     published = read_forecasts(spark, paths.forecasts).select("hash", "line_no")
     assert rejects.count() == rejects.distinct().count() > 0
     assert rejects.join(published, ["hash", "line_no"]).count() == 0
@@ -162,7 +168,7 @@ def test_empty_batch_writes_nothing(spark, sf0001):
     write_bootstrap(spark, paths, src.history())
     empty = src.messages().limit(0)
     assert process_snapshot_batch(spark, empty, 0, src.stations(), paths) is False
-    for table in (paths.forecasts, paths.snapshots, paths.quarantine, paths.rejects, paths.models):
+    for table in (paths.forecasts, paths.snapshots, paths.quarantine, paths.lines, paths.finished, paths.models):
         assert not table_exists(spark, table)
     assert read_history(spark, paths.history).count() == read_history(spark, paths.history, batch=-1).count()
 
@@ -188,6 +194,76 @@ def test_history_does_not_depend_on_how_the_feed_is_split(spark, sf0001):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def _contents(spark, paths):
+    """History and documents, whatever the order of their rows."""
+    return (Counter(map(tuple, read_history(spark, paths.history).collect())),
+            Counter(map(str, read_forecasts(spark, paths.forecasts).collect())))
+
+
+def test_replaying_any_batch_changes_nothing(spark, sf0001):
+    src = inputs(spark, sf0001)
+    paths = LivePaths.under(run_folder(spark, "live-replay"))
+    write_bootstrap(spark, paths, src.history())
+    batches = [src.messages().where(f"offset % 3 = {k}") for k in range(3)]
+    for k, batch in enumerate(batches):
+        process_snapshot_batch(spark, batch, k, src.stations(), paths)
+    before = _contents(spark, paths)
+    for k, batch in enumerate(batches):
+        process_snapshot_batch(spark, batch, k, src.stations(), paths)
+        assert _contents(spark, paths) == before
+
+
+def test_a_batch_parses_its_lines_once(spark, sf0001, monkeypatch):
+    src = inputs(spark, sf0001)
+    paths = LivePaths.under(run_folder(spark, "live-once"))
+    write_bootstrap(spark, paths, src.history())
+    plans = []
+    write = live_job.write_batch_partition
+
+    def watched(df, path, *more):
+        plans.append((path, df._jdf.queryExecution().optimizedPlan().toString()))
+        write(df, path, *more)
+
+    monkeypatch.setattr(live_job, "write_batch_partition", watched)
+    process_snapshot_batch(spark, src.messages(), 0, src.stations(), paths)
+    assert [path for path, plan in plans if "posexplode" in plan] == [paths.lines]
+
+
+def test_service_result_does_not_depend_on_runs_or_crashes(spark, sf0001, monkeypatch):
+    """Runs over growing parts of the feed, with repeats and a crash before a batch's mark, against one fit over everything."""
+    src = inputs(spark, sf0001)
+    paths = LivePaths.under(run_folder(spark, "service"))
+    ensure_bootstrap(spark, paths, src.history)
+    boot = refit_service(spark, paths)
+    assert boot.count() == src.history().select("station_id", "fuel").distinct().count()
+    parts = [src.messages().where(c) for c in ("timestamp < '2024-04-06'", "timestamp < '2024-04-12' and offset % 2 = 1", "true")]
+    mark = live_job.mark_finished
+    for k, part in enumerate(parts):
+        if k == 1:
+            monkeypatch.setattr(live_job, "mark_finished", lambda *_: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                process_snapshot_batch(spark, part, k, src.stations(), paths)
+            monkeypatch.setattr(live_job, "mark_finished", mark)
+        process_snapshot_batch(spark, part, k, src.stations(), paths)
+        refit_service(spark, paths)
+    found = refit_service(spark, paths)
+    files = set(found.inputFiles())
+    assert process_snapshot_batch(spark, parts[2], 3, src.stations(), paths) is False
+    assert set(refit_service(spark, paths).inputFiles()) == files
+
+    whole = extend_history(src.history(), roll_history_through_live(src.history(), src.clean_live())).cache()
+    last = {(r.station_id, r.fuel): r.y for r in history_tail(whole).collect()}
+    want = {(r.station_id, r.fuel): r for r in fit_series_models(whole).collect()}
+    got = {(r.station_id, r.fuel): r for r in found.collect()}
+    assert got.keys() == want.keys() and any(r.last_price is None for r in got.values())
+    for key, row in got.items():
+        assert (row.n_pairs, row.slope, row.intercept) == pytest.approx(
+            (want[key].n_pairs, want[key].slope, want[key].intercept), abs=1e-9)
+        price = last[key] if last[key] > 0 else None
+        assert row.last_price == price
+        assert row.next_price == (price and pytest.approx(row.intercept + row.slope * price))
+
+
 def test_a_feed_of_broken_messages_does_not_stop_the_job(spark, sf0001):
     src = inputs(spark, sf0001)
     paths = LivePaths.under(run_folder(spark, "live-broken"))
@@ -219,3 +295,29 @@ def test_text_after_the_message_makes_it_unusable(spark):
                                  "partition int, offset long, timestamp timestamp, value binary")
     reasons = [r.reason for r in decode_messages(rows).orderBy("offset").collect()]
     assert reasons == [None, None] + ["bad_json"] * 6 + ["missing_field"]
+
+
+def test_repeated_keys_and_times_without_a_zone(spark):
+    from fuelcast.sources.envelopes import decode_messages
+
+    # Made-up messages: a repeated key at both levels, then with text after it, then with a number as hash.
+    twice = '{"hash": "b", "hash": "a", "@timestamp": "2024-04-01T00:00:00.250", "event": {"n": 1, "n": 2, "original": "x"}}'
+    texts = [twice, twice + "]", twice + "," + twice, twice.replace('"a"', "5")]
+    rows = spark.createDataFrame([(0, i, None, t.encode()) for i, t in enumerate(texts)],
+                                 "partition int, offset long, timestamp timestamp, value binary")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        found = decode_messages(rows).withColumn("ms", F.unix_millis("received_at")).orderBy("offset").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r.reason for r in found] == [None, "bad_json", "bad_json", "missing_field"]
+    assert (found[0].hash, found[0].body, found[0].ms, str(found[0].snapshot_date)) == ("a", "x", 1711929600250, "2024-04-01")
+
+
+@pytest.mark.parametrize("fmt", ["json", "orc"])
+def test_other_sink_formats_read_back_with_the_same_types(spark, sf0001, fmt):
+    docs = forecast_documents(spark, sf0001)
+    back = publish_forecasts(spark, sf0001, sink_format=fmt)
+    assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in docs.schema]
+    assert Counter(map(str, back.collect())) == Counter(map(str, docs.collect()))
