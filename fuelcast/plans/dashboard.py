@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fuelcast.operators import dashboard as d
+from fuelcast.operators import brands, panels
 from fuelcast.plans.forecast import forecast_documents
+from fuelcast.session import run_folder
+from fuelcast.sinks.tables import write_batch_partition
 
 
 def filter_dashboard(spark: SparkSession, data_dir: str, now=d.DEFAULT_NOW,
@@ -93,3 +98,20 @@ def price_scale(spark: SparkSession, data_dir: str, sigma: float = 3.0) -> DataF
 def latest_per_station(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:
     """The newest document of every station."""
     return d.latest_per_station(forecast_documents(spark, data_dir), n)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, **choice) -> DataFrame:
+    """All panels at once; ``choice`` are the parameters of ``panels.dashboard_refresh``."""
+    return panels.dashboard_refresh(forecast_documents(spark, data_dir), **choice)
+
+
+def brand_trends(spark: SparkSession, data_dir: str, windows: Sequence[int] = brands.WINDOWS, batch_id: int = 0,
+                 path: str | None = None) -> DataFrame:
+    """Stations and typical price of each brand over the last day, week and month.
+
+    The documents' summaries are stored as batch ``batch_id`` of the table at
+    ``path``, replacing that batch, and every window is answered from the table.
+    """
+    path = path or run_folder(spark, "brand_summaries")
+    write_batch_partition(brands.daily_brand_summaries(forecast_documents(spark, data_dir)), path, batch_id)
+    return brands.brand_trends(spark.read.parquet(path), windows)

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fuelcast.operators import history as ops
 from fuelcast.operators.models import fit_series_models as _fit, model_slope_summary as _slopes
+from fuelcast.operators import periods
+from fuelcast.operators.tuning import PENALTIES, tune_regularisation as _tune
 from fuelcast.plans.inputs import inputs
 from fuelcast.session import run_folder
 from fuelcast.sources.archive import parse_snapshot_lines, read_price_archive, read_snapshot_lines
-from fuelcast.sinks.tables import append_history, read_history, write_history
+from fuelcast.sinks.tables import append_history, read_history, stored, write_history
 from fuelcast.streaming.live_job import get_models as _get_models
 
 LIVE_BATCH = 0
@@ -104,3 +109,28 @@ def get_models(spark: SparkSession, data_dir: str, reuse: bool = False,
     """Fit and save the model table at ``path``, or load the one there when ``reuse`` is asked."""
     path = path or run_folder(spark, "models")
     return _get_models(spark, inputs(spark, data_dir).history(), path, reuse=reuse)
+
+
+def tune_regularisation(spark: SparkSession, data_dir: str, penalties: Sequence[float] = PENALTIES) -> DataFrame:
+    """Per fuel, the penalty whose models forecast the archive best, beside the others' errors."""
+    return _tune(inputs(spark, data_dir).history(), lambda errors: stored(errors, run_folder(spark, "forward_errors")), penalties)
+
+
+def price_intervals(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Keep all daily prices as periods during which a price held.
+
+    The archive's days go into the table at ``path`` first, then those of the
+    live feed. A day in both has the archive's prices, and the feed's where
+    the archive has none.
+    """
+    src = inputs(spark, data_dir)
+    path = path or run_folder(spark, "price_periods")
+    day = ["snapshot_date", "station_id", "fuel"]
+    archive = ops.daily_first_prices(src.clean_archive()).select(*day, F.col("price").alias("_a"))
+    live = ops.live_day_prices(src.clean_live()).select(*day, F.col("price").alias("_l"))
+    prices = stored(archive.join(live, day, "full").select(*day, F.coalesce("_a", "_l").alias("price")), run_folder(spark, "day_prices"))
+    live_days = src.snapshots().select("snapshot_date").distinct()
+    archive_days = ops.archive_dates(src.archive_lines()).select("snapshot_date")
+    for days in (archive_days, live_days):
+        periods.keep_days(spark, path, prices.join(F.broadcast(days), "snapshot_date", "left_semi"), days)
+    return periods.read_periods(spark, path)

@@ -1,14 +1,14 @@
-"""Market jobs: price ranks, stale prices and implausible ones."""
+"""Market jobs: price ranks, the cheapest station nearby, map tiles, stale and implausible prices."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fuelcast.operators import market
+from fuelcast.operators import market, nearby, regimes
 from fuelcast.operators.history import daily_first_prices, live_day_prices
 from fuelcast.plans.inputs import inputs
 from fuelcast.session import run_folder
-from fuelcast.sinks.tables import read_quarantine, write_quarantine
+from fuelcast.sinks.tables import read_quarantine, stored, write_quarantine
 
 
 def station_price_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +34,24 @@ def implausible_prices(spark: SparkSession, data_dir: str, factor: float = marke
     path = path or run_folder(spark, "implausible_prices")
     write_quarantine(rows, path)
     return read_quarantine(spark, path, schema=rows.schema)
+
+
+def _newest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = inputs(spark, data_dir)
+    return stored(nearby.newest_prices(src.clean_live(), src.stations()), run_folder(spark, "newest_prices"))
+
+
+def cheapest_nearby(spark: SparkSession, data_dir: str, radius_km: float = nearby.DEFAULT_RADIUS_KM) -> DataFrame:
+    """Per station and fuel, where the fuel is cheapest today within a radius, and the saving."""
+    return nearby.cheapest_nearby(_newest_prices(spark, data_dir), radius_km)
+
+
+def tile_pyramid(spark: SparkSession, data_dir: str, zooms: tuple[int, int] = nearby.DEFAULT_ZOOMS) -> DataFrame:
+    """Today's prices per fuel and map tile, for every zoom."""
+    return nearby.tile_pyramid(_newest_prices(spark, data_dir), zooms)
+
+
+def price_regimes(spark: SparkSession, data_dir: str, penalty: str = regimes.PENALTY) -> DataFrame:
+    """Per station and fuel, the periods of a steady price level and how far each moved."""
+    ranked = station_price_rank(spark, data_dir).select("snapshot_date", "station_id", "fuel", "price")
+    return regimes.price_regimes(stored(ranked, run_folder(spark, "ranked_prices")), penalty)

@@ -46,6 +46,12 @@ def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
         return False
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new table at ``path`` and read it back, for results that several steps need."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # -- history ------------------------------------------------------------------
 
 def write_history(hist: DataFrame, path: str, batch_id: int = BOOTSTRAP_BATCH,
