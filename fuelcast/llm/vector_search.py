@@ -7,11 +7,13 @@ an upper bound of their inner product:
 
     q . c  <=  sum over segments of  n * (mean_q * mean_c + dev_q * dev_c)
 
-Few long segments are compared first, then more and shorter ones, for some
-queries at a time. Only vectors that can still reach the k-th best score so far
-of one of these queries are scored exactly. Queries and vectors meet in blocks
-of bounded size, and no step needs more memory than one number per query and
-vector.
+Before that, each block's vectors are turned so that their first axes carry most
+of what tells them apart; turning changes no distance. The coarsest level takes
+the first few axes as segments of their own and all others as one; each finer
+level splits more axes off. A query keeps those vectors that can still reach its
+k-th best score so far, and only what it keeps after the last level is scored
+exactly, on the integers. Queries and vectors meet in blocks of bounded size, and
+no step needs more memory than one number per query and vector.
 """
 
 from __future__ import annotations
@@ -29,7 +31,8 @@ BEST = 5
 QUERY_EVERY = 50
 BLOCK_QUERIES = 8192
 BLOCK_VECTORS = 16384
-SEGMENTS = (4, 16)
+#: Segments of each level, as shares of a vector's length.
+SEGMENTS = (0.5, 0.75, 0.9)
 QUERIES_AT_ONCE = 128
 
 
@@ -45,45 +48,60 @@ def integer_vectors(vectors: DataFrame) -> DataFrame:
         F.max(whole).alias("parts"))
 
 
-def summaries(parts: np.ndarray, segments: int) -> np.ndarray:
-    """Means and deviations per segment, scaled so that their dot product is the bound."""
-    pieces = np.array_split(parts, min(segments, parts.shape[1]), axis=1)
-    means = [p.mean(axis=1) for p in pieces]
-    columns = [m * np.sqrt(p.shape[1]) for p, m in zip(pieces, means)]
-    columns += [np.sqrt(((p - m[:, None]) ** 2).sum(axis=1)) for p, m in zip(pieces, means)]
-    return np.stack(columns, axis=1)
+def main_axes(vectors: np.ndarray) -> np.ndarray:
+    """An orthogonal matrix that turns ``vectors`` so that the axes with the largest squares come first."""
+    return np.linalg.eigh(vectors.T @ vectors)[1][:, ::-1]
+
+
+def summaries(turned: np.ndarray, segments: int) -> np.ndarray:
+    """Means and deviations per segment, scaled so that their dot product is the bound.
+
+    All segments but the last are single axes, whose mean is the component
+    itself and whose deviation is zero.
+    """
+    rest = turned[:, segments - 1:]
+    mean = rest.mean(axis=1)
+    deviation = np.sqrt(((rest - mean[:, None]) ** 2).sum(axis=1))
+    return np.column_stack([turned[:, :segments - 1], mean * np.sqrt(rest.shape[1]), deviation])
 
 
 def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
-                  best: int = BEST) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``best`` highest scores of each query within a block, ties to the smaller id."""
+                  best: int = BEST, kept: list | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``best`` highest scores of each query within a block, ties to the smaller id.
+
+    ``kept``, if given, receives the number of pairs before the first level and after each.
+    """
     order = np.argsort(ids)
     ids, vectors = ids[order], vectors[order]
-    levels = [(summaries(queries, n), summaries(vectors, n)) for n in SEGMENTS]
+    axes = main_axes(vectors)
+    turned = queries @ axes, vectors @ axes
+    sizes = sorted({max(1, int(vectors.shape[1] * share)) for share in SEGMENTS})
+    levels = [tuple(summaries(side, n) for side in turned) for n in sizes]
+    # What rounding may take from a bound, from the longest vectors of the block.
+    slack = 1e-9 * (1 + np.sqrt((queries ** 2).sum(axis=1).max() * (vectors ** 2).sum(axis=1).max()))
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for start in range(0, len(queries), QUERIES_AT_ONCE):
         part = slice(start, start + QUERIES_AT_ONCE)
         own = query_ids[part, None] == ids
         bounds = levels[0][0][part] @ levels[0][1].T
-        slack = 1e-6 * (1 + np.abs(bounds).max())
         bounds[own] = -np.inf
         first = min(len(ids), 16 * best)
         likely = np.argpartition(-bounds, first - 1, axis=1)[:, :first]
         sure = np.einsum("qd,qcd->qc", queries[part], vectors[likely])
         sure[np.take_along_axis(own, likely, axis=1)] = -np.inf
         floor = np.sort(sure, axis=1)[:, -best] if first >= best else np.full(len(sure), -np.inf)
-        floor = floor[:, None] - slack
-        left = np.flatnonzero((bounds >= floor).any(axis=0))
+        open_ = (bounds >= floor[:, None] - slack) & ~own
+        counts = [open_.size, int(open_.sum())]
         for of_queries, of_vectors in levels[1:]:
-            left = left[(of_queries[part] @ of_vectors[left].T >= floor).any(axis=0)]
-        scores = np.where(own[:, left], -np.inf, queries[part] @ vectors[left].T)
-        least = np.partition(scores, -best, axis=1)[:, -best:].min(axis=1) if len(left) > best else np.full(len(scores), -np.inf)
-        rows, columns = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
-        scores = scores[rows, columns]
-        ranked = np.lexsort((columns, -scores, rows))
-        rows, columns, scores = rows[ranked], columns[ranked], scores[ranked]
-        top = np.arange(len(rows)) - np.searchsorted(rows, rows) < best
-        found.append((query_ids[part][rows[top]], ids[left[columns[top]]], scores[top]))
+            open_ &= of_queries[part] @ of_vectors.T >= floor[:, None] - slack
+            counts.append(int(open_.sum()))
+        if kept is not None:
+            kept.append(counts)
+        for query_id, query, mine in zip(query_ids[part], queries[part], open_):
+            left = np.flatnonzero(mine)
+            scores = vectors[left] @ query
+            top = np.lexsort((left, -scores))[:best]
+            found.append((np.full(len(top), query_id), ids[left[top]], scores[top]))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 

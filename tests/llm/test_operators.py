@@ -20,7 +20,8 @@ def test_search_matches_brute_force(spark):
     draw = np.random.default_rng(2)
     table = {i: np.round(draw.normal(size=7), 1).tolist() for i in range(120)}
     table |= {200: table[3], 201: table[3], 202: [0.5] * 3, 203: None, 204: [float("nan")] * 7, 205: [None] * 7, 206: []}
-    vectors = spark.createDataFrame(list(table.items()) + [(3, table[3])], "vec_id long, embedding array<float>")
+    rows = [(i, v, "x", "y") for i, v in [*table.items(), (3, table[3])]]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, parts string, width string")
     whole = {i: np.floor(np.float32(v).astype(float) * 256) for i, v in table.items()
              if v and None not in v and not np.isnan(v).any()}
     expected = []
@@ -33,6 +34,20 @@ def test_search_matches_brute_force(spark):
     assert vector_search.top_matches(vectors.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_bounds_exclude_most_vectors_and_no_match():
+    draw = np.random.default_rng(5)
+    centres = draw.normal(size=(12, 40)) * 200
+    vectors = np.floor(centres[draw.integers(0, 12, 3000)] + draw.normal(size=(3000, 40)) * 30)
+    ids, kept = np.arange(3000), []
+    found = vector_search.best_of_block(ids[::50], vectors[::50], ids, vectors, 5, kept)
+    scores = vectors[::50] @ vectors.T
+    scores[np.arange(60), ids[::50]] = -np.inf
+    expected = [(50 * q, i, scores[q, i]) for q in range(60) for i in np.lexsort((ids, -scores[q]))[:5]]
+    assert list(zip(*found)) == expected
+    pairs, *levels = np.sum(kept, axis=0)
+    assert list(levels) == sorted(levels, reverse=True) and levels[-1] < 0.1 * pairs
+
+
 def test_mix_reaches_limited_targets(spark):
     pick = random.Random(1)
     rows = [(i, "word " * pick.randrange(1, 30), "abcde"[min(i % 12, 4)]) for i in range(3000)]
