@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 STEPS_PER_OCTAVE = 64
+#: Above any step's distance from zero, so that steps of positive and negative values never mix.
+FAR = 1 << 20
 
 
 def exact_medians(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """``keys`` and the ``median`` of the non-null, non-negative ``value`` of each group.
+    """``keys`` and the ``median`` of the non-null ``value`` of each group.
 
     For an even count it is the mean of the middle two. The built-in median
     holds all distinct values of a group in one task. Here values are first
@@ -17,7 +19,8 @@ def exact_medians(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     doesn't change; only values of the steps that hold the middle are then
     ordered. ``rows`` are read twice.
     """
-    step = F.when(F.col(value) > 0, F.floor(F.log2(value) * STEPS_PER_OCTAVE)).otherwise(F.lit(-(1 << 40)))
+    size = F.floor(F.log2(F.abs(value)) * STEPS_PER_OCTAVE) + FAR
+    step = F.when(F.col(value) > 0, size).when(F.col(value) < 0, -size).otherwise(F.lit(0))
     valued = rows.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_value"), step.alias("_step"))
     by_step = Window.partitionBy(*keys).orderBy("_step")
     counts = valued.groupBy(*keys, "_step").agg(F.count(F.lit(1)).alias("_n")).select(

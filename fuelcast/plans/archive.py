@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fuelcast.operators import quality
+from fuelcast.operators import quality, repair
 from fuelcast.operators.clean import clean_live_prices as _clean_live
 from fuelcast.operators.history import (
     daily_first_prices as _daily_first,
@@ -14,9 +14,10 @@ from fuelcast.operators.history import (
 )
 from fuelcast.plans.inputs import inputs
 from fuelcast.session import run_folder
-from fuelcast.sinks.tables import read_quarantine, write_quarantine
+from fuelcast.sinks.tables import read_quarantine, stored, write_quarantine
 from fuelcast.sources.archive import strip_banner as _strip_banner
-from fuelcast.sources.registry import REGISTRY_COLUMNS
+from fuelcast.sources.registry import REGISTRY_COLUMNS, validate_registry
+from fuelcast.sources.tables import stations_path
 
 
 def read_price_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +106,11 @@ def station_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     src = inputs(spark, data_dir)
     return quality.station_presence(src.archive_rows(), src.stations(), src.calendar(),
                                     src.history())
+
+
+def repair_registry(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Repair types, places and positions of the registry, and write it to ``path``, usable in place of the original."""
+    stations = validate_registry(spark.read.parquet(stations_path(data_dir)))
+    repaired = repair.repair_registry(stations, lambda rows: stored(rows, run_folder(spark, "tidy_stations")))
+    return stored(repaired, path or run_folder(spark, "repaired_registry")).select(
+        "station_id", "station_type", "municipality", "province", "lat", "lon", "position_source")

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelcast.operators import evaluation
+from fuelcast.operators import evaluation, shared_model
 from fuelcast.operators.documents import forecast_documents as _documents
+from fuelcast.operators.history import daily_first_prices
 from fuelcast.operators.models import score_prices
 from fuelcast.plans.inputs import inputs
+from fuelcast.session import run_folder
+from fuelcast.sinks.tables import stored
 
 
 def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +62,18 @@ def walk_forward_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live rows scored with models trained on all history dated before their snapshot."""
     src = inputs(spark, data_dir)
     return evaluation.walk_forward_forecasts(src.history(), src.clean_live())
+
+
+def shared_model_forecast(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Tomorrow's price of every live series from one model learnt from all stations, beside what it then was.
+
+    The model, with its weights as of each day, replaces the one saved at ``path``.
+    """
+    src = inputs(spark, data_dir)
+    days = stored(shared_model.series_days(daily_first_prices(src.clean_archive()), src.clean_live()),
+                  run_folder(spark, "series_days"))
+    rows = stored(shared_model.model_inputs(days), run_folder(spark, "model_inputs"))
+    path = path or run_folder(spark, "shared_model")
+    model = shared_model.learn_shared_model(rows)
+    model.write.mode("overwrite").parquet(path)
+    return shared_model.shared_model_forecast(rows, spark.read.schema(model.schema).parquet(path))

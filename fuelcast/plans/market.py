@@ -1,11 +1,12 @@
-"""Market jobs: price ranks, the cheapest station nearby, map tiles, stale and implausible prices."""
+"""Market jobs: price ranks, weekly prices, the cheapest station nearby, map tiles, stale and implausible prices."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fuelcast.operators import market, nearby, regimes
+from fuelcast.operators import market, nearby, regimes, weekly
 from fuelcast.operators.history import daily_first_prices, live_day_prices
+from fuelcast.operators.parse import parse_price_lines, snapshot_lines
 from fuelcast.plans.inputs import inputs
 from fuelcast.session import run_folder
 from fuelcast.sinks.tables import read_quarantine, stored, write_quarantine
@@ -55,3 +56,10 @@ def price_regimes(spark: SparkSession, data_dir: str, penalty: str = regimes.PEN
     """Per station and fuel, the periods of a steady price level and how far each moved."""
     ranked = station_price_rank(spark, data_dir).select("snapshot_date", "station_id", "fuel", "price")
     return regimes.price_regimes(stored(ranked, run_folder(spark, "ranked_prices")), penalty)
+
+
+def weekly_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, the typical price of every fuel for the whole area, each province and each municipality."""
+    src = inputs(spark, data_dir)
+    lines = snapshot_lines(src.snapshots().select("hash", "partition", "snapshot_date", "body"))
+    return weekly.weekly_price_report(src.archive_rows(), parse_price_lines(lines), src.stations())

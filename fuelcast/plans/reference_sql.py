@@ -382,6 +382,63 @@ CROSS JOIN (VALUES (0), (1)) f(fuel)
 LEFT JOIN rb_first a ON a.station_id = n.station_id AND a.fuel = f.fuel AND a.snapshot_date = n.d1
 LEFT JOIN rb_first b ON b.station_id = n.station_id AND b.fuel = f.fuel AND b.snapshot_date = n.d2""")
 
+REPAIR_REGISTRY_SQL = """
+WITH tidy AS (
+  SELECT station_id, municipality, province, station_type,
+         upper(left(trim(station_type), 1)) || lower(substr(trim(station_type), 2)) AS kind,
+         nfc_normalize(upper(trim(municipality))) AS town,
+         lat IS NULL OR lon IS NULL OR (lat = 0 AND lon = 0) AS missing, lat, lon
+  FROM fuel_stations
+),
+middle AS (SELECT median(lat) AS c_lat, median(lon) AS c_lon FROM tidy WHERE NOT missing),
+judged AS (
+  SELECT t.*, NOT missing AND abs(lat - c_lon) < abs(lat - c_lat) AND abs(lon - c_lat) < abs(lon - c_lon) AS swapped
+  FROM tidy t, middle
+),
+placed AS (
+  SELECT *, CASE WHEN swapped THEN lon WHEN NOT missing THEN lat END AS new_lat,
+         CASE WHEN swapped THEN lat WHEN NOT missing THEN lon END AS new_lon
+  FROM judged
+),
+towns AS (SELECT town, median(new_lat) AS t_lat, median(new_lon) AS t_lon FROM placed GROUP BY town)
+SELECT station_id, kind AS station_type, town AS municipality, upper(trim(province)) AS province,
+       coalesce(new_lat, t_lat) AS lat, coalesce(new_lon, t_lon) AS lon,
+       CASE WHEN swapped THEN 'swapped' WHEN NOT missing THEN 'given' WHEN t_lat IS NOT NULL THEN 'estimated'
+            ELSE 'none' END AS position_source
+FROM placed LEFT JOIN towns USING (town)"""
+
+WEEKLY_PRICE_REPORT_SQL = with_views(ARCHIVE_READ + "," + LIVE_LINES + """,
+reported AS (
+  SELECT snapshot_date, station_id, fuel_name, is_self, price, 0 AS source, file_name AS k1, line_no AS k2, '' AS k3
+  FROM archive_read
+  UNION ALL
+  SELECT snapshot_date, station_id, fuel_name, is_self, price, 1, lpad(CAST("partition" AS VARCHAR), 10, '0'), line_no, hash
+  FROM parsed_lines
+),
+firsts AS (
+  SELECT snapshot_date, station_id, upper(trim(fuel_name, ' ' || chr(160) || chr(9))) AS product, is_self,
+         arg_min(price, (source, k1, k2, k3)) AS price
+  FROM reported WHERE price > 0 AND is_self IN (0, 1) AND fuel_name IS NOT NULL GROUP BY ALL
+),
+placed AS (
+  SELECT f.*, CAST(date_trunc('week', snapshot_date) AS DATE) AS week_start,
+         nfc_normalize(upper(trim(s.province))) AS province, nfc_normalize(upper(trim(s.municipality))) AS municipality
+  FROM firsts f JOIN fuel_stations s USING (station_id)
+),
+areas AS (
+  SELECT *, 'all' AS level, '' AS area FROM placed
+  UNION ALL SELECT *, 'province', province FROM placed
+  UNION ALL SELECT *, 'municipality', municipality FROM placed
+),
+weeks AS (
+  SELECT week_start, product, is_self, level, area, count(DISTINCT station_id) AS n_stations, median(price) AS mid
+  FROM areas GROUP BY ALL
+)""", """
+SELECT w.week_start, w.product, w.is_self, w.level, w.area, w.n_stations, round(w.mid, 4) AS median_price,
+       round(w.mid - b.mid, 4) AS change
+FROM weeks w LEFT JOIN weeks b ON b.week_start = w.week_start - 7 AND b.product = w.product
+  AND b.is_self = w.is_self AND b.level = w.level AND b.area = w.area""")
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL by query name."""
@@ -435,6 +492,8 @@ def reference_sql() -> dict[str, str]:
         "malformed_price_lines": MALFORMED_PRICE_LINES_SQL,
         "archive_file_report": ARCHIVE_FILE_REPORT_SQL,
         "registry_quality": REGISTRY_QUALITY_SQL,
+        "repair_registry": REPAIR_REGISTRY_SQL,
+        "weekly_price_report": WEEKLY_PRICE_REPORT_SQL,
         "station_presence": STATION_PRESENCE_SQL,
         "broken_envelopes": BROKEN_ENVELOPES_SQL,
         "late_snapshots": LATE_SNAPSHOTS_SQL,
