@@ -135,8 +135,7 @@ def registry_quality(stations: DataFrame) -> DataFrame:
     """Registry rows with at least one quality flag.
 
     Unicode normalisation has no built-in Spark expression, so the NFC test is
-    the one vectorised pandas UDF of the package; it runs on the registry
-    only.
+    a vectorised pandas UDF; it runs on the registry only.
     """
     lat, lon = F.col("lat"), F.col("lon")
     flags = stations.select(

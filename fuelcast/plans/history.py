@@ -61,7 +61,7 @@ def roll_history_through_live(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_folder(spark, "history")
     write_history(src.history(), path)
     bootstrap = read_history(spark, path)
-    append_history(ops.roll_history_through_live(bootstrap, src.clean_live()), path, LIVE_BATCH)
+    append_history(ops.roll_history_through_live(bootstrap, src.stored_live_prices()), path, LIVE_BATCH)
     return read_history(spark, path, batch=LIVE_BATCH)
 
 

@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from fuelcast.operators.clean import clean_archive_prices, clean_envelopes
 from fuelcast.operators.history import build_history, snapshot_calendar
 from fuelcast.operators.models import fit_series_models
+from fuelcast.session import run_folder
+from fuelcast.sinks.tables import stored
 from fuelcast.sources.archive import read_archive_lines, read_price_archive
 from fuelcast.sources.envelopes import decode_envelope_stream, first_arrivals, read_messages
 from fuelcast.sources.registry import load_station_registry
 from fuelcast.sources.tables import archive_path, envelopes_path, stations_path
 
+LIVE_PRICE_COLUMNS = ("hash", "partition", "snapshot_date", "line_no", "station_id", "fuel", "price")
+
 
 @dataclass
 class Inputs:
@@ -63,6 +67,10 @@ class Inputs:
     def clean_live(self) -> DataFrame:
         return clean_envelopes(self.snapshots(), self.stations())
 
+    def stored_live_prices(self) -> DataFrame:
+        """The clean live rows without registry columns, written once for jobs that pass over them repeatedly."""
+        return stored(self.clean_live().select(*LIVE_PRICE_COLUMNS), run_folder(self.spark, "live_prices"))
+
 
 def inputs(spark: SparkSession, data_dir: str) -> Inputs:
     """The derived inputs of one data folder."""

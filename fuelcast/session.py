@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 # Settings every job of this package expects: UTC time, adaptive execution
 # (runtime re-planning, partition coalescing and skew-join splitting) and an
-# Arrow-backed Python boundary for the one pandas UDF.
+# Arrow-backed Python boundary for the few pandas UDFs.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
