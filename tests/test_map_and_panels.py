@@ -10,6 +10,7 @@ import random
 import statistics
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +49,23 @@ def test_cheapest_nearby_equals_all_pairs(spark, lat, lon, spread):
         assert got.distance_km == pytest.approx(best[3], abs=1e-6) and got.saving == pytest.approx(row[2] - best[0])
 
 
+def test_crowded_stations_are_not_paired(spark):
+    """Many stations within reach of each other, some at one spot: right figures without a row per pair."""
+    pick = np.random.default_rng(4)
+    at = np.round(pick.normal((37.5, 15.0), 0.03, (1500, 2)), 3)
+    at[:300] = at[0]
+    price = pick.choice([1.5, 1.6, 1.7, 1.8], len(at), p=[0.002, 0.098, 0.4, 0.5])
+    found = nearby.cheapest_nearby(spark.createDataFrame([(i, 0, float(price[i]), *map(float, at[i])) for i in range(len(at))], PRICES), 2.0)
+    assert "Join Inner" not in found._jdf.queryExecution().optimizedPlan().toString()
+    up, east = np.radians(at).T
+    half = np.sin((up[:, None] - up) / 2) ** 2 + np.cos(up)[:, None] * np.cos(up) * np.sin((east[:, None] - east) / 2) ** 2
+    near = 2 * 6371 * np.arcsin(np.sqrt(half)) <= 2
+    got = {r.station_id: (r.n_near, r.best_station_id, r.best_price) for r in found.collect()}
+    for i in range(len(at)):
+        best = min((price[j], j != i, j) for j in np.flatnonzero(near[i]))
+        assert got[i] == (near[i].sum() - 1, best[2], best[0])
+
+
 def test_every_zoom_equals_a_direct_count(spark):
     pick = random.Random(9)
     rows = [(i, 0, pick.choice([1.5, 1.6]), pick.uniform(-85, 85), pick.uniform(-180, 179.9)) for i in range(80)]
