@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fuelcast.operators.history import archive_order, first_prices, live_order
+from fuelcast.operators.history import first_archive_prices, first_prices, live_order, number_files
 from fuelcast.operators.repair import area_name
 
 SERIES = ("station_id", "product", "is_self")
@@ -30,7 +30,7 @@ def weekly_price_report(archive_rows: DataFrame, live_rows: DataFrame, stations:
     (``all``), its province and its municipality.
     """
     day = ["snapshot_date", *SERIES]
-    archive = first_prices(product_prices(archive_rows), day, ["file_name"], archive_order)
+    archive = first_archive_prices(product_prices(archive_rows), day, number_files(archive_rows))
     live = first_prices(product_prices(live_rows), day, ["partition", "hash"], live_order)
     both = archive.withColumn("_source", F.lit(0)).unionByName(live.withColumn("_source", F.lit(1)))
     daily = both.groupBy(*day).agg(F.min_by("price", "_source").alias("price")).withColumn(

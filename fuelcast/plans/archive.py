@@ -56,19 +56,24 @@ def missing_snapshot_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _missing_dates(inputs(spark, data_dir).archive_lines())
 
 
+def _first_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = inputs(spark, data_dir)
+    return _daily_first(src.clean_archive(), src.archive_files())
+
+
 def daily_first_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """First non-null price per day, station and fuel in file order, with the number of priced rows."""
-    return _daily_first(inputs(spark, data_dir).clean_archive())
+    return _first_prices(spark, data_dir)
 
 
 def daily_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and fuel: reporting series and their low, high and mean first price."""
-    return _daily_stats(_daily_first(inputs(spark, data_dir).clean_archive()))
+    return _daily_stats(_first_prices(spark, data_dir))
 
 
 def price_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and fuel, the archive days whose first price changed, with the previous price and gap."""
-    return _price_changes(_daily_first(inputs(spark, data_dir).clean_archive()))
+    return _price_changes(_first_prices(spark, data_dir))
 
 
 def malformed_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:

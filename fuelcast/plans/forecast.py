@@ -70,7 +70,7 @@ def shared_model_forecast(spark: SparkSession, data_dir: str, path: str | None =
     The model, with its weights as of each day, replaces the one saved at ``path``.
     """
     src = inputs(spark, data_dir)
-    days = stored(shared_model.series_days(daily_first_prices(src.clean_archive()), src.clean_live()),
+    days = stored(shared_model.series_days(daily_first_prices(src.clean_archive(), src.archive_files()), src.clean_live()),
                   run_folder(spark, "series_days"))
     rows = stored(shared_model.model_inputs(days), run_folder(spark, "model_inputs"))
     path = path or run_folder(spark, "shared_model")

@@ -126,7 +126,7 @@ def price_intervals(spark: SparkSession, data_dir: str, path: str | None = None)
     src = inputs(spark, data_dir)
     path = path or run_folder(spark, "price_periods")
     day = ["snapshot_date", "station_id", "fuel"]
-    archive = ops.daily_first_prices(src.clean_archive()).select(*day, F.col("price").alias("_a"))
+    archive = ops.daily_first_prices(src.clean_archive(), src.archive_files()).select(*day, F.col("price").alias("_a"))
     live = ops.live_day_prices(src.clean_live()).select(*day, F.col("price").alias("_l"))
     prices = stored(archive.join(live, day, "full").select(*day, F.coalesce("_a", "_l").alias("price")), run_folder(spark, "day_prices"))
     live_days = src.snapshots().select("snapshot_date").distinct()

@@ -139,3 +139,15 @@ def test_roll_forward_hand_sized(spark):
         (1, 1, 1, -1.0, 0.0, d(2024, 1, 5)), (1, 1, 2, 0.0, 0.0, d(2024, 1, 6)),
         (2, 0, 0, 0.0, 1.88, d(2024, 1, 5)), (2, 0, 1, 1.88, 1.90, d(2024, 1, 6)),
     ])
+
+
+def test_first_archive_price_goes_by_file_then_line_without_sorting(spark):
+    """Two files a day, in an order that neither line numbers nor input order give away."""
+    import datetime as dt
+    day, a, b = dt.date(2024, 1, 1), "prezzi_2024-01-01_shard000.csv", "prezzi_2024-01-01_shard001.csv"
+    rows = spark.createDataFrame(
+        [(day, b, 2, 1, 0, 1.5), (day, a, 9, 1, 0, 1.7), (day, a, 8, 1, 0, 1.6), (day, a, 3, 1, 0, None), (day, b, 4, 2, 0, 1.8)],
+        "snapshot_date date, file_name string, line_no int, station_id bigint, fuel int, price double")
+    first = ops.daily_first_prices(rows, ops.number_files(rows))
+    assert sorted(tuple(r) for r in first.collect()) == [(day, 1, 0, 1.6, 3), (day, 2, 0, 1.8, 1)]
+    assert "SortAggregate" not in first._jdf.queryExecution().executedPlan().toString()
