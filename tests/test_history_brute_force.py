@@ -151,3 +151,13 @@ def test_first_archive_price_goes_by_file_then_line_without_sorting(spark):
     first = ops.daily_first_prices(rows, ops.number_files(rows))
     assert sorted(tuple(r) for r in first.collect()) == [(day, 1, 0, 1.6, 3), (day, 2, 0, 1.8, 1)]
     assert "SortAggregate" not in first._jdf.queryExecution().executedPlan().toString()
+
+
+def test_invariants_count_each_seq_once_and_keep_one_copy_of_the_rows(spark):
+    """A repeated seq, a missing one, and a rolled row that does not carry on."""
+    schema = "station_id bigint, fuel int, seq int, x double, y double"
+    boot = spark.createDataFrame([(1, 0, 0, 1.0, 1.1), (1, 0, 1, 1.1, 1.2), (1, 0, 1, 1.1, 1.2), (2, 0, 0, 1.5, 1.6)], schema)
+    rolled = spark.createDataFrame([(1, 0, 3, 1.2, 1.3), (1, 0, 4, 9.9, 1.4), (2, 0, 1, 1.6, 1.7)], schema)
+    found = ops.history_invariants(boot, rolled)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 0, 5, 1, 1), (2, 0, 2, 0, 0)]
+    assert "distinct" not in found._jdf.queryExecution().optimizedPlan().toString()
