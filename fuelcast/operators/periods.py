@@ -52,10 +52,12 @@ def add_days(periods: DataFrame, known: DataFrame, prices: DataFrame, days: Data
 
     by_series = Window.partitionBy(*SERIES).orderBy("low")
     goes_on = (F.lag("high").over(by_series) == F.col("low") - 1) & (F.lag("price").over(by_series) == F.col("price"))
-    runs = pieces.unionByName(todays).withColumn("starts", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1)).withColumn(
-        "run", F.sum("starts").over(by_series))
-    joined = runs.groupBy(*SERIES, "run").agg(
-        F.min("low").alias("low"), F.max("high").alias("high"), F.first("price").alias("price"))
+    # Of each run only its first piece stays. It ends where the piece before the next run does, or with the series.
+    whole = by_series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = pieces.unionByName(todays).select(
+        *SERIES, "price", "low", F.coalesce(goes_on, F.lit(False)).alias("goes_on"), F.lag("high").over(by_series).alias("before"),
+        F.max("high").over(whole).alias("end")).where("not goes_on")
+    joined = starts.select(*SERIES, "price", "low", F.coalesce(F.lead("before").over(by_series), "end").alias("high"))
 
     def dated(rows: DataFrame, at: str, day: str) -> DataFrame:
         return rows.join(numbered.withColumnsRenamed({"at": at, "snapshot_date": day}), at)

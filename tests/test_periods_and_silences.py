@@ -52,6 +52,16 @@ def test_days_in_any_order_give_the_same_periods(spark, order):
         assert sorted(map(tuple, periods.prices_on(kept, day).collect())) == sorted((i, f, p) for (d, i, f), p in prices.items() if d == day)
 
 
+def test_periods_come_out_of_the_sorted_rows(spark):
+    """The rows that are sorted to find runs of equal prices are not held again to sum the runs up."""
+    days = [DAY + dt.timedelta(days=k) for k in range(4)]
+    prices = spark.createDataFrame([(d, 1, 0, p) for d, p in zip(days, (1.5, 1.5, 1.6, 1.6))], PRICES)
+    calendar = spark.createDataFrame([(d,) for d in days], "snapshot_date date")
+    found = periods.add_days(spark.createDataFrame([], periods.PERIOD_SCHEMA), calendar.limit(0), prices, calendar)
+    assert sorted(map(tuple, found.collect())) == [(1, 0, days[0], days[1], 1.5, 2), (1, 0, days[2], days[3], 1.6, 2)]
+    assert "Aggregate [station_id" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_no_periods(spark):
     assert periods.read_periods(spark, run_folder(spark, "none")).count() == 0
 
