@@ -11,7 +11,7 @@ import math
 from collections import defaultdict
 
 from fuelcast.operators import history as ops
-from fuelcast.plans import history, forecast
+from fuelcast.plans import archive, forecast, history
 from fuelcast.plans.reference_sql import BUILD_HISTORY_SQL, CLEAN_ENVELOPES_SQL
 from tests.frames import duckdb_rows, same_rows, spark_rows
 
@@ -161,3 +161,7 @@ def test_invariants_count_each_seq_once_and_keep_one_copy_of_the_rows(spark):
     found = ops.history_invariants(boot, rolled)
     assert sorted(tuple(r) for r in found.collect()) == [(1, 0, 5, 1, 1), (2, 0, 2, 0, 0)]
     assert "distinct" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_daily_stats_do_not_sort_the_archive(spark, sf0001):
+    assert "SortAggregate" not in archive.daily_price_stats(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
