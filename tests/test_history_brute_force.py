@@ -165,3 +165,7 @@ def test_invariants_count_each_seq_once_and_keep_one_copy_of_the_rows(spark):
 
 def test_daily_stats_do_not_sort_the_archive(spark, sf0001):
     assert "SortAggregate" not in archive.daily_price_stats(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_price_changes_do_not_sort_the_archive_by_file(spark, sf0001):
+    assert "SortAggregate" not in archive.price_change_report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
