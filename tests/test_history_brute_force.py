@@ -8,6 +8,7 @@ time in plain Python on the sf0.001 tables.
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 
 from fuelcast.operators import history as ops
@@ -169,3 +170,32 @@ def test_daily_stats_do_not_sort_the_archive(spark, sf0001):
 
 def test_price_changes_do_not_sort_the_archive_by_file(spark, sf0001):
     assert "SortAggregate" not in archive.price_change_report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+
+
+def _two_fuel_days(spark):
+    """Station 1 sells both fuels; on the second day its diesel line has no price."""
+    import datetime as dt
+    one, two, three = (dt.date(2024, 1, n) for n in (1, 2, 3))
+    lines = [(one, 2, 1, 0, 1.8), (one, 3, 1, 1, 1.7), (one, 4, 1, 1, 1.6), (two, 2, 1, 0, 1.8), (two, 3, 1, 1, None),
+             (three, 2, 1, 0, 1.8), (three, 3, 1, 1, 1.5), (three, 4, 2, 1, 1.9)]
+    rows = spark.createDataFrame(
+        [(day, f"prezzi_{day}_shard000.csv", *rest) for day, *rest in lines],
+        "snapshot_date date, file_name string, line_no int, station_id bigint, fuel int, price double")
+    return (one, two, three), ops.daily_first_prices(rows, ops.number_files(rows))
+
+
+def _keys_held_per_fuel(frame) -> list[str]:
+    """Grouping keys of aggregations that hold a row for each fuel of each station."""
+    keys = re.findall(r"Aggregate \[([^\]]*)\]", frame._jdf.queryExecution().optimizedPlan().toString())
+    assert any("station_id" in k for k in keys)
+    return [k for k in keys if "station_id" in k and "fuel" in k]
+
+
+def test_daily_stats_hold_one_row_for_both_fuels_of_a_station(spark):
+    (one, two, three), first = _two_fuel_days(spark)
+    assert sorted(tuple(r) for r in first.collect()) == [
+        (one, 1, 0, 1.8, 1), (one, 1, 1, 1.7, 2), (two, 1, 0, 1.8, 1), (three, 1, 0, 1.8, 1), (three, 1, 1, 1.5, 1), (three, 2, 1, 1.9, 1)]
+    stats = ops.daily_price_stats(first)
+    assert sorted(tuple(r)[:5] for r in stats.collect()) == [
+        (one, 0, 1, 1.8, 1.8), (one, 1, 1, 1.7, 1.7), (two, 0, 1, 1.8, 1.8), (three, 0, 1, 1.8, 1.8), (three, 1, 2, 1.5, 1.9)]
+    assert _keys_held_per_fuel(stats) == []
