@@ -199,3 +199,11 @@ def test_daily_stats_hold_one_row_for_both_fuels_of_a_station(spark):
     assert sorted(tuple(r)[:5] for r in stats.collect()) == [
         (one, 0, 1, 1.8, 1.8), (one, 1, 1, 1.7, 1.7), (two, 0, 1, 1.8, 1.8), (three, 0, 1, 1.8, 1.8), (three, 1, 2, 1.5, 1.9)]
     assert _keys_held_per_fuel(stats) == []
+
+
+def test_price_changes_hold_one_row_for_both_fuels_of_a_station(spark):
+    (one, _, three), first = _two_fuel_days(spark)
+    changes = ops.price_changes(first)
+    assert [(r.station_id, r.fuel, r.snapshot_date, r.prev_date, r.prev_price, r.price, r.days_between) for r in changes.collect()] == [
+        (1, 1, three, one, 1.7, 1.5, 2)]
+    assert _keys_held_per_fuel(changes) == []
