@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from fuelcast.operators import quality, repair
 from fuelcast.operators.clean import clean_live_prices as _clean_live
 from fuelcast.operators.history import (
-    daily_first_prices as _daily_first,
     daily_price_stats as _daily_stats,
     missing_snapshot_dates as _missing_dates,
     price_changes as _price_changes,
@@ -56,24 +55,19 @@ def missing_snapshot_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _missing_dates(inputs(spark, data_dir).archive_lines())
 
 
-def _first_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    src = inputs(spark, data_dir)
-    return _daily_first(src.clean_archive(), src.archive_files())
-
-
 def daily_first_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """First non-null price per day, station and fuel in file order, with the number of priced rows."""
-    return _first_prices(spark, data_dir)
+    return inputs(spark, data_dir).first_prices()
 
 
 def daily_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and fuel: reporting series and their low, high and mean first price."""
-    return _daily_stats(_first_prices(spark, data_dir))
+    return _daily_stats(inputs(spark, data_dir).first_prices())
 
 
 def price_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and fuel, the archive days whose first price changed, with the previous price and gap."""
-    return _price_changes(_first_prices(spark, data_dir))
+    return _price_changes(inputs(spark, data_dir).first_prices())
 
 
 def malformed_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fuelcast.operators import evaluation, shared_model
 from fuelcast.operators.documents import forecast_documents as _documents
-from fuelcast.operators.history import daily_first_prices
 from fuelcast.operators.models import score_prices
 from fuelcast.plans.inputs import inputs
 from fuelcast.session import run_folder
@@ -70,7 +69,7 @@ def shared_model_forecast(spark: SparkSession, data_dir: str, path: str | None =
     The model, with its weights as of each day, replaces the one saved at ``path``.
     """
     src = inputs(spark, data_dir)
-    days = stored(shared_model.series_days(daily_first_prices(src.clean_archive(), src.archive_files()), src.clean_live()),
+    days = stored(shared_model.series_days(src.first_prices(), src.clean_live()),
                   run_folder(spark, "series_days"))
     rows = stored(shared_model.model_inputs(days), run_folder(spark, "model_inputs"))
     path = path or run_folder(spark, "shared_model")

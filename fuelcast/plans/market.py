@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fuelcast.operators import market, nearby, regimes, weekly
-from fuelcast.operators.history import daily_first_prices, live_day_prices
+from fuelcast.operators.history import live_day_prices
 from fuelcast.operators.parse import parse_price_lines, snapshot_lines
 from fuelcast.plans.inputs import inputs
 from fuelcast.session import run_folder
@@ -16,7 +16,7 @@ def station_price_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, fuel and municipality, each station's rank by first price."""
     src = inputs(spark, data_dir)
     return market.station_price_rank(
-        daily_first_prices(src.clean_archive(), src.archive_files()), live_day_prices(src.clean_live()), src.stations())
+        src.first_prices(), live_day_prices(src.clean_live()), src.stations())
 
 
 def forecast_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def implausible_prices(spark: SparkSession, data_dir: str, factor: float = marke
     """Quarantine clean archive and live rows whose price cannot be right, and read them back."""
     src = inputs(spark, data_dir)
     archive, live = src.clean_archive(), src.clean_live()
-    rows = market.implausible_prices(archive, daily_first_prices(archive, src.archive_files()), "file_name", factor).unionByName(
+    rows = market.implausible_prices(archive, src.first_prices(), "file_name", factor).unionByName(
         market.implausible_prices(live, live_day_prices(live), "hash", factor))
     path = path or run_folder(spark, "implausible_prices")
     write_quarantine(rows, path)

@@ -207,3 +207,24 @@ def test_price_changes_hold_one_row_for_both_fuels_of_a_station(spark):
     assert [(r.station_id, r.fuel, r.snapshot_date, r.prev_date, r.prev_price, r.price, r.days_between) for r in changes.collect()] == [
         (1, 1, three, one, 1.7, 1.5, 2)]
     assert _keys_held_per_fuel(changes) == []
+
+
+def test_price_changes_look_up_stations_after_reducing_the_prices(spark, sf0001):
+    """A registry too large to broadcast then sorts one row per station and day, not every price row."""
+    plan = archive.price_change_report(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    lookup = next(i for i, line in enumerate(plan) if re.search(r"Join Inner, \(station_id#\d+L? = station_id#\d+L?\)", line))
+    reduction = next(i for i, line in enumerate(plan) if re.search(r"Aggregate \[station_id#\d+L?, snapshot_date#", line))
+    assert lookup < reduction
+
+
+def test_first_prices_keep_registered_stations_only(spark):
+    """Station 2 is not registered; station 3 is listed twice, so each of its rows counts twice."""
+    import datetime as dt
+    day = dt.date(2024, 1, 1)
+    rows = spark.createDataFrame(
+        [(day, "prezzi_2024-01-01_shard000.csv", line, station, fuel, price) for line, station, fuel, price in
+         [(2, 1, 0, 1.8), (3, 1, 0, 1.7), (4, 2, 0, 1.6), (5, 3, 1, 1.5), (6, None, 1, 1.4)]],
+        "snapshot_date date, file_name string, line_no int, station_id bigint, fuel int, price double")
+    stations = spark.createDataFrame([(1,), (3,), (3,), (None,)], "station_id bigint")
+    first = ops.daily_first_prices(rows, ops.number_files(rows), stations)
+    assert sorted(tuple(r) for r in first.collect()) == [(day, 1, 0, 1.8, 2), (day, 3, 1, 1.5, 2)]
